@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.jobs import billing
+from tessera.jobs import billing, credit, games
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -24,4 +24,21 @@ REPORTS: dict[str, Job] = {
     "session_size_quantiles": billing.session_size_quantiles,
     "top_bills": billing.top_bills,
     "usage_validation": billing.usage_validation,
+    "clean_borrowers": credit.clean_borrowers,
+    "default_rates": credit.default_rates,
+    "borrower_duplicates": credit.borrower_duplicates,
+    "purpose_frequencies": credit.purpose_frequencies,
+    "borrower_null_counts": credit.borrower_null_counts,
+    "clean_games": games.clean_games,
+    "releases_per_year": games.releases_per_year,
+    "platform_trends": games.platform_trends,
+    "platform_lifespan": games.platform_lifespan,
+    "review_effect": games.review_effect,
+    "sales_distribution": games.sales_distribution,
+    "regional_profile": games.regional_profile,
+    "rating_sales": games.rating_sales,
+    "score_tests": games.score_tests,
+    "games_null_impact": games.games_null_impact,
+    "games_null_share": games.games_null_share,
+    "platform_year_pivot": games.platform_year_pivot,
 }
