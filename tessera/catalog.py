@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.jobs import billing, credit, games
+from tessera.jobs import billing, credit, games, listings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -41,4 +41,19 @@ REPORTS: dict[str, Job] = {
     "games_null_impact": games.games_null_impact,
     "games_null_share": games.games_null_share,
     "platform_year_pivot": games.platform_year_pivot,
+    "clean_listings": listings.clean_listings,
+    "listing_rule_attrition": listings.listing_rule_attrition,
+    "listing_features": listings.listing_features,
+    "time_to_sell": listings.time_to_sell,
+    "price_drivers": listings.price_drivers,
+    "price_by_calendar": listings.price_by_calendar,
+    "locality_ranking": listings.locality_ranking,
+    "distance_curve": listings.distance_curve,
+    "locality_names": listings.locality_names,
+    "listing_quantiles": listings.listing_quantiles,
+    "price_box_stats": listings.price_box_stats,
+    "listing_pair_density": listings.listing_pair_density,
+    "listing_corr_matrix": listings.listing_corr_matrix,
+    "locality_mean_correlation": listings.locality_mean_correlation,
+    "listing_profile": listings.listing_profile,
 }

@@ -115,9 +115,9 @@ def encode_ordinal(c: ColumnOrName, mapping: dict) -> Column:
     return F.try_element_at(F.create_map(*pairs), _col(c))
 
 
-def normalize_locality(c: ColumnOrName) -> Column:
-    """Settlement name clean-up: fold ``ё``/``Ё`` to ``е``/``Е``, then drop every character before
-    the first capital Cyrillic letter (a settlement-type prefix such as ``посёлок``). A name
-    with no capital Cyrillic letter is kept whole."""
-    folded = F.translate(_col(c), "ёЁ", "еЕ")
+def normalize_locality(c: ColumnOrName, fold_capital: bool = True) -> Column:
+    """Settlement name clean-up: fold ``ё`` to ``е`` (and ``Ё`` to ``Е`` when ``fold_capital``),
+    then drop every character before the first capital letter А-Я (a settlement-type prefix
+    such as ``посёлок``).  A name with no such letter is kept whole."""
+    folded = F.translate(_col(c), "ёЁ", "еЕ") if fold_capital else F.translate(_col(c), "ё", "е")
     return F.regexp_replace(folded, r"^[^А-Я]+(?=[А-Я])", "")

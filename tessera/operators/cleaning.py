@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import in_range
-from tessera.operators.ranking import group_quantiles
+from tessera.operators.ranking import exact_quantile_values, group_quantiles
 
 
 def fill_group_median(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
@@ -26,9 +26,8 @@ def fill_group_median(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
 
 
 def global_median(df: DataFrame, col: str):
-    """The exact median of ``col`` over the current rows, fetched as a Python value (one row)."""
-    row = group_quantiles(df, [], col, {"m": 0.5}).first()
-    return None if row is None else row["m"]
+    """The exact median of ``col`` over the current rows, fetched as a Python number."""
+    return exact_quantile_values(df, col, {"m": 0.5})["m"]
 
 
 def fill_median(df: DataFrame, col: str) -> DataFrame:

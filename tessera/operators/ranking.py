@@ -19,13 +19,15 @@ from tessera.operators.keys import GLOBAL_KEY, join_on, with_global_key
 
 DEFAULT_BUCKETS = 64
 _SKETCH_ACCURACY = 10000
+#: Sketch accuracy for bucket bounds: a rank error of 1/1000 is far below one bucket's width.
+_BOUNDS_ACCURACY = 1000
 
 
 def _bucketed(distinct: DataFrame, by: list[str], value: str, buckets: int) -> DataFrame:
     """Attach a ``_bucket`` id: the number of group bounds strictly below the value."""
     probs = [i / buckets for i in range(1, buckets)]
     bounds = distinct.groupBy(*by).agg(
-        F.percentile_approx(F.col(value).cast("double"), probs, _SKETCH_ACCURACY).alias("_bounds"))
+        F.percentile_approx(F.col(value).cast("double"), probs, _BOUNDS_ACCURACY).alias("_bounds"))
     joined = join_on(distinct, bounds, by, broadcast_right=(by == [GLOBAL_KEY]))
     below = F.filter(F.col("_bounds"), lambda b: b < F.col(value).cast("double"))
     return joined.withColumn("_bucket", F.size(below)).drop("_bounds")
@@ -108,3 +110,67 @@ def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Mapping
 def median_of(df: DataFrame, by: Sequence[str], value: str, alias: str = "median") -> DataFrame:
     """Exact interpolated median per group (see :func:`group_quantiles`)."""
     return group_quantiles(df, by, value, {alias: 0.5})
+
+
+#: Below this many rows, the remaining candidates are sorted in one task to finish a selection.
+SELECT_FINAL_ROWS = 2_000_000
+_SELECT_BUCKETS = 1000
+
+
+def _values_at_ranks(df: DataFrame, value: str, ranks: list[int], n: int) -> dict[int, float]:
+    """Exact order statistics (0-based ranks) of a non-null column of ``n`` rows, by iterative
+    narrowing.
+
+    While more than ``SELECT_FINAL_ROWS`` candidates remain, one pass builds sketch bounds,
+    a second counts the rows per bound interval (at most ``_SELECT_BUCKETS + 1`` numbers reach
+    the driver), and only the interval holding the wanted rank is kept.  The remaining
+    candidates are then sorted in one task.  Equal values never straddle an interval, so the
+    answer is exact whatever the sketch's error.
+    """
+    out: dict[int, float] = {}
+    if n <= SELECT_FINAL_ROWS:
+        w = Window.orderBy(value)
+        wanted = [r + 1 for r in sorted(set(ranks))]
+        rows = (df.select(value, F.row_number().over(w).alias("_rn"))
+                .where(F.col("_rn").isin(wanted)).collect())
+        return {r["_rn"] - 1: float(r[value]) for r in rows}
+    for rank in sorted(set(ranks)):
+        current, offset, size = df, 0, n
+        while size > SELECT_FINAL_ROWS:
+            probs = [i / _SELECT_BUCKETS for i in range(1, _SELECT_BUCKETS)]
+            sketch = current.agg(F.percentile_approx(value, probs, _SKETCH_ACCURACY).alias("b")).first()["b"]
+            bounds = sorted(set(float(b) for b in sketch))
+            bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(value)))
+            counts = sorted((r["_b"], r["_n"]) for r in current.groupBy(bucket.alias("_b"))
+                            .agg(F.count(F.lit(1)).alias("_n")).collect())
+            seen = 0
+            for b, c in counts:
+                if rank - offset < seen + c:
+                    current, offset, size = current.where(bucket == b), offset + seen, c
+                    break
+                seen += c
+            if len(counts) == 1:
+                break
+        w = Window.orderBy(value)
+        row = (current.select(value, F.row_number().over(w).alias("_rn"))
+               .where(F.col("_rn") == rank - offset + 1).first())
+        out[rank] = float(row[value])
+    return out
+
+
+def exact_quantile_values(df: DataFrame, value: str, probs: Mapping[str, float]) -> dict[str, float | None]:
+    """Exact interpolated quantiles of one column over all rows, as Python numbers -- for values
+    that feed back into a plan as literals (fills, limits).  Nothing but counts, bounds and the
+    answers reaches the driver."""
+    col = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias(value))
+    n = col.count()
+    if n == 0:
+        return {alias: None for alias in probs}
+    wanted = {}
+    for alias, p in probs.items():
+        pos = p * (n - 1)
+        lo = int(pos // 1)
+        wanted[alias] = (pos, lo, min(lo + 1, n - 1))
+    ranks = [r for _, lo, hi in wanted.values() for r in (lo, hi)]
+    at = _values_at_ranks(col, value, ranks, n)
+    return {alias: at[lo] + (at[hi] - at[lo]) * (pos - lo) for alias, (pos, lo, hi) in wanted.items()}

@@ -55,17 +55,14 @@ def _norm(value):
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
-    if value is pd.NaT:
+    if value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, decimal.Decimal):
         return float(value)
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime()
     if isinstance(value, dt.datetime):
-        value = value.replace(tzinfo=None)
-        if value.time() == dt.time(0) and False:
-            return value.date()
-        return value
+        return value.replace(tzinfo=None)
     if isinstance(value, dt.date):
         return dt.datetime(value.year, value.month, value.day)
     if hasattr(value, "item"):

@@ -18,5 +18,13 @@ def test_report_matches_reference_sql(spark, sf001, name):
     assert_frames_match(got, expected)
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The same comparison on a small copy of the tables with nulls, repeated rows and keys."""
+    got = REPORTS[name](spark, odd).toPandas()
+    expected = duckdb_frame(odd, reference_sql(name))
+    assert_frames_match(got, expected)
+
+
 def test_every_sql_file_names_a_report():
     assert set(available()) <= set(REPORTS)
