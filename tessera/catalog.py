@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.jobs import billing, credit, games, listings
+from tessera.jobs import billing, credit, experiments, games, listings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -56,4 +56,12 @@ REPORTS: dict[str, Job] = {
     "listing_corr_matrix": listings.listing_corr_matrix,
     "locality_mean_correlation": listings.locality_mean_correlation,
     "listing_profile": listings.listing_profile,
+    "experiment_overview": experiments.experiment_overview,
+    "experiment_cumulative": experiments.experiment_cumulative,
+    "cumulative_lift": experiments.cumulative_lift,
+    "anomalous_users": experiments.anomalous_users,
+    "experiment_report": experiments.experiment_report,
+    "sample_adequacy": experiments.sample_adequacy,
+    "arm_contamination": experiments.arm_contamination,
+    "experiment_date_check": experiments.experiment_date_check,
 }
