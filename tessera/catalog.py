@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.jobs import billing, credit, experiments, games, listings
+from tessera.jobs import billing, credit, delivery, experiments, games, listings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -64,4 +64,13 @@ REPORTS: dict[str, Job] = {
     "sample_adequacy": experiments.sample_adequacy,
     "arm_contamination": experiments.arm_contamination,
     "experiment_date_check": experiments.experiment_date_check,
+    "delivery_ingest": delivery.delivery_ingest,
+    "order_versions_upsert": delivery.order_versions_upsert,
+    "net_sales": delivery.net_sales,
+    "courier_payouts": delivery.courier_payouts,
+    "restaurant_history": delivery.restaurant_history,
+    "top_dishes": delivery.top_dishes,
+    "delivery_quality_checks": delivery.delivery_quality_checks,
+    "normalize_orders": delivery.normalize_orders,
+    "vault_load": delivery.vault_load,
 }

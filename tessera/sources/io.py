@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.sources.schemas import SCHEMAS
@@ -100,3 +101,52 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if cols:
         writer = writer.partitionBy(*cols)
     writer.save(path)
+
+
+def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: Iterable[str],
+                 order_by: Iterable[str], scratch: str) -> DataFrame:
+    """Upsert ``updates`` into the parquet table at ``path``: per key the row with the greatest
+    ``order_by`` values wins, whether it is already stored or new.  Returns the merged table.
+
+    Applying the same updates twice leaves the table unchanged, so a rerun is idempotent.  The
+    merged rows are first written to ``scratch`` (a new folder in shared storage) and then
+    copied over ``path``, because Spark cannot overwrite a table it is reading in the same job.
+    The pick per key is a ``max(struct)`` aggregate, so a hot key combines map-side.
+    """
+    keys, order = list(key), list(order_by)
+    try:
+        current = spark.read.parquet(path)
+        combined = current.unionByName(updates.select(*current.columns))
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+            raise
+        combined = updates
+    rest = [c for c in combined.columns if c not in keys]
+    ranked = combined.groupBy(*keys).agg(F.max(F.struct(*order, *[c for c in rest if c not in order])).alias("_row"))
+    merged = ranked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*combined.columns)
+    merged.write.mode("overwrite").parquet(scratch)
+    spark.read.parquet(scratch).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, key: Iterable[str], scratch: str) -> int:
+    """Append the rows of ``rows`` whose key is not yet stored at ``path``; returns how many.
+
+    Used for history tables: a rerun over the same input appends nothing.  The new rows are
+    staged in ``scratch`` (a new folder in shared storage) before the append, so a recomputed
+    task can never see its own freshly appended files.
+    """
+    keys = list(key)
+    try:
+        stored = spark.read.parquet(path).select(*keys)
+        fresh = rows.join(stored, on=keys, how="left_anti")
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+            raise
+        fresh = rows
+    fresh.write.mode("overwrite").parquet(scratch)
+    staged = spark.read.parquet(scratch)
+    added = staged.count()
+    if added:
+        staged.write.mode("append").parquet(path)
+    return added
