@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.jobs import billing, credit, delivery, experiments, games, listings
+from tessera.jobs import billing, credit, delivery, experiments, games, listings, product
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -73,4 +73,9 @@ REPORTS: dict[str, Job] = {
     "delivery_quality_checks": delivery.delivery_quality_checks,
     "normalize_orders": delivery.normalize_orders,
     "vault_load": delivery.vault_load,
+    "active_users": product.active_users,
+    "cohort_retention": product.cohort_retention,
+    "cohort_ltv": product.cohort_ltv,
+    "funnel": product.funnel,
+    "daily_users_approx": product.daily_users_approx,
 }
