@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.jobs import billing, credit, delivery, experiments, games, listings, product
+from tessera.jobs import billing, credit, delivery, experiments, games, listings, product, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -78,4 +78,6 @@ REPORTS: dict[str, Job] = {
     "cohort_ltv": product.cohort_ltv,
     "funnel": product.funnel,
     "daily_users_approx": product.daily_users_approx,
+    "stream_delivery_load": streams.stream_delivery_load,
+    "stream_currency_metrics": streams.stream_currency_metrics,
 }

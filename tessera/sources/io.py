@@ -103,29 +103,56 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.save(path)
 
 
+def _missing(error: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
+
+
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: Iterable[str],
-                 order_by: Iterable[str], scratch: str) -> DataFrame:
-    """Upsert ``updates`` into the parquet table at ``path``: per key the row with the greatest
-    ``order_by`` values wins, whether it is already stored or new.  Returns the merged table.
-
-    Applying the same updates twice leaves the table unchanged, so a rerun is idempotent.  The
-    merged rows are first written to ``scratch`` (a new folder in shared storage) and then
-    copied over ``path``, because Spark cannot overwrite a table it is reading in the same job.
-    The pick per key is a ``max(struct)`` aggregate, so a hot key combines map-side.
+                 order_by: Iterable[str], scratch: str, keep: str = "max",
+                 partition_by: str | None = None) -> DataFrame:
+    """Upsert ``updates`` into the parquet table at ``path`` and return the stored table.
+
+    Per key one row survives: with ``keep="max"`` (or ``"min"``) the row with the greatest (or
+    least) ``order_by`` values, stored or new; with ``keep="replace"`` the new row.  Applying
+    the same updates twice leaves the table unchanged, so a rerun or a replayed micro-batch is
+    idempotent.  With ``partition_by`` only the partitions that the updates touch are read
+    and rewritten (dynamic partition overwrite); a key must then keep its partition value.
+    The merged rows are staged in ``scratch`` (a new folder in shared storage) before they
+    replace the stored ones, because Spark cannot overwrite files it is reading in the same
+    job.  The pick per key is a ``max``/``min(struct)`` aggregate, so a hot key combines
+    map-side.
     """
     keys, order = list(key), list(order_by)
     try:
         current = spark.read.parquet(path)
-        combined = current.unionByName(updates.select(*current.columns))
     except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+        if not _missing(error):
             raise
-        combined = updates
-    rest = [c for c in combined.columns if c not in keys]
-    ranked = combined.groupBy(*keys).agg(F.max(F.struct(*order, *[c for c in rest if c not in order])).alias("_row"))
-    merged = ranked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*combined.columns)
-    merged.write.mode("overwrite").parquet(scratch)
-    spark.read.parquet(scratch).write.mode("overwrite").parquet(path)
+        current = None
+    combined = updates
+    if current is not None:
+        if partition_by:
+            touched = updates.select(F.col(partition_by).alias("_p")).distinct()
+            current = current.join(touched, current[partition_by].eqNullSafe(touched["_p"]), "left_semi")
+        current = current.select(*updates.columns)
+        if keep == "replace":
+            current = current.join(updates.select(*keys), keys, "left_anti")
+        combined = current.unionByName(updates)
+    if keep == "replace":
+        merged = combined
+    else:
+        rest = [c for c in combined.columns if c not in keys]
+        pick = F.max if keep == "max" else F.min
+        packed = F.struct(*order, *[c for c in rest if c not in order])
+        merged = combined.groupBy(*keys).agg(pick(packed).alias("_row")).select(
+            *keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*combined.columns)
+    parts = [partition_by] if partition_by else []
+    merged.write.mode("overwrite").partitionBy(*parts).parquet(scratch)
+    staged = spark.read.parquet(scratch).select(*combined.columns)
+    writer = staged.write.mode("overwrite").partitionBy(*parts)
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -141,7 +168,7 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, key: Iterab
         stored = spark.read.parquet(path).select(*keys)
         fresh = rows.join(stored, on=keys, how="left_anti")
     except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error) and "Path does not exist" not in str(error):
+        if not _missing(error):
             raise
         fresh = rows
     fresh.write.mode("overwrite").parquet(scratch)
@@ -150,3 +177,13 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, key: Iterab
     if added:
         staged.write.mode("append").parquet(path)
     return added
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of the parquet files of table ``name`` in ``folder`` (``<name>.parquet``
+    or parts named ``<name>*.parquet``), with its declared schema; files are picked up as they
+    appear."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
