@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.keys import GLOBAL_KEY, join_on, with_global_key
+from tessera.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKETS = 64
 _SKETCH_ACCURACY = 10000
@@ -24,7 +25,14 @@ _BOUNDS_ACCURACY = 1000
 
 
 def _bucketed(distinct: DataFrame, by: list[str], value: str, buckets: int) -> DataFrame:
-    """Attach a ``_bucket`` id: the number of group bounds strictly below the value."""
+    """Attach a ``_bucket`` id: the number of group bounds strictly below the value.
+
+    The distinct values feed the bounds, the bucket totals and the in-bucket ranks, so they are
+    checkpointed to the shared folder first: each use reads the reduced table instead of
+    recomputing everything upstream, and a lost executor does not lose it.
+    """
+    ensure_checkpoint_dir(distinct.sparkSession)
+    distinct = distinct.checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = distinct.groupBy(*by).agg(
         F.percentile_approx(F.col(value).cast("double"), probs, _BOUNDS_ACCURACY).alias("_bounds"))

@@ -147,6 +147,10 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: Iterab
         merged = combined.groupBy(*keys).agg(pick(packed).alias("_row")).select(
             *keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*combined.columns)
     parts = [partition_by] if partition_by else []
+    if partition_by:
+        # One or a few files per partition value: AQE's rebalance splits a hot value over
+        # several tasks and merges small ones, instead of one file per value per task.
+        merged = merged.hint("rebalance", partition_by)
     merged.write.mode("overwrite").partitionBy(*parts).parquet(scratch)
     staged = spark.read.parquet(scratch).select(*combined.columns)
     writer = staged.write.mode("overwrite").partitionBy(*parts)
