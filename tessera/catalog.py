@@ -73,6 +73,7 @@ REPORTS: dict[str, Job] = {
     "delivery_quality_checks": delivery.delivery_quality_checks,
     "normalize_orders": delivery.normalize_orders,
     "vault_load": delivery.vault_load,
+    "loyalty_comparison": delivery.loyalty_comparison,
     "active_users": product.active_users,
     "cohort_retention": product.cohort_retention,
     "cohort_ltv": product.cohort_ltv,
