@@ -82,12 +82,11 @@ def pivot_wide(df: DataFrame, index: Sequence[str], column: str, values: Sequenc
 
 def entity_lifespan(df: DataFrame, entity: str, period: str) -> DataFrame:
     """First and last period with rows per entity, the inclusive span, and the mean span over
-    all entities (from a one-row aggregate joined back by broadcast)."""
+    all entities (a one-row aggregate attached as a scalar subquery)."""
     spans = (df.where(F.col(period).isNotNull()).groupBy(entity)
              .agg(F.min(period).alias("first"), F.max(period).alias("last"))
              .withColumn("span", F.col("last") - F.col("first") + 1))
-    mean = spans.agg(F.avg("span").alias("mean_span")).withColumn("_k", F.lit(0))
-    return spans.withColumn("_k", F.lit(0)).join(F.broadcast(mean), "_k").drop("_k")
+    return spans.withColumn("mean_span", spans.agg(F.avg("span")).scalar())
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:

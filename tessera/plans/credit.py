@@ -84,9 +84,8 @@ def purpose_frequencies(raw: DataFrame) -> DataFrame:
     """Frequency of each exact purpose text, its share of non-null purposes, and its rank
     (most frequent first, ties by text in binary order)."""
     counts = raw.where(F.col("purpose").isNotNull()).groupBy("purpose").agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("_total")).withColumn("_k", F.lit(0))
-    shared = counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-    shared = shared.select("purpose", "rows", safe_div("rows", "_total").alias("share"))
+    total = counts.agg(F.sum("rows")).scalar()
+    shared = counts.select("purpose", "rows", safe_div(F.col("rows"), total).alias("share"))
     return global_positions(shared, [F.col("rows").desc(), F.col("purpose").asc()], position="rank")
 
 

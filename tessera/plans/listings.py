@@ -139,10 +139,9 @@ def distance_curve(featured: DataFrame, city: str = CITY) -> DataFrame:
         safe_div(F.count_if(F.col("floor_type") == FLOOR_FIRST), F.count(F.lit(1))).alias("first_share"),
         safe_div(F.count_if(F.col("floor_type") == FLOOR_LAST), F.count(F.lit(1))).alias("last_share"))
     med = group_quantiles(rows, ["center_km"], "price_per_m2", {"price_per_m2_median": 0.5})
-    r = rows.agg(pearson("price_per_m2", "cityCenters_nearest").alias("r_distance")).withColumn("_k", F.lit(0))
-    out = join_on(per_km, med, ["center_km"], how="left").withColumn("_k", F.lit(0))
-    # A one-row aggregate: broadcast by construction.
-    out = out.join(F.broadcast(r), "_k")
+    # A one-row aggregate, attached to every kilometre as a scalar subquery.
+    r = rows.agg(pearson("price_per_m2", "cityCenters_nearest")).scalar()
+    out = join_on(per_km, med, ["center_km"], how="left").withColumn("r_distance", r)
     return out.select("center_km", "listings", "price_per_m2_mean", "price_per_m2_median", "first_share",
                       "last_share", "r_distance")
 
