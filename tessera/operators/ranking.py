@@ -6,6 +6,10 @@ values are cut into ``buckets`` ranges with bounds from a bounded-memory sketch
 (``percentile_approx``).  Counts per bucket are small and give each bucket's offset; only the
 values inside one bucket are ever sorted together.  The answer stays exact: the sketch only
 decides where the cuts fall, never which value is returned.
+
+Quantiles take a shorter route when no group has more than ``SMALL_GROUP_VALUES`` distinct
+values (one small job decides): Spark's exact ``percentile`` over ``(value, count)`` pairs,
+whose buffer per group is bounded by that number however many rows the group holds.
 """
 
 from __future__ import annotations
@@ -19,20 +23,27 @@ from tessera.operators.keys import GLOBAL_KEY, join_on, with_global_key
 from tessera.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKETS = 64
+#: Largest number of distinct values per group for which quantiles use Spark's exact
+#: ``percentile`` over (value, count) pairs instead of the bucketed path.
+SMALL_GROUP_VALUES = 20000
 _SKETCH_ACCURACY = 10000
 #: Sketch accuracy for bucket bounds: a rank error of 1/1000 is far below one bucket's width.
 _BOUNDS_ACCURACY = 1000
 
 
-def _bucketed(distinct: DataFrame, by: list[str], value: str, buckets: int) -> DataFrame:
-    """Attach a ``_bucket`` id: the number of group bounds strictly below the value.
+def _materialized(distinct: DataFrame) -> DataFrame:
+    """Checkpoint a table of distinct values to the shared folder.
 
-    The distinct values feed the bounds, the bucket totals and the in-bucket ranks, so they are
-    checkpointed to the shared folder first: each use reads the reduced table instead of
-    recomputing everything upstream, and a lost executor does not lose it.
+    The distinct values feed the size check, the bounds, the bucket totals and the in-bucket
+    ranks; once checkpointed, each use reads the reduced table instead of recomputing
+    everything upstream, and a lost executor does not lose it.
     """
     ensure_checkpoint_dir(distinct.sparkSession)
-    distinct = distinct.checkpoint(eager=True)
+    return distinct.checkpoint(eager=True)
+
+
+def _bucketed(distinct: DataFrame, by: list[str], value: str, buckets: int) -> DataFrame:
+    """Attach a ``_bucket`` id: the number of group bounds strictly below the value."""
     probs = [i / buckets for i in range(1, buckets)]
     bounds = distinct.groupBy(*by).agg(
         F.percentile_approx(F.col(value).cast("double"), probs, _BOUNDS_ACCURACY).alias("_bounds"))
@@ -52,7 +63,7 @@ def weights_below(df: DataFrame, by: Sequence[str], value: str, weights: Sequenc
         df, by = with_global_key(df), [GLOBAL_KEY]
     distinct = (df.where(F.col(value).isNotNull())
                 .groupBy(*by, value).agg(*[F.sum(w).alias(w) for w in weights]))
-    tagged = _bucketed(distinct, by, value, buckets)
+    tagged = _bucketed(_materialized(distinct), by, value, buckets)
     totals = tagged.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_bucket", *[F.coalesce(F.sum(f"_bt_{w}").over(before), F.lit(0))
@@ -76,8 +87,19 @@ def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Mapping
     glob = not by
     if glob:
         df, by = with_global_key(df), [GLOBAL_KEY]
-    distinct = (df.where(F.col(value).isNotNull())
-                .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
+    distinct = _materialized(df.where(F.col(value).isNotNull())
+                             .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
+    sizes = distinct.groupBy(*by).agg(F.count(F.lit(1)).alias("_d"))
+    if sizes.where(F.col("_d") > SMALL_GROUP_VALUES).limit(1).count() == 0:
+        # Every group has few distinct values: Spark's exact percentile over (value, count)
+        # pairs holds at most SMALL_GROUP_VALUES entries per group, however many rows it has.
+        pcts = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(q)) for q in probs.values()]),
+                            F.col("_c"))
+        aggs = [pcts.alias("_p")] + ([F.sum("_c").cast("bigint").alias(count_alias)] if count_alias else [])
+        small = distinct.groupBy(*by).agg(*aggs)
+        small = small.select(*by, *[F.col("_p")[i].alias(alias) for i, alias in enumerate(probs)],
+                             *([count_alias] if count_alias else []))
+        return small.drop(GLOBAL_KEY) if glob else small
     tagged = _bucketed(distinct, by, value, buckets)
     totals = tagged.groupBy(*by, "_bucket").agg(F.sum("_c").alias("_bc"))
     group_w = Window.partitionBy(*by)
