@@ -151,6 +151,9 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: Iterab
         # One or a few files per partition value: AQE's rebalance splits a hot value over
         # several tasks and merges small ones, instead of one file per value per task.
         merged = merged.hint("rebalance", partition_by)
+    if current is None:  # nothing stored yet, so nothing is read: write the table directly
+        merged.write.mode("overwrite").partitionBy(*parts).parquet(path)
+        return spark.read.parquet(path)
     merged.write.mode("overwrite").partitionBy(*parts).parquet(scratch)
     staged = spark.read.parquet(scratch).select(*combined.columns)
     writer = staged.write.mode("overwrite").partitionBy(*parts)
