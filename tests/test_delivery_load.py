@@ -66,3 +66,16 @@ def test_history_keeps_first_version_with_a_null_name(spark):
         F.to_timestamp_ntz("received_ts").alias("received_ts"))
     got = [(r["name"], r["is_current"]) for r in restaurant_history(events).orderBy("valid_from").collect()]
     assert got == [(None, False), ("A", False), ("B", True)]
+
+
+def test_order_versions_upsert_is_idempotent(spark, odd):
+    warehouse = f"{shared_dir(spark)}/versions-{uuid.uuid4().hex[:8]}"
+    first = _rows(delivery.upsert_order_versions(spark, odd, warehouse))
+    again = _rows(delivery.upsert_order_versions(spark, odd, warehouse))
+    expected = _rows(delivery.order_versions_upsert(spark, odd))
+    assert first == again == expected
+
+
+def _rows(df):
+    cols = ["order_id", "versions", "first_status", "status", "cost", "last_sent_ts"]
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda r: (r[0] is None, r[0] or 0))
