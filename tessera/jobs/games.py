@@ -31,44 +31,55 @@ def write_clean_games(spark: SparkSession, root: str, out: str) -> None:
 
 
 def releases_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles released per year; a title on several platforms counts once."""
     return games.releases_per_year(_clean(spark, root))
 
 
 def platform_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly sales of the five best-selling platforms, over all years and over 2014-2016."""
     return games.platform_trends(_clean(spark, root))
 
 
 def platform_lifespan(spark: SparkSession, root: str) -> DataFrame:
+    """First and last release year of each platform, its span and the mean span."""
     return games.platform_lifespan(_clean(spark, root))
 
 
 def review_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of critic and user scores with sales, overall and per platform, 2014-2016."""
     return games.review_effect(_clean(spark, root))
 
 
 def sales_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per-release sales summaries by platform and by genre, 2014-2016."""
     return games.sales_distribution(_clean(spark, root))
 
 
 def regional_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Top five platforms and genres per region with their share of regional sales."""
     return games.regional_profile(_clean(spark, root))
 
 
 def rating_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Regional sales by age rating, unknown ratings included."""
     return games.rating_sales(_clean(spark, root))
 
 
 def score_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Welch tests of user scores: Xbox One against PC, Action against Sports."""
     return games.score_tests(_clean(spark, root))
 
 
 def games_null_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Regional sales held by raw rows without a release year."""
     return games.games_null_impact(_raw(spark, root))
 
 
 def games_null_share(spark: SparkSession, root: str) -> DataFrame:
+    """Percent missing per column of the raw games table, for columns with gaps."""
     return games.games_null_share(_raw(spark, root))
 
 
 def platform_year_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Total sales with a row per year and a column per leading platform."""
     return games.platform_year_pivot(_clean(spark, root))

@@ -1,6 +1,7 @@
 """Product analytics over an event log (``event_id, ts, user_id, event_type, value, props``):
-active users, daily cohorts with retention and lifetime value, an ordered funnel, a
-multi-arm conversion test and hypothesis prioritisation.
+active users, daily cohorts with retention and lifetime value, an ordered funnel and
+approximate daily users.  (Multi-arm conversion tests and hypothesis prioritisation live with
+the other experiment statistics in :mod:`tessera.plans.experiments`.)
 
 Every per-user step is a grouped aggregate or a join against one row per user, so a user with
 a large share of the log is combined map-side (``distinct`` / ``min`` / ``sum`` partial
@@ -14,9 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.pvalues import normal_two_sided_p
 from tessera.functions.scalar import safe_div
-from tessera.operators.aggregates import competition_rank
 
 #: Steps of the product funnel, in order.
 FUNNEL_STEPS = ["view", "click", "signup", "purchase"]
@@ -128,43 +127,3 @@ def daily_users_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (events.where(F.col("ts").isNotNull())
             .groupBy(_event_date().alias("event_date"), "event_type")
             .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
-
-
-def arm_conversion(events: DataFrame, arm: str = "arm", success_event: str = "purchase") -> DataFrame:
-    """Per arm: users with any event, converted users (any ``success_event``) and the rate.
-    Reduced to one row per user and arm first, then to one row per arm."""
-    per_user = (events.where(F.col("user_id").isNotNull())
-                .groupBy(arm, "user_id").agg(F.max((F.col("event_type") == success_event).cast("int")).alias("_conv")))
-    return per_user.groupBy(arm).agg(F.count(F.lit(1)).alias("users"), F.sum("_conv").cast("bigint").alias("buyers"))
-
-
-def pairwise_proportion_tests(per_arm: DataFrame, arms: Sequence[str], arm: str = "arm",
-                              alpha: float = 0.05) -> DataFrame:
-    """Pooled two-proportion z-tests for every pair of the listed arms (in list order), with a
-    Bonferroni-corrected threshold ``alpha / pairs``.  ``per_arm`` holds one row per arm."""
-    pairs = [(arms[i], arms[j]) for i in range(len(arms)) for j in range(i + 1, len(arms))]
-    spark = per_arm.sparkSession
-    pair_df = spark.createDataFrame(pairs, "arm_x string, arm_y string")
-    stats = per_arm.select(F.col(arm).alias("_arm"), "users", "buyers")
-    x = stats.select(F.col("_arm").alias("arm_x"), F.col("users").alias("users_x"), F.col("buyers").alias("buyers_x"))
-    y = stats.select(F.col("_arm").alias("arm_y"), F.col("users").alias("users_y"), F.col("buyers").alias("buyers_y"))
-    out = pair_df.join(F.broadcast(x), "arm_x", "left").join(F.broadcast(y), "arm_y", "left")
-    p_x, p_y = safe_div("buyers_x", "users_x"), safe_div("buyers_y", "users_y")
-    pooled = safe_div(F.col("buyers_x") + F.col("buyers_y"), F.col("users_x") + F.col("users_y"))
-    se = F.sqrt(pooled * (1 - pooled) * (safe_div(F.lit(1), "users_x") + safe_div(F.lit(1), "users_y")))
-    out = out.select("arm_x", "arm_y", "users_x", "users_y", p_x.alias("p_x"), p_y.alias("p_y"), se.alias("_se"))
-    z = F.when(F.col("_se") > 0, (F.col("p_x") - F.col("p_y")) / F.col("_se"))
-    out = out.withColumn("z", z).withColumn("p_value", normal_two_sided_p(F.col("z")))
-    return out.select("arm_x", "arm_y", "users_x", "users_y", "p_x", "p_y", "z", "p_value",
-                      (F.col("p_value") < F.lit(alpha / max(len(pairs), 1))).alias("reject"))
-
-
-def hypothesis_priority(hypotheses: DataFrame) -> DataFrame:
-    """ICE = impact x confidence / efforts and RICE = reach x ICE before rounding, both rounded
-    half-to-even to two places; competition ranks (1 = best) and how the rank moves."""
-    ice = F.bround(F.col("impact") * F.col("confidence") / F.col("efforts"), 2)
-    rice = F.bround(F.col("reach") * F.col("impact") * F.col("confidence") / F.col("efforts"), 2)
-    scored = hypotheses.select("id", "hypothesis", ice.cast("double").alias("ice"), rice.cast("double").alias("rice"))
-    ranked = competition_rank(competition_rank(scored, "ice", rank="ice_rank"), "rice", rank="rice_rank")
-    return ranked.select("id", "hypothesis", "ice", "rice", "ice_rank", "rice_rank",
-                         (F.col("ice_rank") - F.col("rice_rank")).cast("int").alias("rank_change"))
