@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from tessera.catalog import REPORTS
 from tessera.session import build_session
 from tessera.sources.io import write_table
@@ -30,13 +32,15 @@ def main(argv: list[str] | None = None) -> None:
             doc = (REPORTS[name].__doc__ or "").strip().splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
         return
+    existing = SparkSession.getActiveSession()
     spark = build_session(app=f"tessera-{args.report}", master=args.master)
     result = REPORTS[args.report](spark, args.tables)
     if args.out:
         write_table(result, args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
-    spark.stop()
+    if existing is None:  # stop only a session this command started
+        spark.stop()
 
 
 if __name__ == "__main__":
