@@ -30,8 +30,8 @@ def _fingerprints(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     filled = offsets[:-1][np.diff(offsets) > 0]
     starts = np.union1d(filled, np.flatnonzero(data == 10) + 1)
     starts = starts[starts < len(data)]
-    stops = np.append(starts[1:], len(data))
-    stops = stops - (data[stops - 1] == 10) if len(stops) else stops
+    stops = np.append(starts, len(data))[1:]
+    stops = stops - (data[stops - 1] == 10)  # without the line end
     owner = np.searchsorted(offsets, starts, "right") - 1
     paragraphs = range_hashes(data, starts, stops, any_case=False)
     exact = np.zeros((rows, EXACT_LANES), np.uint64)

@@ -25,8 +25,7 @@ NGRAMS = (1, 2, 3, 4)
 #: At most so many labelled passages are fetched for training, each of at most so many characters.
 TRAINING_PASSAGES = 8000
 PASSAGE_CHARACTERS = 300
-EPOCHS = 4
-BATCH = 32
+BATCHES, BATCH = 800, 32
 LEARNING_RATE = 2.0
 #: Share of rightly labelled validation passages that score below the limit of acceptance.
 REJECTED_SHARE = 0.001
@@ -147,19 +146,18 @@ def train(labelled: DataFrame, seed: int = 0, **sample) -> LanguageModel:
 
     embeddings = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights = rng.normal(0, 0.3, (DIMENSIONS, len(languages))).astype(np.float32)
-    for epoch in range(EPOCHS):
-        rate = LEARNING_RATE * (1 - epoch / EPOCHS)
-        for at in range(0, len(learned), BATCH):
-            rows = learned[at:at + BATCH]
-            sizes = np.array([len(examples[i]) for i in rows])
-            buckets = np.concatenate([examples[i] for i in rows])
-            mean = np.add.reduceat(embeddings[buckets], np.cumsum(sizes) - sizes) / sizes[:, None]
-            error = _softmax(mean @ weights).astype(np.float32)
-            error[np.arange(len(rows)), answers[rows]] -= 1
-            step = (error @ weights.T) * (rate / sizes[:, None])
-            weights -= (0.05 * rate / len(rows)) * (mean.T @ error).astype(np.float32)
-            for d in range(DIMENSIONS):
-                embeddings[:, d] -= np.bincount(buckets, np.repeat(step[:, d], sizes), BUCKETS).astype(np.float32)
+    for turn in range(BATCHES if len(learned) else 0):
+        rate = LEARNING_RATE * (1 - turn / BATCHES)
+        rows = rng.choice(learned, BATCH)
+        sizes = np.array([len(examples[i]) for i in rows])
+        buckets = np.concatenate([examples[i] for i in rows])
+        mean = np.add.reduceat(embeddings[buckets], np.cumsum(sizes) - sizes) / sizes[:, None]
+        error = _softmax(mean @ weights).astype(np.float32)
+        error[np.arange(len(rows)), answers[rows]] -= 1
+        step = (error @ weights.T) * (rate / sizes[:, None])
+        weights -= (0.05 * rate / len(rows)) * (mean.T @ error).astype(np.float32)
+        for d in range(DIMENSIONS):
+            embeddings[:, d] -= np.bincount(buckets, np.repeat(step[:, d], sizes), BUCKETS).astype(np.float32)
 
     model = LanguageModel(tuple(languages.tolist()), np.ascontiguousarray((embeddings @ weights).T, np.float32), 1.0, 0.0)
     if not len(held):

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import WORD, random_position, word_count
+from tessera.session import ensure_checkpoint_dir
 
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
@@ -41,34 +42,38 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, max_e
             .drop("_weight", "_cap", "_level"))
 
 
-def mix(docs: DataFrame, columns: Sequence[str], weights: Sequence[float] = WEIGHTS,
-        max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
-    """How many words of each document the mix takes.
+def sized(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """(source, key, place, size, row): each document's words and random position; row holds all columns."""
+    # A join key without nulls: an unnamed source differs from every name.
+    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    return docs.select("source", key.alias("key"), random_position("doc_id", seed=seed).alias("place"),
+                       word_count("text").alias("size"), F.struct(*docs.columns).alias("row"))
+
+
+def mix(documents: DataFrame, counted: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    """How many words of each document the mix takes: adds ``source_size``, ``target`` and
+    ``taken`` (words, repeats counted) to the sized documents.
 
-    Returns ``row`` (a struct of the given columns), ``size``, ``source_size``, ``target`` and
-    ``taken`` (words, repeats counted).  A source takes whole epochs while its target allows;
-    the rest comes from its documents in random order, the last of them cut at the budget, so the
-    taken words of a source are its target rounded.  Null texts have size 0, null sources form
-    one source, an empty table gives an empty result.  Rows that are equal in doc_id and text
-    share a position; which of them is cut does not change any sum.
+    ``counted`` has the source, key, place and size of the same documents; keeping it in a narrow
+    table saves counting words again for the totals.  A source takes whole epochs while its
+    target allows; the rest comes from its documents in random order, the last of them cut at
+    the budget, so the taken words of a source are its target rounded.  Null texts have size 0, null
+    sources form one source, an empty table gives an empty result.  Rows that are equal in
+    doc_id share a position; which of them is cut does not change any sum.
     """
-    place = random_position("doc_id", seed=seed)
-    sized = docs.select(F.struct(*columns).alias("row"), "source", place.alias("place"), word_count("text").alias("size"))
-    # A join key without nulls: an unnamed source differs from every name.
-    sized = sized.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    totals = sized.groupBy("source", "key").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"))
+    totals = counted.groupBy("source", "key").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("docs"))
     targets = source_targets(totals, weights, max_epochs)
     budget, cell = F.round("target").cast("long"), F.floor(F.col("place") * F.ceil(F.col("docs") / CELL_DOCUMENTS))
     targets = (targets.drop("source").withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0))
                .withColumn("rest", budget - F.col("epochs") * F.col("source_size")))
 
-    cells = (sized.select("key", "place", "size").join(targets, "key")
+    cells = (counted.select("key", "place", "size").join(targets, "key")
              .groupBy("key", cell.alias("cell")).agg(F.sum("size").alias("words")))
     until = F.sum("words").over(Window.partitionBy("key").orderBy("cell"))
     cut = (cells.withColumn("until", until).join(targets.select("key", "rest"), "key").where(F.col("until") >= F.col("rest"))
            .groupBy("key").agg(F.min(F.struct("cell", (F.col("until") - F.col("words")).alias("before"))).alias("cut")))
 
-    placed = sized.join(targets.join(cut, "key", "left"), "key").withColumn("cell", cell)
+    placed = documents.drop("source").join(targets.join(cut, "key", "left"), "key").withColumn("cell", cell)
     whole = F.col("epochs") * F.col("size")
     outside = (placed.where(~F.col("cell").eqNullSafe(F.col("cut.cell")))
                .withColumn("taken", whole + F.when(F.col("cell") < F.col("cut.cell"), F.col("size")).otherwise(0)))
@@ -76,7 +81,13 @@ def mix(docs: DataFrame, columns: Sequence[str], weights: Sequence[float] = WEIG
     left = F.col("rest") - F.col("cut.before") - F.coalesce(F.sum("size").over(within), F.lit(0))
     at_cut = (placed.where(F.col("cell") == F.col("cut.cell"))
               .withColumn("taken", whole + F.greatest(F.lit(0), F.least("size", left))))
-    return outside.unionByName(at_cut).select("row", "size", "source_size", "target", "taken")
+    kept = [c for c in documents.columns if c not in ("source", "key", "place")]
+    return outside.unionByName(at_cut).select(*kept, "source_size", "target", "taken")
+
+
+def _counted(documents: DataFrame, *more: str) -> DataFrame:
+    ensure_checkpoint_dir(documents.sparkSession)
+    return documents.select("source", "key", "place", "size", *more).checkpoint()
 
 
 def first_words(text: Column | str, count: Column | str) -> Column:
@@ -85,10 +96,11 @@ def first_words(text: Column | str, count: Column | str) -> Column:
     return F.array_join(F.slice(pieces, F.lit(1), F.col(count).cast("int") if isinstance(count, str) else count), "")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
     """The mix itself, with the columns of ``docs``: a document repeated in several epochs has
     as many rows, and the one at a source's budget is cut after the last word that fits."""
-    planned = mix(docs, docs.columns, **options)
+    documents = sized(docs, seed)
+    planned = mix(documents, _counted(documents), **options)
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
     rows = (planned.where(F.col("taken") > 0)
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), copies))))
@@ -99,5 +111,5 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix by weight takes from each document of ``documents``."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    return mix(docs, ["doc_id"]).select("row.doc_id", "size", "source_size", "target", "taken")
+    counted = _counted(sized(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "source")), "row.doc_id")
+    return mix(counted, counted).select("doc_id", "size", "source_size", "target", "taken")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import random_position, word_count
+from tessera.session import ensure_checkpoint_dir
 
 BUCKETS = 16
 TOKEN_BUDGET = 16_384
@@ -67,7 +68,8 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, token_budget:
     in hash-random order.  Empty and null texts have length 0 and lie in the first bucket;
     repeated rows get a slot each; an empty table gives an empty result.
     """
-    lengths = docs.select("doc_id", length.cast("long").alias("length"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    lengths = docs.select("doc_id", length.cast("long").alias("length")).checkpoint()
     histogram = length_histogram(lengths).toPandas()
     boundaries = best_boundaries(histogram["longest"].to_numpy(np.int64), histogram["count"].to_numpy(np.int64), buckets) or [0]
     held = np.bincount(np.searchsorted(boundaries, histogram["longest"]), histogram["count"], len(boundaries))
