@@ -30,18 +30,6 @@ def global_median(df: DataFrame, col: str):
     return exact_quantile_values(df, col, {"m": 0.5})["m"]
 
 
-def fill_median(df: DataFrame, col: str) -> DataFrame:
-    """Replace nulls in ``col`` by the median of the current rows, inserted as a literal.
-
-    Using a literal keeps chained fills linear: a later rule does not re-run every earlier
-    median inside its own plan.
-    """
-    value = global_median(df, col)
-    if value is None:
-        return df
-    return df.withColumn(col, F.coalesce(F.col(col), F.lit(value).cast(dict(df.dtypes)[col])))
-
-
 def fill_by_ratio(df: DataFrame, target: str, basis: str) -> DataFrame:
     """Null ``target`` becomes ``basis / k`` with ``k = mean(basis) / mean(target)`` over the rows
     that have a target.  ``k`` comes from a one-row aggregate fetched as a literal."""
@@ -58,17 +46,6 @@ def repair_scale(col: str, threshold: float = 9, divisor: float = 10) -> Column:
     return F.when(F.col(col) >= threshold, F.col(col) / divisor).otherwise(F.col(col))
 
 
-def recode_values(col: str, mapping: Mapping, null_to=None) -> Column:
-    """Replace listed values (a key mapped to ``None`` becomes null); ``null_to`` fills nulls."""
-    c = F.col(col)
-    expr = None
-    for key, value in mapping.items():
-        lit = F.lit(value) if value is not None else F.lit(None).cast("string")
-        expr = F.when(c == key, lit) if expr is None else expr.when(c == key, lit)
-    out = c if expr is None else expr.otherwise(c)
-    return F.coalesce(out, F.lit(null_to)) if null_to is not None else out
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The first row of each key tuple under ``order`` (null keys compare equal).
 
@@ -105,10 +82,11 @@ def _fill_value(df: DataFrame, rule: Rule, median) -> Column:
 
 def rule_medians(df: DataFrame, rules: Sequence[Rule]) -> list:
     """The fill value each rule uses (``None`` for rules without a fill), computed in order over
-    the survivors of the earlier rules -- one one-row action per filling rule."""
+    the survivors of the earlier rules.  Columns without nulls need none and are not looked at."""
     medians, current = [], df
+    gaps = df.agg(F.lit(0), *[F.count_if(F.col(r.column).isNull()).alias(r.column) for r in rules if r.fill]).first()
     for rule in rules:
-        median = global_median(current, rule.column) if rule.fill else None
+        median = global_median(current, rule.column) if rule.fill and gaps[rule.column] else None
         if rule.fill and median is not None:
             current = current.withColumn(rule.column, _fill_value(current, rule, median))
         medians.append(median)

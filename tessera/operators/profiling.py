@@ -53,14 +53,6 @@ def null_impact(df: DataFrame, col: str, measures: Sequence[str]) -> DataFrame:
     return long.withColumn("share", safe_div("missing_sum", "total"))
 
 
-def duplicates_total(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row: ``rows`` and ``duplicates`` = rows beyond the first per key tuple (nulls equal)."""
-    keys = list(keys or df.columns)
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-                       F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicates"))
-
-
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key tuple occurs more than once."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
@@ -176,14 +168,3 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     res = out.groupBy(*by, "n", "q1", "median", "q3", "iqr", "whisker_lo", "whisker_hi").agg(
         F.count_if(outside).alias("outliers"))
     return res.drop(GLOBAL_KEY) if glob else res
-
-
-def reconcile_range(left: DataFrame, right: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
-    """Min and max of ``col`` in two tables per key, and whether both ranges exist and agree."""
-    by = list(by)
-    lft = left.groupBy(*by).agg(F.min(col).alias("left_first"), F.max(col).alias("left_last"))
-    rgt = right.groupBy(*by).agg(F.min(col).alias("right_first"), F.max(col).alias("right_last"))
-    out = lft.join(rgt, on=by, how="full")
-    agree = (F.col("left_first").isNotNull() & F.col("right_first").isNotNull()
-             & (F.col("left_first") == F.col("right_first")) & (F.col("left_last") == F.col("right_last")))
-    return out.withColumn("agree", F.coalesce(agree, F.lit(False)))

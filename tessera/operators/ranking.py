@@ -1,59 +1,38 @@
 """Exact order statistics without gathering a group into one task.
 
-Exact medians and rank sums normally need each group's values sorted in one place; a group
-holding a third of the data would then sit in a single task.  Here every group's distinct
-values are cut into ``buckets`` ranges with bounds from a bounded-memory sketch
-(``percentile_approx``).  Counts per bucket are small and give each bucket's offset; only the
-values inside one bucket are ever sorted together.  The answer stays exact: the sketch only
-decides where the cuts fall, never which value is returned.
-
-Quantiles take a shorter route when no group has more than ``SMALL_GROUP_VALUES`` distinct
-values (one small job decides): Spark's exact ``percentile`` over ``(value, count)`` pairs,
-whose buffer per group is bounded by that number however many rows the group holds.
+Exact medians and rank sums need each group's values in order; a group holding a third of the data
+must not be sorted in one task for that.  The rows are reduced to distinct values with their counts,
+these are dealt to ranges of about ``RANGE_VALUES`` values, and the ranges' totals say how much lies
+below each.  The number of ranges grows with the data, a value that very many rows share is one
+entry, and every size takes the same path.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.keys import GLOBAL_KEY, join_on, with_global_key
 from tessera.session import ensure_checkpoint_dir
 
-DEFAULT_BUCKETS = 64
-#: Largest number of distinct values per group for which quantiles use Spark's exact
-#: ``percentile`` over (value, count) pairs instead of the bucketed path.
-SMALL_GROUP_VALUES = 20000
-_SKETCH_ACCURACY = 10000
-#: Sketch accuracy for bucket bounds: a rank error of 1/1000 is far below one bucket's width.
-_BOUNDS_ACCURACY = 1000
+RANGE_VALUES = 100_000
 
 
-def _materialized(distinct: DataFrame) -> DataFrame:
-    """Checkpoint a table of distinct values to the shared folder.
+def _ranged(distinct: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Add ``_range``: the place of the row's range in the order of (by, value).
 
-    The distinct values feed the size check, the bounds, the bucket totals and the in-bucket
-    ranks; once checkpointed, each use reads the reduced table instead of recomputing
-    everything upstream, and a lost executor does not lose it.
+    The values are kept in the shared folder before they are dealt, so that nothing upstream runs
+    twice, and after it, so that all uses see the same ranges.
     """
     ensure_checkpoint_dir(distinct.sparkSession)
-    return distinct.checkpoint(eager=True)
+    distinct = distinct.checkpoint()
+    ranges = 1 + distinct.count() // RANGE_VALUES
+    return distinct.repartitionByRange(ranges, *by, value).withColumn("_range", F.spark_partition_id()).checkpoint()
 
 
-def _bucketed(distinct: DataFrame, by: list[str], value: str, buckets: int) -> DataFrame:
-    """Attach a ``_bucket`` id: the number of group bounds strictly below the value."""
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = distinct.groupBy(*by).agg(
-        F.percentile_approx(F.col(value).cast("double"), probs, _BOUNDS_ACCURACY).alias("_bounds"))
-    joined = join_on(distinct, bounds, by, broadcast_right=(by == [GLOBAL_KEY]))
-    below = F.filter(F.col("_bounds"), lambda b: b < F.col(value).cast("double"))
-    return joined.withColumn("_bucket", F.size(below)).drop("_bounds")
-
-
-def weights_below(df: DataFrame, by: Sequence[str], value: str, weights: Sequence[str],
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def weights_below(df: DataFrame, by: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
     """Per distinct ``(by, value)``: each weight summed, and ``<weight>_below``, the weight of
     the group's strictly smaller values.  Null values are dropped; null group keys form a group.
     """
@@ -63,22 +42,22 @@ def weights_below(df: DataFrame, by: Sequence[str], value: str, weights: Sequenc
         df, by = with_global_key(df), [GLOBAL_KEY]
     distinct = (df.where(F.col(value).isNotNull())
                 .groupBy(*by, value).agg(*[F.sum(w).alias(w) for w in weights]))
-    tagged = _bucketed(_materialized(distinct), by, value, buckets)
-    totals = tagged.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_bucket", *[F.coalesce(F.sum(f"_bt_{w}").over(before), F.lit(0))
-                                               .alias(f"_off_{w}") for w in weights])
-    within = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = tagged.select(*by, value, "_bucket", *weights,
+    tagged = _ranged(distinct, by, value)
+    totals = tagged.groupBy(*by, "_range").agg(*[F.sum(w).alias(f"_total_{w}") for w in weights])
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_range", *[F.coalesce(F.sum(f"_total_{w}").over(before), F.lit(0)).alias(f"_off_{w}")
+                                             for w in weights])
+    within = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = tagged.select(*by, value, "_range", *weights,
                            *[F.coalesce(F.sum(w).over(within), F.lit(0)).alias(f"_in_{w}") for w in weights])
-    out = join_on(ranked, offsets, by + ["_bucket"])
+    out = join_on(ranked, offsets, by + ["_range"])
     out = out.select(*by, value, *weights, *[(F.col(f"_in_{w}") + F.col(f"_off_{w}")).alias(f"{w}_below")
                                               for w in weights])
     return out.drop(GLOBAL_KEY) if glob else out
 
 
 def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Mapping[str, float],
-                    buckets: int = DEFAULT_BUCKETS, count_alias: str | None = None) -> DataFrame:
+                    count_alias: str | None = None) -> DataFrame:
     """Exact quantiles per group, linearly interpolated between order statistics at position
     ``p * (n - 1)`` (the textbook / numpy ``linear`` method).  Returns one row per group that
     has at least one non-null value, with a column per entry of ``probs``.
@@ -87,120 +66,30 @@ def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Mapping
     glob = not by
     if glob:
         df, by = with_global_key(df), [GLOBAL_KEY]
-    distinct = _materialized(df.where(F.col(value).isNotNull())
-                             .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
-    sizes = distinct.groupBy(*by).agg(F.count(F.lit(1)).alias("_d"))
-    if sizes.where(F.col("_d") > SMALL_GROUP_VALUES).limit(1).count() == 0:
-        # Every group has few distinct values: Spark's exact percentile over (value, count)
-        # pairs holds at most SMALL_GROUP_VALUES entries per group, however many rows it has.
-        pcts = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(q)) for q in probs.values()]),
-                            F.col("_c"))
-        aggs = [pcts.alias("_p")] + ([F.sum("_c").cast("bigint").alias(count_alias)] if count_alias else [])
-        small = distinct.groupBy(*by).agg(*aggs)
-        small = small.select(*by, *[F.col("_p")[i].alias(alias) for i, alias in enumerate(probs)],
-                             *([count_alias] if count_alias else []))
-        return small.drop(GLOBAL_KEY) if glob else small
-    tagged = _bucketed(distinct, by, value, buckets)
-    totals = tagged.groupBy(*by, "_bucket").agg(F.sum("_c").alias("_bc"))
-    group_w = Window.partitionBy(*by)
-    before = group_w.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*by, "_bucket", "_bc",
-                           F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"),
-                           F.sum("_bc").over(group_w).alias("_n"))
-    # Wanted ranks: for every alias, the order statistics just below and above p * (n - 1).
-    wanted = F.array(*[F.struct(F.lit(alias).alias("alias"), F.lit(float(p)).alias("p"))
-                       for alias, p in probs.items()])
-    pos = F.col("_q.p") * (F.col("_n") - 1)
-    targets = (totals.withColumn("_q", F.explode(wanted))
-               .withColumn("_pos", pos)
-               .withColumn("_r", F.explode(F.array_distinct(F.array(F.floor(pos), F.ceil(pos)))))
-               .where((F.col("_off") <= F.col("_r")) & (F.col("_r") < F.col("_off") + F.col("_bc")))
-               .select(*by, "_bucket", "_off", F.col("_q.alias").alias("_alias"), "_pos", "_r", "_n"))
-    needed = targets.select(*by, "_bucket").distinct()
-    inside = join_on(tagged, needed, by + ["_bucket"], how="left_semi")
-    in_bucket = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    inside = inside.select(*by, "_bucket", value, "_c",
-                           F.coalesce(F.sum("_c").over(in_bucket), F.lit(0)).alias("_cb"))
-    hits = join_on(targets, inside, by + ["_bucket"])
-    rank_lo = F.col("_off") + F.col("_cb")
-    hits = hits.where((rank_lo <= F.col("_r")) & (F.col("_r") < rank_lo + F.col("_c")))
-    # Per alias: value at floor(pos) and at ceil(pos), then interpolate.
-    per_alias = (hits.groupBy(*by, "_alias", "_pos", "_n")
-                 .agg(F.min_by(F.col(value).cast("double"), F.col("_r")).alias("_lo"),
-                      F.max_by(F.col(value).cast("double"), F.col("_r")).alias("_hi")))
-    frac = F.col("_pos") - F.floor(F.col("_pos"))
-    per_alias = per_alias.withColumn("_v", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac)
-    aggs = [F.max(F.when(F.col("_alias") == alias, F.col("_v"))).alias(alias) for alias in probs]
+    ranked = weights_below(df.select(*by, value, F.lit(1).alias("_c")), by, value, ["_c"])
+    sizes = ranked.groupBy(*by).agg(F.max(F.col("_c_below") + F.col("_c")).alias("_n"))
+
+    def at(rank: Column) -> Column:
+        """The value of that rank: the largest one with no more than ``rank`` rows below it."""
+        return F.max(F.when(F.col("_c_below") <= rank, F.col(value).cast("double")))
+
+    aggs = []
+    for i, p in enumerate(probs.values()):
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        aggs += [at(F.floor(position)).alias(f"_lo{i}"), at(F.ceil(position)).alias(f"_hi{i}")]
+    found = join_on(ranked, sizes, by).groupBy(*by, "_n").agg(*aggs)
+    columns = []
+    for i, (alias, p) in enumerate(probs.items()):
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        columns.append((low + (high - low) * (position - F.floor(position))).alias(alias))
     if count_alias:
-        aggs.append(F.max("_n").cast("bigint").alias(count_alias))
-    out = per_alias.groupBy(*by).agg(*aggs)
-    return out.drop(GLOBAL_KEY) if glob else out
-
-
-def median_of(df: DataFrame, by: Sequence[str], value: str, alias: str = "median") -> DataFrame:
-    """Exact interpolated median per group (see :func:`group_quantiles`)."""
-    return group_quantiles(df, by, value, {alias: 0.5})
-
-
-#: Below this many rows, the remaining candidates are sorted in one task to finish a selection.
-SELECT_FINAL_ROWS = 2_000_000
-_SELECT_BUCKETS = 1000
-
-
-def _values_at_ranks(df: DataFrame, value: str, ranks: list[int], n: int) -> dict[int, float]:
-    """Exact order statistics (0-based ranks) of a non-null column of ``n`` rows, by iterative
-    narrowing.
-
-    While more than ``SELECT_FINAL_ROWS`` candidates remain, one pass builds sketch bounds,
-    a second counts the rows per bound interval (at most ``_SELECT_BUCKETS + 1`` numbers reach
-    the driver), and only the interval holding the wanted rank is kept.  The remaining
-    candidates are then sorted in one task.  Equal values never straddle an interval, so the
-    answer is exact whatever the sketch's error.
-    """
-    out: dict[int, float] = {}
-    if n <= SELECT_FINAL_ROWS:
-        w = Window.orderBy(value)
-        wanted = [r + 1 for r in sorted(set(ranks))]
-        rows = (df.select(value, F.row_number().over(w).alias("_rn"))
-                .where(F.col("_rn").isin(wanted)).collect())
-        return {r["_rn"] - 1: float(r[value]) for r in rows}
-    for rank in sorted(set(ranks)):
-        current, offset, size = df, 0, n
-        while size > SELECT_FINAL_ROWS:
-            probs = [i / _SELECT_BUCKETS for i in range(1, _SELECT_BUCKETS)]
-            sketch = current.agg(F.percentile_approx(value, probs, _SKETCH_ACCURACY).alias("b")).first()["b"]
-            bounds = sorted(set(float(b) for b in sketch))
-            bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(value)))
-            counts = sorted((r["_b"], r["_n"]) for r in current.groupBy(bucket.alias("_b"))
-                            .agg(F.count(F.lit(1)).alias("_n")).collect())
-            seen = 0
-            for b, c in counts:
-                if rank - offset < seen + c:
-                    current, offset, size = current.where(bucket == b), offset + seen, c
-                    break
-                seen += c
-            if len(counts) == 1:
-                break
-        w = Window.orderBy(value)
-        row = (current.select(value, F.row_number().over(w).alias("_rn"))
-               .where(F.col("_rn") == rank - offset + 1).first())
-        out[rank] = float(row[value])
-    return out
+        columns.append(F.col("_n").cast("bigint").alias(count_alias))
+    return found.select(*([] if glob else by), *columns)
 
 
 def exact_quantile_values(df: DataFrame, value: str, probs: Mapping[str, float]) -> dict[str, float | None]:
     """Exact interpolated quantiles of one column over all rows, as Python numbers -- for values
-    that feed back into a plan as literals (fills, limits).  Nothing but counts, bounds and the
-    answers reaches the driver."""
-    col = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias(value))
-    n = col.count()
-    if n == 0:
-        return {alias: None for alias in probs}
-    wanted = {}
-    for alias, p in probs.items():
-        pos = p * (n - 1)
-        lo = int(pos // 1)
-        wanted[alias] = (pos, lo, min(lo + 1, n - 1))
-    ranks = [r for _, lo, hi in wanted.values() for r in (lo, hi)]
-    at = _values_at_ranks(col, value, ranks, n)
-    return {alias: at[lo] + (at[hi] - at[lo]) * (pos - lo) for alias, (pos, lo, hi) in wanted.items()}
+    that feed back into a plan as literals (fills, limits).  Only the answers reach the driver."""
+    row = group_quantiles(df, [], value, probs).first()
+    return row.asDict() if row else {alias: None for alias in probs}

@@ -32,11 +32,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def union_distinct(frames: Iterable[DataFrame]) -> DataFrame:
-    """Concatenate by column name and drop repeated rows."""
-    return union_all(frames).distinct()
-
-
 def order_keys(spec: Sequence[tuple[str, bool]]) -> list[Column]:
     """Sort keys from ``(column, ascending)`` pairs, nulls last either way."""
     return [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in spec]
@@ -66,29 +61,3 @@ def head_tail(df: DataFrame, order: Sequence[tuple[str, bool]], n: int, end: str
     if end == "tail":
         order = [(c, not asc) for c, asc in order]
     return df.orderBy(*order_keys(order)).limit(n)
-
-
-def join_arms(df: DataFrame, arm: str, a: str, b: str, on: Sequence[str], how: str = "inner",
-              suffixes: tuple[str, str] = ("_a", "_b")) -> DataFrame:
-    """Two slices of one table side by side: the rows of arm ``a`` and of arm ``b`` joined on ``on``,
-    every other column suffixed by its arm."""
-    on = list(on)
-    others = [c for c in df.columns if c not in on and c != arm]
-    left = df.where(F.col(arm) == a).select(*on, *[F.col(c).alias(c + suffixes[0]) for c in others])
-    right = df.where(F.col(arm) == b).select(*on, *[F.col(c).alias(c + suffixes[1]) for c in others])
-    return left.join(right, on=on, how=how)
-
-
-def pad_with_zeros(counts: DataFrame, population: DataFrame, by: Sequence[str], value: str = "value",
-                   weight: str = "weight", buyers: str = "buyers", size: str = "size") -> DataFrame:
-    """Add the members of a population that have no row as weighted zeros.
-
-    ``counts`` holds one row per observed member with its ``value``; ``population`` holds per
-    group ``size`` (all members) and ``buyers`` (observed members).  One ``(value=0,
-    weight=max(size - buyers, 0))`` row per group stands for all the missing members, so the
-    zeros are never materialised.
-    """
-    observed = counts.select(*by, F.col(value).cast("double").alias(value), F.lit(1.0).alias(weight))
-    zeros = population.select(*by, F.lit(0.0).alias(value),
-                              F.greatest(F.col(size) - F.col(buyers), F.lit(0)).cast("double").alias(weight))
-    return observed.unionByName(zeros)

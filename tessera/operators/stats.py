@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.pvalues import erfc_p, normal_two_sided_p, student_t_two_sided_p
 from tessera.functions.scalar import safe_div
-from tessera.operators.ranking import DEFAULT_BUCKETS, weights_below
+from tessera.operators.ranking import weights_below
 
 WELCH_COLUMNS = ["n_a", "n_b", "mean_a", "mean_b", "t_stat", "df", "p_value", "reject"]
 
@@ -76,8 +76,7 @@ def welch_tests(df: DataFrame, value: str, comparisons: dict[str, tuple[Column,
 
 
 def mann_whitney(df: DataFrame, value: str, arm: str, a: str, b: str, by: Sequence[str] = (),
-                 weight: str | None = None, alpha: float = 0.05,
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 weight: str | None = None, alpha: float = 0.05) -> DataFrame:
     """Two-sided Mann-Whitney U test with tie and continuity corrections (normal approximation).
 
     Each row is one observation of ``value`` in arm ``a`` or ``b``, or -- with ``weight`` --
@@ -85,8 +84,8 @@ def mann_whitney(df: DataFrame, value: str, arm: str, a: str, b: str, by: Sequen
     Per distinct value the arms' weights ``wa``, ``wb`` and the B-weight strictly below it give
     ``U_a = sum(wa * (wb_below + wb / 2))``; ties enter through ``sum(c^3 - c)``.
 
-    Output per group: ``n_a``, ``n_b``, ``u_a``, ``p_value``, ``reject``.  An empty arm gives
-    null statistics.
+    Output per group: ``n_a``, ``n_b``, ``mean_a``, ``mean_b``, ``u_a``, ``p_value``, ``reject``.
+    An empty arm gives null statistics.
     """
     by = list(by)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
@@ -94,10 +93,12 @@ def mann_whitney(df: DataFrame, value: str, arm: str, a: str, b: str, by: Sequen
             .select(*by, F.col(value).alias("_v"),
                     F.when(F.col(arm) == a, w).otherwise(0.0).alias("wa"),
                     F.when(F.col(arm) == b, w).otherwise(0.0).alias("wb")))
-    ranked = weights_below(rows, by, "_v", ["wa", "wb"], buckets=buckets)
+    ranked = weights_below(rows, by, "_v", ["wa", "wb"])
     c = F.col("wa") + F.col("wb")
     agg = [F.sum("wa").alias("n_a"), F.sum("wb").alias("n_b"),
            F.sum(F.col("wa") * (F.col("wb_below") + F.col("wb") / 2)).alias("u_a"),
+           safe_div(F.sum(F.col("wa") * F.col("_v")), F.sum("wa")).alias("mean_a"),
+           safe_div(F.sum(F.col("wb") * F.col("_v")), F.sum("wb")).alias("mean_b"),
            F.sum(c * c * c - c).alias("_ties")]
     stats = ranked.groupBy(*by).agg(*agg) if by else ranked.agg(*agg)
     n_a, n_b = F.col("n_a"), F.col("n_b")
@@ -105,28 +106,11 @@ def mann_whitney(df: DataFrame, value: str, arm: str, a: str, b: str, by: Sequen
     var = n_a * n_b / 12.0 * (big_n + 1 - F.col("_ties") / (big_n * (big_n - 1)))
     valid = (n_a > 0) & (n_b > 0) & (big_n > 1)
     z = F.when(valid & (var > 0), (F.abs(F.col("u_a") - n_a * n_b / 2) - 0.5) / F.sqrt(var))
-    out = stats.select(*by, n_a.cast("bigint").alias("n_a"), n_b.cast("bigint").alias("n_b"),
+    out = stats.select(*by, n_a.cast("bigint").alias("n_a"), n_b.cast("bigint").alias("n_b"), "mean_a", "mean_b",
                        F.when(valid, F.col("u_a")).alias("u_a"), erfc_p(z).alias("p_value"))
     return out.withColumn("reject", F.col("p_value") < F.lit(alpha))
 
 
-def weighted_mean_uplift(mean_a: Column, mean_b: Column) -> Column:
-    """Relative uplift ``mean_B / mean_A - 1``; null on a zero or missing baseline."""
-    return safe_div(mean_b, mean_a) - 1
-
-
-def relative_uplift(df: DataFrame, value: str, arm: str, a: str, b: str, by: Sequence[str] = (),
-                    weight: str | None = None) -> DataFrame:
-    """``mean(B) / mean(A) - 1`` per group, with optional frequency weights."""
-    by = list(by)
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    v = F.col(value).cast("double")
-    aggs = [safe_div(F.sum(F.when(F.col(arm) == a, v * w)), F.sum(F.when(F.col(arm) == a, w))).alias("mean_a"),
-            safe_div(F.sum(F.when(F.col(arm) == b, v * w)), F.sum(F.when(F.col(arm) == b, w))).alias("mean_b")]
-    stats = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    return stats.withColumn("uplift", weighted_mean_uplift(F.col("mean_a"), F.col("mean_b")))
-
-
 def two_proportion_z(x_success: Column, x_total: Column, y_success: Column, y_total: Column) -> tuple[Column, Column]:
     """Pooled two-proportion z statistic and its two-sided p-value; null on a zero standard error."""
     p_x = safe_div(x_success, x_total)

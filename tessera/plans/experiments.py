@@ -40,7 +40,8 @@ def experiment_overview(orders: DataFrame, visitors: DataFrame) -> DataFrame:
         "test_id", "group", F.coalesce("visitors", F.lit(0)).cast("bigint").alias("visitors"),
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"), safe_div("orders", "visitors").alias("conversion"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        safe_div(F.coalesce("orders", F.lit(0)), "visitors").alias("conversion"),
         "first_date", "last_date", "balance_p")
 
 
@@ -152,21 +153,20 @@ def experiment_report(orders: DataFrame, visitors: DataFrame, alpha: float = 0.0
     samples = _samples(orders, visitors, flagged)
     keys = ["test_id", "metric", "data"]
     tests = mann_whitney(samples, "value", "group", ARM_A, ARM_B, by=keys, weight="weight", alpha=alpha)
-    w = F.col("weight")
-    means = samples.groupBy(*keys).agg(
-        safe_div(F.sum(F.when(F.col("group") == ARM_A, F.col("value") * w)),
-                 F.sum(F.when(F.col("group") == ARM_A, w))).alias("_mean_a"),
-        safe_div(F.sum(F.when(F.col("group") == ARM_B, F.col("value") * w)),
-                 F.sum(F.when(F.col("group") == ARM_B, w))).alias("_mean_b"))
-    out = tests.join(means, keys, "left")
-    return out.select(*keys, "n_a", "n_b", (safe_div("_mean_b", "_mean_a") - 1).alias("uplift"), "p_value", "reject")
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(d).alias("data"))
+                               for m in ("conversion", "avg_check") for d in ("raw", "clean")]))
+    every = (orders.select("test_id").union(visitors.select("test_id")).distinct()
+             .select("test_id", each.alias("_row")).select("test_id", "_row.*"))
+    return every.join(tests, keys, "left").select(
+        *keys, F.coalesce("n_a", F.lit(0)).cast("bigint").alias("n_a"), F.coalesce("n_b", F.lit(0)).cast("bigint").alias("n_b"),
+        (safe_div("mean_b", "mean_a") - 1).alias("uplift"), "p_value", "reject")
 
 
 def _arm_pairs(orders: DataFrame, visitors: DataFrame) -> DataFrame:
     """Per test: summed visitors and distinct buyers of each arm, side by side."""
     v = _arm_visitors(visitors)
     b = orders.groupBy("test_id", "group").agg(F.count_distinct("visitorId").alias("buyers"))
-    arms = v.join(b, ["test_id", "group"], "full")
+    arms = v.join(b, ["test_id", "group"], "full").withColumn("buyers", F.coalesce("buyers", F.lit(0)))
     return arms.groupBy("test_id").agg(
         F.sum(F.when(F.col("group") == ARM_A, F.col("visitors"))).cast("bigint").alias("visitors_a"),
         F.sum(F.when(F.col("group") == ARM_B, F.col("visitors"))).cast("bigint").alias("visitors_b"),

@@ -59,16 +59,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with the local filesystem."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: point the context at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "run_dir", "local_path",
+__all__ = ["DEFAULT_CONF", "build_session", "shared_dir", "run_dir",
            "ensure_checkpoint_dir"]

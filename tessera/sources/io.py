@@ -71,12 +71,10 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, partition_colu
     range queries that run in parallel on the executors, instead of one connection pulling
     the whole table.  Credentials come from ``properties``; nothing is stored here.
     """
-    reader = spark.read.format("jdbc").option("url", url)
     source = table_or_query.strip()
     if source.lower().startswith("select"):
-        reader = reader.option("query", source)
-    else:
-        reader = reader.option("dbtable", source)
+        source = f"({source}) AS source"  # Spark splits the read of a table or subquery, not of a query option
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", source)
     if partition_column is not None:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
@@ -107,6 +105,21 @@ def _missing(error: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has completed."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
+def in_partitions_of(table: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
+    """The part of a stored table in the partitions that ``rows`` belong to.
+
+    The partition values are literals in the plan, so other partitions are not even listed.
+    """
+    values = [r[0] for r in rows.select(partition).distinct().collect()]
+    return table.where(F.col(partition).isin([v for v in values if v is not None]) | (F.col(partition).isNull() if None in values else F.lit(False)))
+
+
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: Iterable[str],
                  order_by: Iterable[str], scratch: str, keep: str = "max",
                  partition_by: str | None = None) -> DataFrame:
@@ -116,47 +129,38 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: Iterab
     least) ``order_by`` values, stored or new; with ``keep="replace"`` the new row.  Applying
     the same updates twice leaves the table unchanged, so a rerun or a replayed micro-batch is
     idempotent.  With ``partition_by`` only the partitions that the updates touch are read
-    and rewritten (dynamic partition overwrite); a key must then keep its partition value.
-    The merged rows are staged in ``scratch`` (a new folder in shared storage) before they
-    replace the stored ones, because Spark cannot overwrite files it is reading in the same
-    job.  The pick per key is a ``max``/``min(struct)`` aggregate, so a hot key combines
-    map-side.
+    and rewritten (dynamic partition overwrite); a key must always have the same partition value.
+
+    The merged rows are staged in ``scratch``, a folder in shared storage for this one merge, before
+    they replace the stored ones.  If the merge is interrupted and run again with the same folder, rows
+    that were staged completely are put in place as they are: the table may be half replaced by then.
     """
     keys, order = list(key), list(order_by)
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException as error:
-        if not _missing(error):
-            raise
-        current = None
-    combined = updates
-    if current is not None:
-        if partition_by:
-            touched = updates.select(F.col(partition_by).alias("_p")).distinct()
-            current = current.join(touched, current[partition_by].eqNullSafe(touched["_p"]), "left_semi")
-        current = current.select(*updates.columns)
-        if keep == "replace":
-            current = current.join(updates.select(*keys), keys, "left_anti")
-        combined = current.unionByName(updates)
-    if keep == "replace":
-        merged = combined
-    else:
-        rest = [c for c in combined.columns if c not in keys]
-        pick = F.max if keep == "max" else F.min
-        packed = F.struct(*order, *[c for c in rest if c not in order])
-        merged = combined.groupBy(*keys).agg(pick(packed).alias("_row")).select(
-            *keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*combined.columns)
     parts = [partition_by] if partition_by else []
-    if partition_by:
-        # One or a few files per partition value: AQE's rebalance splits a hot value over
-        # several tasks and merges small ones, instead of one file per value per task.
-        merged = merged.hint("rebalance", partition_by)
-    if current is None:  # nothing stored yet, so nothing is read: write the table directly
-        merged.write.mode("overwrite").partitionBy(*parts).parquet(path)
-        return spark.read.parquet(path)
-    merged.write.mode("overwrite").partitionBy(*parts).parquet(scratch)
-    staged = spark.read.parquet(scratch).select(*combined.columns)
-    writer = staged.write.mode("overwrite").partitionBy(*parts)
+    columns = updates.columns
+    if not is_written(spark, scratch):
+        current = spark.read.parquet(path).select(*columns) if is_written(spark, path) else None
+        merged = updates
+        if current is not None:
+            if partition_by:
+                current = in_partitions_of(current, updates, partition_by)
+            if keep == "replace":
+                current = current.join(updates.select(*keys), keys, "left_anti").select(*columns)
+            merged = current.unionByName(updates)
+        if keep != "replace":
+            rest = [c for c in columns if c not in keys]
+            packed = F.struct(*order, *[c for c in rest if c not in order])
+            merged = merged.groupBy(*keys).agg((F.max if keep == "max" else F.min)(packed).alias("_row")).select(
+                *keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*columns)
+        if partition_by:
+            # One or a few files per partition value: AQE's rebalance splits a hot value over
+            # several tasks and merges small ones, instead of one file per value per task.
+            merged = merged.hint("rebalance", partition_by)
+        if current is None:  # nothing stored yet, so nothing is read: write the table directly
+            merged.write.mode("overwrite").partitionBy(*parts).parquet(path)
+            return spark.read.parquet(path)
+        merged.write.mode("overwrite").partitionBy(*parts).parquet(scratch)
+    writer = spark.read.parquet(scratch).select(*columns).write.mode("overwrite").partitionBy(*parts)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

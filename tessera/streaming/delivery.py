@@ -4,30 +4,38 @@ Both jobs read the log with ``readStream`` and upsert each micro-batch with ``fo
 Every write is a merge by key (``max``/``min`` of a struct, or a replacement of recomputed
 rows), so a micro-batch replayed after a failure or a restart from the checkpoint changes
 nothing: no message is lost or counted twice, and the stored tables equal the batch answer
-whatever the batch boundaries are.
+whatever the batch boundaries are.  What a batch is about to write is staged in a folder named after
+the stream and the batch, which a replay finds again.
+
+Tables are partitioned by ranges of their key.  Unlike a date, an object's range never changes, and since
+ids are given out in order, a batch touches few of them.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans import delivery
-from tessera.sources.io import merge_by_key
+from tessera.sources.io import in_partitions_of, is_written, merge_by_key
 
 MONEY_SUM = "decimal(18,2)"
+RANGE_IDS = 1_000_000
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as error:  # a table that has not been written yet
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return None
-        raise
+    return spark.read.parquet(path) if is_written(spark, path) else None
+
+
+def _batch_folder(batch: DataFrame, batch_id: int, scratch: str) -> str:
+    """The same folder whenever the same batch of the same stream runs."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{scratch}/{stream}-{batch_id}"
+
+
+def _with_range(df: DataFrame, key: str) -> DataFrame:
+    return df.withColumn("id_range", F.floor(F.col(key) / RANGE_IDS))
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
@@ -53,44 +61,42 @@ def upsert_order_batch(batch: DataFrame, batch_id: int, warehouse: str, scratch:
     """
     spark = batch.sparkSession
     batch = batch.persist()
-    run = f"{scratch}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+    run = _batch_folder(batch, batch_id, scratch)
     valid, bad = delivery.split_valid(batch)
     bad.write.mode("overwrite").parquet(f"{warehouse}/quarantine/batch_id={batch_id}")
 
-    orders = delivery.current_orders(valid).drop("versions").withColumn("order_date", F.to_date("order_ts"))
-    deliveries = delivery.current_deliveries(valid).withColumn("delivery_date", F.to_date("delivery_ts"))
+    orders = _with_range(delivery.current_orders(valid).drop("versions"), "order_id")
+    deliveries = _with_range(delivery.current_deliveries(valid), "delivery_id")
     restaurants = delivery.current_restaurants(valid)
     couriers = delivery.current_couriers(valid)
 
-    affected = [orders.select("order_id"), deliveries.select("order_id")]
-    stored_deliveries = _read(spark, f"{warehouse}/deliveries")
-    if stored_deliveries is not None:  # a delivery that moves to another order leaves the old one
-        before = stored_deliveries.join(deliveries.select("delivery_id"), "delivery_id", "left_semi")
-        affected.append(before.select("order_id"))
-    stored_orders = _read(spark, f"{warehouse}/orders")
-    if stored_orders is not None:
-        renamed = stored_orders.join(restaurants.select("restaurant_id"), "restaurant_id", "left_semi")
-        affected.append(renamed.select("order_id"))
-    changed = affected[0]
-    for part in affected[1:]:
-        changed = changed.unionByName(part)
-    changed.where(F.col("order_id").isNotNull()).distinct().write.mode("overwrite").parquet(f"{run}/affected")
-    changed = spark.read.parquet(f"{run}/affected")
+    if not is_written(spark, f"{run}/affected"):  # a replay must not look at tables that it has changed already
+        changed = orders.select("order_id").unionByName(deliveries.select("order_id"))
+        stored_deliveries = _read(spark, f"{warehouse}/deliveries")
+        if stored_deliveries is not None:  # a delivery that moves to another order leaves the old one
+            before = in_partitions_of(stored_deliveries, deliveries, "id_range").join(deliveries.select("delivery_id"), "delivery_id", "left_semi")
+            changed = changed.unionByName(before.select("order_id"))
+        stored_orders = _read(spark, f"{warehouse}/orders")
+        if stored_orders is not None and not restaurants.isEmpty():
+            renamed = stored_orders.join(restaurants.select("restaurant_id"), "restaurant_id", "left_semi")
+            changed = changed.unionByName(renamed.select("order_id"))
+        changed.where(F.col("order_id").isNotNull()).distinct().write.mode("overwrite").parquet(f"{run}/affected")
+    changed = _with_range(spark.read.parquet(f"{run}/affected"), "order_id")
 
     order_by = ["sent_ts", "received_ts"]
     orders_t = merge_by_key(spark, orders, f"{warehouse}/orders", ["order_id"], order_by, f"{run}/orders",
-                            partition_by="order_date")
+                            partition_by="id_range")
     deliveries_t = merge_by_key(spark, deliveries, f"{warehouse}/deliveries", ["delivery_id"], order_by,
-                                f"{run}/deliveries", partition_by="delivery_date")
+                                f"{run}/deliveries", partition_by="id_range")
     restaurants_t = merge_by_key(spark, restaurants, f"{warehouse}/restaurants", ["restaurant_id"], ["sent_ts"],
                                  f"{run}/restaurants")
     merge_by_key(spark, couriers, f"{warehouse}/couriers", ["courier_id"], ["sent_ts"], f"{run}/couriers")
 
-    rows = delivery.order_table(orders_t.join(changed, "order_id", "left_semi"),
-                                deliveries_t.join(changed, "order_id", "left_semi"), restaurants_t)
-    rows = rows.withColumn("order_date", F.to_date("order_ts"))
-    merge_by_key(spark, rows, f"{warehouse}/order_table", ["order_id"], [], f"{run}/order_table", keep="replace",
-                 partition_by="order_date")
+    ids = changed.select("order_id")
+    rows = delivery.order_table(in_partitions_of(orders_t, changed, "id_range").join(ids, "order_id", "left_semi"),
+                                deliveries_t.join(ids, "order_id", "left_semi"), restaurants_t)
+    merge_by_key(spark, _with_range(rows, "order_id"), f"{warehouse}/order_table", ["order_id"], [], f"{run}/order_table",
+                 keep="replace", partition_by="id_range")
     batch.unpersist()
 
 
@@ -121,8 +127,8 @@ def upsert_first_orders(batch: DataFrame, batch_id: int, store: str, scratch: st
                         F.col("_v.received_ts").alias("received_ts"),
                         F.to_date(F.to_timestamp_ntz(p["date"], F.lit(delivery.TS_FORMAT))).alias("order_date"),
                         p["currency"].alias("currency"), p["cost"].alias("cost"))
-    merge_by_key(spark, rows, store, ["order_id"], ["sent_ts", "received_ts"],
-                 f"{scratch}/first-{batch_id}-{uuid.uuid4().hex[:8]}", keep="min", partition_by="order_date")
+    merge_by_key(spark, _with_range(rows, "order_id"), store, ["order_id"], ["sent_ts", "received_ts"],
+                 f"{_batch_folder(batch, batch_id, scratch)}/first", keep="min", partition_by="id_range")
 
 
 def start_first_orders(events: DataFrame, store: str, checkpoint: str, scratch: str, max_delay_days: int = 7,

@@ -1,5 +1,5 @@
-"""Exact grouped quantiles on both paths (few distinct values per group, and the bucketed path
-for groups with many), against numpy's linear interpolation."""
+"""Exact grouped quantiles within one range of values and across many, against numpy's linear
+interpolation."""
 
 from __future__ import annotations
 
@@ -22,9 +22,9 @@ def _data():
     return rows
 
 
-@pytest.mark.parametrize("small_limit", [0, ranking.SMALL_GROUP_VALUES], ids=["bucketed", "small-groups"])
-def test_group_quantiles_are_exact(spark, monkeypatch, small_limit):
-    monkeypatch.setattr(ranking, "SMALL_GROUP_VALUES", small_limit)
+@pytest.mark.parametrize("range_values", [50, ranking.RANGE_VALUES], ids=["many-ranges", "one-range"])
+def test_group_quantiles_are_exact(spark, monkeypatch, range_values):
+    monkeypatch.setattr(ranking, "RANGE_VALUES", range_values)
     rows = _data()
     df = spark.createDataFrame(rows, "g string, v double")
     probs = {"q1": 0.25, "median": 0.5, "p99": 0.99}
@@ -40,11 +40,20 @@ def test_group_quantiles_are_exact(spark, monkeypatch, small_limit):
             assert got[g][alias] == pytest.approx(float(np.percentile(values, 100 * p)), rel=1e-12, abs=1e-9)
 
 
-@pytest.mark.parametrize("small_limit", [0, ranking.SMALL_GROUP_VALUES], ids=["bucketed", "small-groups"])
-def test_global_quantiles(spark, monkeypatch, small_limit):
-    monkeypatch.setattr(ranking, "SMALL_GROUP_VALUES", small_limit)
+@pytest.mark.parametrize("range_values", [50, ranking.RANGE_VALUES], ids=["many-ranges", "one-range"])
+def test_global_quantiles(spark, monkeypatch, range_values):
+    monkeypatch.setattr(ranking, "RANGE_VALUES", range_values)
     values = [float(x % 97) for x in range(5000)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     row = ranking.group_quantiles(df, [], "v", {"median": 0.5, "q3": 0.75}).first()
     assert row["median"] == pytest.approx(float(np.percentile(values, 50)))
     assert row["q3"] == pytest.approx(float(np.percentile(values, 75)))
+
+
+def test_one_value_dominates(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "RANGE_VALUES", 10)
+    df = spark.range(200_000).selectExpr("if(id % 100 = 0, id, 7.0D) AS v")
+    got = ranking.exact_quantile_values(df, "v", {"median": 0.5, "p995": 0.995})
+    values = [float(i) if i % 100 == 0 else 7.0 for i in range(200_000)]
+    assert got == pytest.approx({"median": 7.0, "p995": float(np.percentile(values, 99.5))})
+    assert ranking.exact_quantile_values(df.limit(0), "v", {"median": 0.5}) == {"median": None}

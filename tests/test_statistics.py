@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.jobs import billing as billing_jobs
 from tessera.jobs import experiments as experiment_jobs
 from tessera.jobs import games as games_jobs
+from tessera.operators import ranking
 from tessera.operators.stats import mann_whitney, welch_test
 from tessera.plans import experiments
 from tessera.sources.io import read_table
@@ -57,13 +58,14 @@ def test_mann_whitney_weighted_zeros(spark):
     assert u == 12.0 and close(row["p_value"], p)
 
 
-def test_mann_whitney_property_u_sum(spark):
+def test_mann_whitney_property_u_sum(spark, monkeypatch):
     import numpy as np
+    monkeypatch.setattr(ranking, "RANGE_VALUES", 4)
     rng = np.random.default_rng(7)
     values = rng.integers(0, 20, 300).astype(float)
     arms = rng.choice(["A", "B"], 300)
     df = spark.createDataFrame(list(zip(arms.tolist(), values.tolist())), "arm string, v double")
-    row = mann_whitney(df, "v", "arm", "A", "B", buckets=4).first()
+    row = mann_whitney(df, "v", "arm", "A", "B").first()
     a = values[arms == "A"].tolist()
     b = values[arms == "B"].tolist()
     u, p = ref.mann_whitney(a, b)

@@ -3,9 +3,16 @@ must leave exactly the batch answer."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tessera.jobs import delivery as delivery_jobs
+from tessera.plans import delivery as delivery_plans
 from tessera.plans.sql import reference_sql
 from tessera.sources.io import read_stream, read_table
 from tessera.streaming import delivery as streams
@@ -63,3 +70,52 @@ def test_currency_metrics_survive_restart(spark, sf001, tmp_path):
     run()
     got = streams.currency_metrics(spark.read.parquet(f"{base}/first"), read_table(spark, sf001, "fx_rates"))
     assert_frames_match(got.toPandas(), duckdb_frame(sf001, reference_sql("stream_currency_metrics")))
+
+
+def _message(kind: str, number: int, minute: int, payload: dict) -> dict:
+    """A made-up message, received a minute after it was sent."""
+    sent = dt.datetime(2022, 3, 1) + dt.timedelta(minutes=minute)
+    return {"object_id": number, "object_type": kind, "sent_ts": sent, "payload": json.dumps(payload), "received_ts": sent + dt.timedelta(minutes=1)}
+
+
+def _order(number: int, minute: int, date: str) -> dict:
+    return _message("order", number, minute, {
+        "id": number, "date": date, "restaurant": {"id": 1}, "user": {"id": 5}, "currency": "RUB", "cost": 100.0, "payment": 100.0,
+        "bonus_payment": 0.0, "bonus_grant": 0.0, "status": "CLOSED", "items": []})
+
+
+def _delivery(number: int, minute: int, order: int, courier: int) -> dict:
+    return _message("delivery", number, minute, {
+        "delivery_id": number, "order_id": order, "courier_id": courier, "address": "x", "delivery_ts": "2022-03-01 12:00:00", "rate": 5, "sum": 100.0, "tip_sum": 1.0})
+
+
+@pytest.mark.parametrize("crash_at", [None, 1, 2, 3, 4, 5])
+def test_objects_that_move_between_batches(spark, sf001, tmp_path, monkeypatch, crash_at):
+    """An order changes its date and a delivery its order in a later batch, which may first fail at any write."""
+    src, base = tmp_path / "src", str(tmp_path / "load")
+    src.mkdir()
+    schema = pq.read_schema(f"{sf001}/delivery_events.parquet")
+    batches = [[_order(1, 0, "2022-03-01 10:00:00"), _order(2, 1, "2022-03-01 11:00:00"), _delivery(7, 2, 1, 3),
+                _message("restaurant", 1, 0, {"id": 1, "name": "Made up", "menu": [], "update_ts": "2022-03-01 00:00:00"})],
+               [_order(1, 30, "2022-03-05 10:00:00"), _delivery(7, 31, 2, 4)]]
+    merge, calls = streams.merge_by_key, []
+
+    def failing(*args, **options):
+        calls.append(args)
+        if len(calls) == crash_at:
+            raise RuntimeError("made-up crash")
+        return merge(*args, **options)
+
+    def run():
+        stream = read_stream(spark, str(src), "delivery_events", max_files_per_trigger=1)
+        streams.start_order_load(stream, f"{base}/wh", f"{base}/cp", f"{base}/scratch").awaitTermination()
+
+    for i, batch in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(batch, schema=schema), src / f"delivery_events-{i}.parquet")
+        if i and crash_at:
+            monkeypatch.setattr(streams, "merge_by_key", failing)
+            with pytest.raises(StreamingQueryException):
+                run()
+        run()
+    expected = delivery_plans.delivery_ingest(spark.read.parquet(str(src)))
+    _same_rows(streams.read_order_table(spark, f"{base}/wh"), expected)
