@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.jobs import billing, credit, delivery, experiments, games, listings, product, streams
+from tessera.jobs import billing, credit, delivery, experiments, games, listings, market, product, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -68,6 +68,10 @@ REPORTS: dict[str, Job] = {
     "order_versions_upsert": delivery.order_versions_upsert,
     "net_sales": delivery.net_sales,
     "courier_payouts": delivery.courier_payouts,
+    "courier_payout_tiers": delivery.courier_payout_tiers,
+    "repeated_releases": games.repeated_releases,
+    "acquisition_cost": market.acquisition_cost,
+    "market_structure": market.market_structure,
     "restaurant_history": delivery.restaurant_history,
     "top_dishes": delivery.top_dishes,
     "delivery_quality_checks": delivery.delivery_quality_checks,

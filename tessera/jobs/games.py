@@ -83,3 +83,8 @@ def games_null_share(spark: SparkSession, root: str) -> DataFrame:
 def platform_year_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Total sales with a row per year and a column per leading platform."""
     return games.platform_year_pivot(_clean(spark, root))
+
+
+def repeated_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Every copy of a repeated release, for inspection."""
+    return games.repeated_releases(_raw(spark, root))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import safe_div
+from tessera.operators.keys import join_on
 from tessera.operators.aggregates import complete_pairs, entity_lifespan, pearson, pivot_wide
 from tessera.operators.cleaning import first_per_key
 from tessera.operators.profiling import describe, null_impact, null_share
@@ -154,3 +155,13 @@ def platform_year_pivot(games: DataFrame, n: int = 5) -> DataFrame:
     """Total sales with a row per year and a ``p_<platform>`` column per leading platform."""
     names = leading_platforms(games, n)
     return pivot_wide(games, ["year_of_release"], "platform", names, "total_sales", prefix="p_")
+
+
+def repeated_releases(games: DataFrame) -> DataFrame:
+    """Every row of a release that is listed more than once, with how often; letter case is ignored."""
+    rows = games.where(F.col("Year_of_Release").isNotNull() & F.col("Genre").isNotNull()).select(
+        F.lower("Name").alias("name"), F.lower("Platform").alias("platform"), F.col("Year_of_Release").cast("bigint").alias("year_of_release"),
+        F.col("Genre").alias("genre"), (F.col("NA_sales") + F.col("EU_sales") + F.col("JP_sales") + F.col("Other_sales")).alias("total_sales"))
+    keys = ["name", "platform", "year_of_release"]
+    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return join_on(rows, repeated, keys).select("name", "platform", "year_of_release", "genre", "total_sales", "copies")

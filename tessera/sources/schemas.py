@@ -49,6 +49,11 @@ SCHEMAS: dict[str, str] = {
     "delivery_events": _schema("object_id bigint, object_type string, sent_ts timestamp_ntz, "
                                "payload string, received_ts timestamp_ntz"),
     "fx_rates": _schema("rate_date date, currency string, rub_rate double"),
+    # App marketing and the map directory.
+    "app_log": _schema("record_id bigint, record_type string, event_ts timestamp_ntz, user_id bigint, region string, "
+                       "device string, channel string, session_end timestamp_ntz, amount double, campaign_id bigint"),
+    "places": _schema("place_id bigint, kind string, name string, lat double, lon double, category string, area string, "
+                      "bill_from bigint, bill_to bigint, rating double, seats bigint, is_chain boolean"),
     # Shared order/product tables.
     "events": _schema("event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, "
                       "value double, props string"),

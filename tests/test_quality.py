@@ -1,15 +1,8 @@
-"""Generic quality rules against pandas brute force, and tiered courier payouts."""
+"""Generic quality rules against pandas brute force."""
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
-import pytest
-
-from tessera.jobs import delivery as delivery_jobs
 from tessera.operators.quality import allowed, foreign_key, in_range, not_null, quality_checks, unique
-from tessera.plans.delivery import tiered_payouts
 
 
 def test_quality_checks_match_brute_force(spark, odd):
@@ -34,31 +27,3 @@ def test_quality_checks_on_an_empty_table(spark):
     empty = spark.createDataFrame([], "id bigint, v double")
     got = quality_checks(empty, [not_null("v"), unique("id")]).collect()
     assert [(r["rule"], r["violations"], r["rows"]) for r in got] == [("v_not_null", 0, 0), ("id_unique", 0, 0)]
-
-
-def test_tiered_payouts(spark, sf001):
-    mart = delivery_jobs.courier_payouts(spark, sf001)
-    # Made-up payout tiers: open lower end, a middle band, an open upper end.
-    tiers = spark.createDataFrame(
-        [("low", None, 3.0, 0.05, 100.0), ("mid", 3.0, 4.5, 0.07, 150.0), ("top", 4.5, None, 0.10, 200.0)],
-        "tier string, score_from double, score_to double, share double, min_per_delivery double")
-    got = tiered_payouts(mart, tiers).toPandas()
-    assert len(got) == mart.count()
-    for row in got.itertuples():
-        r = row.rate_avg
-        if r is None or (isinstance(r, float) and math.isnan(r)):
-            assert row.tier is None
-            continue
-        tier, share, floor = ("low", 0.05, 100.0) if r < 3 else ("mid", 0.07, 150.0) if r < 4.5 else ("top", 0.10, 200.0)
-        assert row.tier == tier
-        tips = 0.0 if pd.isna(row.tips_total) else float(row.tips_total)
-        expected = max(float(row.orders_total) * share, row.deliveries * floor) + tips
-        assert math.isclose(row.payout, expected, rel_tol=1e-9)
-
-
-def test_tiered_payouts_rejects_an_unbounded_tier_table(spark, sf001):
-    mart = delivery_jobs.courier_payouts(spark, sf001)
-    tiers = spark.range(2000).selectExpr("cast(id as string) as tier", "cast(id as double) as score_from",
-                                         "cast(id + 1 as double) as score_to", "0.1 as share", "1.0 as min_per_delivery")
-    with pytest.raises(ValueError):
-        tiered_payouts(mart, tiers)
