@@ -14,6 +14,8 @@ from tessera.session import ensure_checkpoint_dir
 #: Size of the membership bitmap; 8 MB whatever the number of ids.
 BITMAP_BITS = 1 << 26
 _BLOCK_BITS = 32_768  # what bitmap_construct_agg fills
+#: Pairs in a partition of the component search, so that small graphs are not spread over many tasks.
+PARTITION_PAIRS = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         near = smallest(larger)
         pairs = (near.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(near.select("u", F.col("m").alias("v"))).distinct().checkpoint())
+                 .unionByName(near.select("u", F.col("m").alias("v"))).distinct().coalesce(1 + now[0] // PARTITION_PAIRS).checkpoint())
         before, now = now, state(pairs)
     return (pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .unionByName(pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))

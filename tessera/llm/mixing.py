@@ -19,6 +19,9 @@ from tessera.session import ensure_checkpoint_dir
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 CELL_DOCUMENTS = 4096
+#: With up to so many sources (a name and a few numbers each) their table is sent to the texts; with more,
+#: both are shuffled.
+BROADCAST_SOURCES = 50_000
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -73,7 +76,10 @@ def mix(documents: DataFrame, counted: DataFrame, weights: Sequence[float] = WEI
     cut = (cells.withColumn("until", until).join(targets.select("key", "rest"), "key").where(F.col("until") >= F.col("rest"))
            .groupBy("key").agg(F.min(F.struct("cell", (F.col("until") - F.col("words")).alias("before"))).alias("cut")))
 
-    placed = documents.drop("source").join(targets.join(cut, "key", "left"), "key").withColumn("cell", cell)
+    plan = targets.join(cut, "key", "left").checkpoint()
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
+    placed = documents.drop("source").join(plan, "key").withColumn("cell", cell)
     whole = F.col("epochs") * F.col("size")
     outside = (placed.where(~F.col("cell").eqNullSafe(F.col("cut.cell")))
                .withColumn("taken", whole + F.when(F.col("cell") < F.col("cut.cell"), F.col("size")).otherwise(0)))
