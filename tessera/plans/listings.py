@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalar import (encode_ordinal, normalize_locality, position_class,
                                       round_half_even, safe_div, weekday_monday0)
-from tessera.operators.aggregates import complete_pairs, corr_matrix, corr_with, pearson
+from tessera.operators.aggregates import corr_matrix, corr_with, pearson
 from tessera.operators.cleaning import Rule, apply_rules, fill_by_ratio, repair_scale, rule_attrition, rule_medians
 from tessera.operators.keys import join_on
 from tessera.operators.profiling import box_stats, null_counts, pair_density
