@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
 
-    def smallest(pairs: DataFrame) -> DataFrame:
-        return pairs.join(pairs.groupBy("u").agg(F.min("v").alias("m")), "u").withColumn("m", F.least("u", "m"))
+    def smallest(pairs: DataFrame, partitions: int) -> DataFrame:
+        return pairs.join(pairs.groupBy("u").agg(F.min("v").alias("m")), "u").withColumn("m", F.least("u", "m")).coalesce(partitions)
 
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))")).first())
@@ -37,11 +37,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct().checkpoint()
     before, now = None, state(pairs)
     while now != before:
+        partitions = 1 + now[0] // PARTITION_PAIRS
+        pairs = pairs.coalesce(partitions)
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        larger = smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        near = smallest(larger)
-        pairs = (near.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(near.select("u", F.col("m").alias("v"))).distinct().coalesce(1 + now[0] // PARTITION_PAIRS).checkpoint())
+        larger = smallest(both, partitions).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        pairs = (smallest(larger, partitions).select(F.inline(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))))
+                 .where("u > v").distinct().coalesce(partitions).checkpoint())
         before, now = now, state(pairs)
     return (pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .unionByName(pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
