@@ -68,18 +68,18 @@ def mix(documents: DataFrame, counted: DataFrame, weights: Sequence[float] = WEI
     targets = source_targets(totals, weights, max_epochs)
     budget, cell = F.round("target").cast("long"), F.floor(F.col("place") * F.ceil(F.col("docs") / CELL_DOCUMENTS))
     targets = (targets.drop("source").withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0))
-               .withColumn("rest", budget - F.col("epochs") * F.col("source_size")))
+               .withColumn("rest", budget - F.col("epochs") * F.col("source_size"))).checkpoint()
+    # Dealt by source, the rows of a large one would meet in one task.
+    sent = F.broadcast if targets.count() <= BROADCAST_SOURCES else lambda table: table
 
-    cells = (counted.select("key", "place", "size").join(targets, "key")
+    cells = (counted.select("key", "place", "size").join(sent(targets), "key")
              .groupBy("key", cell.alias("cell")).agg(F.sum("size").alias("words")))
     until = F.sum("words").over(Window.partitionBy("key").orderBy("cell"))
     cut = (cells.withColumn("until", until).join(targets.select("key", "rest"), "key").where(F.col("until") >= F.col("rest"))
            .groupBy("key").agg(F.min(F.struct("cell", (F.col("until") - F.col("words")).alias("before"))).alias("cut")))
 
     plan = targets.join(cut, "key", "left").checkpoint()
-    if plan.count() <= BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
-    placed = documents.drop("source").join(plan, "key").withColumn("cell", cell)
+    placed = documents.drop("source").join(sent(plan), "key").withColumn("cell", cell)
     whole = F.col("epochs") * F.col("size")
     outside = (placed.where(~F.col("cell").eqNullSafe(F.col("cut.cell")))
                .withColumn("taken", whole + F.when(F.col("cell") < F.col("cut.cell"), F.col("size")).otherwise(0)))
