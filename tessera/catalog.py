@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.jobs import billing, credit, delivery, experiments, games, listings, market, product, streams
+from tessera.jobs import billing, credit, delivery, experiments, games, listings, market, product, social, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -85,4 +85,10 @@ REPORTS: dict[str, Job] = {
     "daily_users_approx": product.daily_users_approx,
     "stream_delivery_load": streams.stream_delivery_load,
     "stream_currency_metrics": streams.stream_currency_metrics,
+    "geo_activity": social.geo_activity,
+    "user_places": social.user_places,
+    "first_action_conversion": social.first_action_conversion,
+    "marketing_payback": market.marketing_payback,
+    "returning_customers": market.returning_customers,
+    "stream_promotions": streams.stream_promotions,
 }

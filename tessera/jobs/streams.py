@@ -1,4 +1,4 @@
-"""Streaming jobs over the delivery log, run to completion on the files present
+"""Streaming jobs over message logs, run to completion on the files present
 (``availableNow``) and returning the table they maintain.  Each run gets its own warehouse,
 checkpoint and scratch folders under the session's shared folder."""
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.session import run_dir
 from tessera.sources.io import read_stream, read_table
 from tessera.streaming import delivery as streams
+from tessera.streaming import promotions
 
 
 def stream_delivery_load(spark: SparkSession, root: str) -> DataFrame:
@@ -27,3 +28,13 @@ def stream_currency_metrics(spark: SparkSession, root: str) -> DataFrame:
                                        f"{base}/checkpoint", f"{base}/scratch")
     query.awaitTermination()
     return streams.currency_metrics(spark.read.parquet(f"{base}/first_orders"), read_table(spark, root, "fx_rates"))
+
+
+def stream_promotions(spark: SparkSession, root: str) -> DataFrame:
+    """Stream running promotions to the clients who follow their restaurant; returns the deliveries."""
+    base = run_dir(spark, "promotion-stream")
+    subscribers = promotions.followers(read_table(spark, root, "promo_messages"))
+    query = promotions.start_promotions(read_stream(spark, root, "promo_messages"), subscribers,
+                                        f"{base}/deliveries", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(promotions.DELIVERY).parquet(f"{base}/deliveries")

@@ -54,6 +54,12 @@ SCHEMAS: dict[str, str] = {
                        "device string, channel string, session_end timestamp_ntz, amount double, campaign_id bigint"),
     "places": _schema("place_id bigint, kind string, name string, lat double, lon double, category string, area string, "
                       "bill_from bigint, bill_to bigint, rating double, seats bigint, is_chain boolean"),
+    # Social network and restaurant promotions.
+    "social_actions": _schema("action_id bigint, user_id bigint, action_type string, action_ts timestamp_ntz, "
+                              "community_id bigint, lat double, lon double"),
+    "promo_messages": _schema("message_id bigint, message_type string, restaurant_id bigint, received_ts timestamp_ntz, "
+                              "campaign_id bigint, content string, starts_ts timestamp_ntz, ends_ts timestamp_ntz, "
+                              "client_id bigint"),
     # Shared order/product tables.
     "events": _schema("event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, "
                       "value double, props string"),
