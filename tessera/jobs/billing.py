@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.plans import billing
+from tessera.session import run_dir
 from tessera.sources.io import read_table, write_table
 
 
@@ -24,14 +24,9 @@ def monthly_usage(spark: SparkSession, root: str) -> DataFrame:
     return billing.monthly_usage(*_usage(spark, root))
 
 
-def monthly_bill(spark: SparkSession, root: str) -> DataFrame:
-    """The user-month bill table."""
-    return _bills(spark, root)
-
-
-def write_monthly_bill(spark: SparkSession, root: str, out: str) -> None:
-    """Write the bill table, partitioned by month; a rerun replaces the previous output."""
-    write_table(monthly_bill(spark, root), out, mode="overwrite", partition_by=["month"])
+def monthly_bill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The user-month bill table, written by month; a rerun replaces the previous output."""
+    return write_table(_bills(spark, root), out or run_dir(spark, "monthly-bill"), partition_by=["month"])
 
 
 def churn_share(spark: SparkSession, root: str) -> DataFrame:
@@ -85,22 +80,14 @@ def top_bills(spark: SparkSession, root: str) -> DataFrame:
     return billing.top_bills(_bills(spark, root))
 
 
-def usage_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Rule violation counts per usage table."""
-    calls, messages, internet = _usage(spark, root)
-    return billing.usage_validation(calls, messages, internet, read_table(spark, root, "users"))
-
-
-def store_usage_validation(spark: SparkSession, root: str, out: str, run_id: str) -> DataFrame:
-    """Quarantine usage rows of unknown users and append this run's counts.
+def usage_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rule violation counts per usage table; rows of unknown users go to quarantine.
 
-    Writes ``<out>/quarantine/run_id=<run_id>`` (overwritten if the run is repeated) and
-    appends the counts, labelled with ``run_id``, to ``<out>/counts``.
+    Each run adds ``<out>/quarantine/run_id=<run>`` and ``<out>/counts/run_id=<run>``.
     """
+    run = run_dir(spark, "usage-validation")
+    out, run_id = out or run, run.rsplit("/", 1)[-1]
     calls, messages, internet = _usage(spark, root)
     users = read_table(spark, root, "users")
-    checks = billing.usage_checks(calls, messages, internet, users)
-    write_table(checks.where("unknown_user"), f"{out}/quarantine/run_id={run_id}", mode="overwrite")
-    counts = billing.usage_validation(calls, messages, internet, users).withColumn("run_id", F.lit(run_id))
-    write_table(counts, f"{out}/counts/run_id={run_id}", mode="overwrite")
-    return counts
+    write_table(billing.usage_checks(calls, messages, internet, users).where("unknown_user"), f"{out}/quarantine/run_id={run_id}")
+    return write_table(billing.usage_validation(calls, messages, internet, users), f"{out}/counts/run_id={run_id}")

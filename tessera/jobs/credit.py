@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import credit
+from tessera.session import run_dir
 from tessera.sources.io import read_table, write_table
 
 
@@ -12,19 +13,14 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "borrowers")
 
 
-def clean_borrowers(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned, categorised borrower table."""
-    return credit.clean_borrowers(_raw(spark, root))
-
-
-def write_clean_borrowers(spark: SparkSession, root: str, out: str) -> None:
-    """Write the cleaned borrower table (a rerun replaces it)."""
-    write_table(clean_borrowers(spark, root), out)
+def clean_borrowers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cleaned, categorised borrower table, written for later reports (a rerun replaces it)."""
+    return write_table(credit.clean_borrowers(_raw(spark, root)), out or run_dir(spark, "borrowers"))
 
 
 def default_rates(spark: SparkSession, root: str) -> DataFrame:
     """Default rates by children, family status, income band and purpose class."""
-    return credit.default_rates(clean_borrowers(spark, root))
+    return credit.default_rates(credit.clean_borrowers(_raw(spark, root)))
 
 
 def borrower_duplicates(spark: SparkSession, root: str) -> DataFrame:

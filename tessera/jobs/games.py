@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import games
+from tessera.session import run_dir
 from tessera.sources.io import read_table, write_table
 
 
@@ -20,14 +21,9 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return games.clean_games(raw.withColumn("_file_order", order), "_file_order")
 
 
-def clean_games(spark: SparkSession, root: str) -> DataFrame:
-    """One cleaned row per title, platform and year."""
-    return _clean(spark, root)
-
-
-def write_clean_games(spark: SparkSession, root: str, out: str) -> None:
-    """Write the cleaned games table (a rerun replaces it)."""
-    write_table(_clean(spark, root), out)
+def clean_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One cleaned row per title, platform and year, written for later reports (a rerun replaces them)."""
+    return write_table(_clean(spark, root), out or run_dir(spark, "games"))
 
 
 def releases_per_year(spark: SparkSession, root: str) -> DataFrame:

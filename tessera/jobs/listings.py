@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import listings
+from tessera.session import run_dir
 from tessera.sources.io import read_table, write_table
 
 
@@ -16,18 +17,14 @@ def _featured(spark: SparkSession, root: str) -> DataFrame:
     return listings.with_features(listings.clean_listings(_raw(spark, root)))
 
 
-def clean_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Listings after the fills, repairs and the nine ordered filter rules."""
-    return listings.clean_listings(_raw(spark, root))
+def clean_listings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Listings after the fills, repairs and the nine ordered filter rules.
 
-
-def write_clean_listings(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the cleaned listings (replacing a previous run) and return the rows lost per rule."""
-    raw = _raw(spark, root)
-    write_table(listings.clean_listings(raw), f"{out}/listings")
-    attrition = listings.listing_rule_attrition(raw)
-    write_table(attrition, f"{out}/rule_attrition")
-    return attrition
+    They are written to ``<out>/listings``, and the rows that each rule lost to ``<out>/rule_attrition``.
+    """
+    raw, out = _raw(spark, root), out or run_dir(spark, "listings")
+    write_table(listings.listing_rule_attrition(raw), f"{out}/rule_attrition")
+    return write_table(listings.clean_listings(raw), f"{out}/listings")
 
 
 def listing_rule_attrition(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,5 @@ def marketing_payback(spark: SparkSession, root: str) -> DataFrame:
 
 def returning_customers(spark: SparkSession, root: str) -> DataFrame:
     """New, returning and refunded customers by week, written as a mart of its own and read from there."""
-    path = run_dir(spark, "returning-customers")
-    write_table(market.returning_customers(read_table(spark, root, "orders"), read_table(spark, root, "lineitem")), path)
-    return spark.read.parquet(path)
+    mart = market.returning_customers(read_table(spark, root, "orders"), read_table(spark, root, "lineitem"))
+    return write_table(mart, run_dir(spark, "returning-customers"))

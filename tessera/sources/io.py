@@ -92,17 +92,14 @@ def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) ->
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Iterable[str] = (),
-                fmt: str = "parquet") -> None:
-    """Write a result table. The default ``overwrite`` makes a rerun replace, never append."""
+                fmt: str = "parquet") -> DataFrame:
+    """Write a result table and return it as stored. The default ``overwrite`` makes a rerun replace, never append."""
     writer = df.write.mode(mode).format(fmt)
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
     writer.save(path)
-
-
-def _missing(error: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*[f"`{c}`" for c in df.columns])
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
@@ -172,16 +169,13 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, key: Iterab
 
     Used for history tables: a rerun over the same input appends nothing.  The new rows are
     staged in ``scratch`` (a new folder in shared storage) before the append, so a recomputed
-    task can never see its own freshly appended files.
+    task can never see its own freshly appended files.  The first load has nothing to compare with
+    and writes the table directly.
     """
     keys = list(key)
-    try:
-        stored = spark.read.parquet(path).select(*keys)
-        fresh = rows.join(stored, on=keys, how="left_anti")
-    except AnalysisException as error:
-        if not _missing(error):
-            raise
-        fresh = rows
+    if not is_written(spark, path):
+        return write_table(rows, path).count()
+    fresh = rows.join(spark.read.parquet(path).select(*keys), on=keys, how="left_anti")
     fresh.write.mode("overwrite").parquet(scratch)
     staged = spark.read.parquet(scratch)
     added = staged.count()

@@ -7,34 +7,43 @@ import uuid
 from pyspark.sql import functions as F
 
 from tessera.jobs import delivery
-from tessera.plans.delivery import restaurant_history
+from tessera.plans import delivery as plans
 from tessera.session import shared_dir
+from tessera.sources.io import read_table
 
 
 def _snapshot(spark, path):
-    return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    return sorted(map(str, spark.read.parquet(path).collect()))
 
 
 def test_load_is_idempotent(spark, odd):
     warehouse = f"{shared_dir(spark)}/warehouse-{uuid.uuid4().hex[:8]}"
-    first = delivery.load_warehouse(spark, odd, warehouse)
+    jobs = [delivery.delivery_ingest, delivery.restaurant_history]
+    first = [sorted(map(str, job(spark, odd, warehouse).collect())) for job in jobs]
     tables = ["orders", "deliveries", "restaurants", "couriers", "order_table", "restaurant_history"]
     before = {t: _snapshot(spark, f"{warehouse}/{t}") for t in tables}
-    second = delivery.load_warehouse(spark, odd, warehouse)
-    after = {t: _snapshot(spark, f"{warehouse}/{t}") for t in tables}
-    assert before == after
-    assert second["restaurant_history_added"] == 0
-    assert first["orders"] == second["orders"] == delivery.delivery_ingest(spark, odd).count()
-    runs = spark.read.parquet(f"{warehouse}/quality_checks").select("run_id").distinct().count()
-    assert runs == 2
-
-
-def test_order_table_matches_stored_tables(spark, odd):
-    warehouse = f"{shared_dir(spark)}/warehouse-{uuid.uuid4().hex[:8]}"
-    delivery.load_warehouse(spark, odd, warehouse)
+    assert first == [sorted(map(str, job(spark, odd, warehouse).collect())) for job in jobs]
+    assert before == {t: _snapshot(spark, f"{warehouse}/{t}") for t in tables}
+    direct = plans.delivery_ingest(read_table(spark, odd, "delivery_events"))
     stored = spark.read.parquet(f"{warehouse}/order_table")
-    direct = delivery.delivery_ingest(spark, odd)
     assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+    assert spark.read.parquet(f"{warehouse}/quarantine").select("run_id").distinct().count() == 2
+
+
+def test_checks_are_kept_for_every_run(spark, odd):
+    warehouse = f"{shared_dir(spark)}/checks-{uuid.uuid4().hex[:8]}"
+    for _ in range(2):
+        rules = delivery.delivery_quality_checks(spark, odd, warehouse).count()
+    stored = spark.read.parquet(f"{warehouse}/quality_checks").groupBy("run_id").count().collect()
+    assert [r["count"] for r in stored] == [rules, rules]
+
+
+def test_vault_rerun_adds_nothing(spark, odd):
+    vault = f"{shared_dir(spark)}/vault-{uuid.uuid4().hex[:8]}"
+    first = delivery.vault_load(spark, odd, vault).collect()
+    assert first == delivery.vault_load(spark, odd, vault).collect()
+    assert all(r["key_unique"] for r in first)
+    assert spark.read.parquet(f"{vault}/hub_user").where("user_id IS NULL").count() == 0
 
 
 def test_normalised_tables_rejoin_without_loss(spark, sf001):
@@ -64,7 +73,7 @@ def test_history_keeps_first_version_with_a_null_name(spark):
                                          "received_ts string").select(
         "object_id", "object_type", F.to_timestamp_ntz("sent_ts").alias("sent_ts"), "payload",
         F.to_timestamp_ntz("received_ts").alias("received_ts"))
-    got = [(r["name"], r["is_current"]) for r in restaurant_history(events).orderBy("valid_from").collect()]
+    got = [(r["name"], r["is_current"]) for r in plans.with_validity(plans.name_versions(events)).orderBy("valid_from").collect()]
     assert got == [(None, False), ("A", False), ("B", True)]
 
 
@@ -72,7 +81,7 @@ def test_order_versions_upsert_is_idempotent(spark, odd):
     warehouse = f"{shared_dir(spark)}/versions-{uuid.uuid4().hex[:8]}"
     first = _rows(delivery.upsert_order_versions(spark, odd, warehouse))
     again = _rows(delivery.upsert_order_versions(spark, odd, warehouse))
-    expected = _rows(delivery.order_versions_upsert(spark, odd))
+    expected = _rows(plans.order_versions_upsert(read_table(spark, odd, "delivery_events")))
     assert first == again == expected
 
 
