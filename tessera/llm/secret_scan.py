@@ -158,7 +158,9 @@ def redacted(docs: DataFrame, **options) -> DataFrame:
         kept = F.substring(span["match"], F.lit(1), F.length(span["match"]) - span["secret"])
         return F.replace(text, span["match"], F.concat(kept, F.lit(REDACTED)))
 
-    text = F.when(F.size("spans") > 0, F.aggregate("spans", F.col("row.text"), hide)).otherwise(F.col("row.text"))
+    # The longest first: a secret may begin another one, whose end would stay readable.
+    longest = F.reverse(F.array_sort(F.transform("spans", lambda s: F.struct(F.length(s["match"]), s["match"].alias("match"), s["secret"].alias("secret")))))
+    text = F.when(F.size("spans") > 0, F.aggregate(longest, F.col("row.text"), hide)).otherwise(F.col("row.text"))
     found = with_secrets(docs, **options)
     return found.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 

@@ -219,3 +219,9 @@ def test_pseudonyms_keep_format_and_identity(spark):
     assert sorted(pseudonyms.permute(v, 1000, key) for v in range(1000)) == list(range(1000))
     rows = spark.createDataFrame([(None,), ("",), (text,)], "text string").select(pseudonyms.pseudonymised("text", key).alias("p")).collect()
     assert [r["p"]["replaced"] for r in rows] == [0, 0, 6] and rows[0]["p"]["text"] is None
+
+
+def test_a_secret_that_begins_another_hides_both(spark):
+    # Made-up credentials.
+    docs = spark.createDataFrame([(1, "token=abc123 and token=abc123456 end")], "doc_id long, text string")
+    assert secret_scan.redacted(docs).first()["text"] == "token=<secret> and token=<secret> end"
