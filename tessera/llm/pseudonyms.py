@@ -22,11 +22,17 @@ TRIAL_KEY = b"trial"
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
+#: Characters of an account number by country; for others the check digits alone tell where it ends.
+IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 GB22 GE22 GI23 "
+    "GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LI21 LT20 LU20 LV21 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 "
+    "PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SE24 SI19 SK24 SM27 TN24 TR26 UA29 VA22 VG24 XK20").split()}
+
 PERSONAL = re.compile(r"""
     (?P<email>(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
   | (?P<iban>\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b)
   | (?P<address>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9]))
-  | (?P<date>(?<![\w/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\5[0-9]{4})(?![\w/-]|\.[0-9]))
+  | (?P<date>(?<![\w/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\5[0-9]{4})(?!(?![Tt][0-9]{2})[\w/-]|\.[0-9]))
   | (?P<card>(?<![\w.+-])(?:[0-9]{4}([\x20-])[0-9]{4}\7[0-9]{4}\7[0-9]{1,7}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{5}|[0-9]{13,19})(?!\w|-[0-9]))
   | (?P<phone>(?<![\w.])(?:\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[\x20./-]?[0-9]{2,4}){2,4}|(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w|-[0-9]))
 """, re.VERBOSE)
@@ -93,10 +99,17 @@ def _iban_check(country: str, rest: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in rest + country + '00')) % 97:02d}"
 
 
+def _iban_end(text: str) -> int:
+    """Where the account number that begins a text ends, as words in capitals or numbers may follow; 0 if none does."""
+    for end in [len(text), *[i for i in range(len(text) - 1, 4, -1) if text[i] == " "]]:
+        plain = text[:end].replace(" ", "")
+        if len(plain) == IBAN_LENGTHS.get(plain[:2], len(plain)) and _iban_check(plain[:2], plain[4:]) == plain[2:4]:
+            return end
+    return 0
+
+
 def _iban(text: str, key: bytes) -> str:
     plain = text.replace(" ", "")
-    if _iban_check(plain[:2], plain[4:]) != plain[2:4]:
-        return text
     rest = permute_characters(plain[4:], key)
     given = iter(plain[:2] + _iban_check(plain[:2], rest) + rest)
     return "".join(c if c == " " else next(given) for c in text)
@@ -111,14 +124,22 @@ def _address(text: str, key: bytes) -> str:
 
 
 def _date(text: str, key: bytes) -> str:
+    """Dates with slashes are read day first, or month first where only that is a date.  The latter
+    are permuted among themselves, so that they do not meet the pseudonyms of the former."""
     form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
+    month_first = text[2] == "/" and int(text[3:5]) > 12
+    if month_first:
+        form = "%m/%d/%Y"
     try:
-        day = dt.datetime.strptime(text, form).date().toordinal()
+        day = dt.datetime.strptime(text, form).date()
     except ValueError:
         return text
-    if not FIRST_DAY <= day <= LAST_DAY:
+    if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
         return text
-    return dt.date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key)).strftime(form)
+    while True:
+        day = dt.date.fromordinal(FIRST_DAY + permute(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key))
+        if not month_first or day.day > 12:
+            return day.strftime(form)
 
 
 def _email(text: str, key: bytes) -> str:
@@ -138,16 +159,22 @@ FORMATS: dict[str, Callable[[str, bytes], str]] = {
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """(text with pseudonyms, how many values were replaced)."""
-    replaced = 0
-
-    def swap(match: re.Match) -> str:
-        nonlocal replaced
-        value = match[0]
-        new = FORMATS[match.lastgroup](value, hashlib.blake2b(match.lastgroup.encode(), key=key, digest_size=32).digest())
-        replaced += new != value
-        return new
-
-    return (PERSONAL.sub(swap, text), replaced) if re.search("[0-9@]", text) else (text, 0)
+    if not re.search("[0-9@]", text):
+        return text, 0
+    replaced, done, parts = 0, 0, []
+    match = PERSONAL.search(text)
+    while match:
+        value, kind, start = match[0], match.lastgroup, match.start()
+        if kind == "iban":
+            value = value[:_iban_end(value)]
+        if value:
+            new = FORMATS[kind](value, hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest())
+            replaced += new != value
+            parts += [text[done:start], new]
+            done = start + len(value)
+        # What only looks like an account number may hold other values after its first four characters.
+        match = PERSONAL.search(text, done if value else start + 4)
+    return "".join([*parts, text[done:]]), replaced
 
 
 def pseudonymised(text: Column | str, key: bytes) -> Column:

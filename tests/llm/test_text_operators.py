@@ -221,6 +221,22 @@ def test_pseudonyms_keep_format_and_identity(spark):
     assert [r["p"]["replaced"] for r in rows] == [0, 0, 6] and rows[0]["p"]["text"] is None
 
 
+@pytest.mark.parametrize("before, value, after", [
+    ("", "BE68 5390 0754 7034", " BIC"), ("", "BE68539007547034", " 2024 EUR"), ("to ", "AT61 1904 3002 3457 3201", " ABCD 12"), ("born ", "10/25/1990", "."),
+    ("at ", "1990-05-17", "T08:00:00Z"), ("AB12 ", "4111 1111 1111 1111", "")])
+def test_personal_values_beside_other_words_are_replaced(before, value, after):
+    # Made-up personal data.
+    new, replaced = pseudonyms.pseudonymise(before + value + after, b"made up for the test")
+    assert replaced == 1 and new.startswith(before) and new.endswith(after) and len(new) == len(before + value + after) and value not in new
+
+
+def test_dates_with_the_month_first_stay_different():
+    key = b"made up for the test"
+    dates = [f"{a:02d}/{b:02d}/1990" for a in range(1, 32) for b in range(1, 32) if (a <= 12 or b <= 12) and max(a, b) <= 28]
+    new = [pseudonyms.pseudonymise(d, key)[0] for d in dates]
+    assert len(set(new)) == len(dates) and all((int(d[3:5]) > 12) == (int(n[3:5]) > 12) for d, n in zip(dates, new))
+
+
 def test_a_secret_that_begins_another_hides_both(spark):
     # Made-up credentials.
     docs = spark.createDataFrame([(1, "token=abc123 and token=abc123456 end")], "doc_id long, text string")
