@@ -9,7 +9,8 @@ LEAST_SHARED percent.  The search is exact:
    sample is found elsewhere has a chance below one in 10**8.)
 3. The universe of shingles is cut into segments, about one per shingle of a set of the smallest size
    in its band of sizes.  If two sets link, at most a third of the larger number of shingles differ,
-   so some of their segments hold equal, non-empty subsets.  Each set may leave out as many
+   so some of their segments hold equal, non-empty subsets.  Small sets could have all their shingles
+   in segments that differ, so their shingles stand for themselves.  Each set may leave out as many
    segments as that bound leaves to spare; it leaves out those with the longest lists.
 4. In each list the document that meets the most others is the hub, and each document is compared with
    its most frequent hub.  Lists whose documents are then connected are done.
@@ -35,6 +36,8 @@ LEAST_SHARED = 75
 SAMPLE = 32
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 1 << 20
 _COLUMNS_AT_ONCE = 2048
+#: log2 of the size from which sets are cut into segments; smaller ones are compared by single shingles.
+SEGMENTS_FROM = 5
 
 
 def _shingle_sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -88,7 +91,8 @@ def segment_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """The hashes of a set's non-empty segments, and how many of them it may leave out.
 
     The universe has 2**band segments for sets of 2**band to 2**(band + 1) shingles.  A set that may
-    link with one of the next band is cut up by that band's segments too.
+    link with one of the next band is cut up by that band's segments too.  Below SEGMENTS_FROM all
+    bands are one, with a segment for each shingle.
     """
     for batch in batches:
         lists = batch.column("shingles")
@@ -96,11 +100,11 @@ def segment_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         sizes = np.diff(offsets)
         own_band = np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64)
         for up in (0, 1):
-            used = np.flatnonzero((sizes > 0) & ((up == 0) | (4 * sizes >= 3 * 2.0 ** (own_band + 1))))
+            used = np.flatnonzero((sizes > 0) & ((up == 0) | (own_band + 1 >= SEGMENTS_FROM) & (4 * sizes >= 3 * 2.0 ** (own_band + 1))))
             chosen = np.isin(np.repeat(np.arange(len(sizes)), sizes), used)
             owner, values = np.repeat(np.arange(len(sizes)), sizes)[chosen], shingles[chosen]
-            band = (own_band + up).astype(np.uint64)
-            segment = values >> (np.uint64(63) - band[owner]) >> np.uint64(1)
+            band = np.where(own_band + up < SEGMENTS_FROM, 0, own_band + up).astype(np.uint64)
+            segment = np.where(band[owner] == 0, values, values >> (np.uint64(63) - band[owner]) >> np.uint64(1))
             # Shingles are in ascending order, so a segment's are side by side.
             begins = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(segment.view(np.int64), prepend=-1) != 0))
             subset = np.add.reduceat(mix(values + np.uint64(3)), begins) if len(begins) else values

@@ -71,6 +71,15 @@ def test_near_copies_around_the_limit_and_in_large_groups(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force_groups(rows)
 
 
+def test_near_copies_of_many_short_texts(spark):
+    rows = []
+    for pair in range(20_000):  # made-up pairs of 7 to 12 words, the second with one word more
+        words = [f"p{pair}w{i}" for i in range(8 + pair % 5)]
+        rows += [(2 * pair, " ".join(words[:-1])), (2 * pair + 1, " ".join(words))]
+    got = jaccard.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force_groups(rows)
+
+
 def test_near_copies_of_odd_rows(spark):
     docs = odd_documents(spark)
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.near_copies(docs).collect()}
