@@ -195,7 +195,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     Words are split at white space, with A-Z lower-cased.  A text of fewer than five words has its
     whole sequence as the only shingle; null texts and those without words have none and link with
-    nothing.  doc_id must be unique; rows where it is null are counted but not linked.
+    nothing.  Rows with the same doc_id must have the same text; rows where it is null are counted but
+    not linked.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text")
@@ -209,6 +210,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
                   .join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id").checkpoint())
     sets = (texts.where(probable_members(candidates)("doc_id")).join(candidates, "doc_id", "left_semi")
             .mapInArrow(full_sets, "doc_id long, n_shingles long, shingles array<bigint>").checkpoint())
+    if not sets.groupBy("doc_id").count().where("count > 1").isEmpty():
+        sets = sets.dropDuplicates(["doc_id"]).checkpoint()
 
     lists = _candidate_lists(sets).checkpoint()
     to_hubs = _links_to_hubs(lists, sets).checkpoint()
@@ -220,11 +223,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents with one, that of the smallest doc_id, left of each group of near copies."""
-    extra = near_copies(docs).where("component_id <> doc_id").select("doc_id").checkpoint()
-    perhaps = probable_members(extra)("doc_id")
-    marked = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.coalesce(perhaps, F.lit(False)).alias("perhaps"))
-    checked = marked.where("perhaps").join(extra.withColumnRenamed("doc_id", "id"), "id", "left_anti")
+    """The documents with one, that of the smallest doc_id, left of each group of near copies.
+
+    doc_id may repeat or be null.  Rows with equal doc_id and text are one document, of which one row
+    stays; a document without doc_id stays only if all its copies have none either.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = near_copies(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    named = docs.select(key.alias("key"), "doc_id").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("rows"))
+    placed = groups.distinct().join(named, "key").checkpoint()
+    kept = placed.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("kept"))
+    extra = placed.join(kept, "component_id").where("key <> kept").select("key").checkpoint()
+    perhaps = probable_members(extra.unionByName(placed.where("rows > 1").select("key")))("key")
+    marked = docs.select(F.struct("*").alias("row"), key.alias("key")).withColumn("perhaps", F.coalesce(perhaps, F.lit(False)))
+    checked = marked.where("perhaps").join(extra, "key", "left_anti").dropDuplicates(["key"])
     return marked.where("not perhaps").select("row.*").unionByName(checked.select("row.*"))
 
 

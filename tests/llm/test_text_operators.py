@@ -85,10 +85,18 @@ def test_near_copies_of_odd_rows(spark):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.near_copies(docs).collect()}
     assert got == {1: (0, 1), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (29_996, 5), 6: (29_997, 5), 7: (0, 7), 8: (2, 8), 9: (2, 8), None: (1, None)}
     kept = jaccard.without_near_copies(docs)
-    assert kept.columns == docs.columns and kept.where("doc_id in (4, 6, 9)").count() == 0 and kept.count() == 7
+    assert kept.columns == docs.columns and kept.where("doc_id in (4, 6, 9) or doc_id is null").count() == 0 and kept.count() == 6
     assert jaccard.near_copies(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    # Made-up texts: a table loaded twice, copies without ids, and one id for two texts.
+    text = lambda name, n=40: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a")), (2, text("a", 41)), (3, text("b")), (None, text("b", 41)), (None, text("c")), (None, text("c", 41)), (4, text("d")), (4, text("e"))]
+    kept = jaccard.without_near_copies(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert sorted((r["text"][0], r["doc_id"] or 0) for r in kept) == [("a", 1), ("b", 3), ("c", 0), ("d", 4), ("e", 4)]
+
+
 def test_secrets_match_python_patterns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     # Made up for the test: short values, neighbouring matches and characters outside the basic plane.
