@@ -4,8 +4,8 @@ Known shapes (assignments to password-like names, access key ids, long hexadecim
 by pattern.  Other strings are tested for randomness: for the encoding that their characters
 suggest, the coincidences of equal characters (the chi-squared statistic of a uniform alphabet),
 the number of runs and the correlation of neighbours must all agree with a random string.  Among
-these, the ones reported are those whose characters are too even for ordinary text, with the share
-of false reports held down for each encoding and length by itself.
+these, the ones reported are those whose characters follow each other as they hardly do in words,
+names and paths, with the share of false reports held down for each encoding and length by itself.
 """
 
 from __future__ import annotations
@@ -26,9 +26,36 @@ FALSE_SHARE = 0.01
 TOLERANCE = 3.3
 REDACTED = "<secret>"
 
-#: Alphabet size, and the chance that two (three) characters of text in that encoding are equal:
-#: decimal numbers for hexadecimal, letters with the frequencies of European languages for others.
-ENCODINGS = {"hex": (16, 0.1, 0.01), "base32": (32, 0.066, 0.0057), "base64": (64, 0.066, 0.0057)}
+#: Alphabet sizes.
+ENCODINGS = {"hex": 16, "base32": 32, "base64": 64}
+#: Letters of European languages with their frequencies in thousandths, and the letters that often follow each.
+LETTERS = dict(zip(string.ascii_lowercase, [85, 16, 32, 42, 140, 16, 19, 30, 74, 4, 9, 44, 27, 76, 63, 24, 4, 67, 68, 74, 36, 14, 13, 4, 13, 6]))
+FOLLOWERS = dict(zip(string.ascii_lowercase, [
+    "bcdgilmnprstuvy", "aeiloruy", "aehiklortu", "aeiorsu", "acdeilmnprstuvx", "aefiloru", "aehilnoru", "aeiort", "acdefglmnorstvz", "aeou", "aeilnos", "adeilostuy",
+    "abeimopsu", "acdegiknostu", "bcdfilmnoprstuvw", "aehiloprstu", "u", "acdeikmnorstuy", "acehikmopstu", "aehiorstuy", "abcdegilmnprst", "aeio", "aehinor", "aceipt",
+    "aeiops", "aeiouz"]))
+#: How ordinary strings go on after a small letter, capital, digit or sign: with which of these.
+NEXT_KIND = {"lower": (0.80, 0.08, 0.04, 0.08), "upper": (0.50, 0.43, 0.03, 0.04), "digit": (0.08, 0.07, 0.70, 0.15), "sign": (0.50, 0.20, 0.20, 0.10)}
+FIRST_CODE, LAST_CODE = ord("+"), ord("z")
+
+
+def _next_character_costs() -> str:
+    """-1000 log of the chance of each character after each other in ordinary strings, comma-joined by code."""
+    kinds = dict(zip(NEXT_KIND, (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")))
+    kind_of = {c: kind for kind, members in kinds.items() for c in members}
+
+    def cost(before: str, after: str) -> int:
+        if before not in kind_of or after not in kind_of:
+            return 0
+        chance = NEXT_KIND[kind_of[before]][list(kinds).index(kind_of[after])]
+        if not after.isalpha():
+            return round(-1000 * math.log(chance / len(kinds[kind_of[after]])))
+        usual = FOLLOWERS.get(before.lower(), string.ascii_lowercase)
+        weights = {c: w * (1 if c in usual else 0.05) for c, w in LETTERS.items()}
+        return round(-1000 * math.log(chance * weights[after.lower()] / sum(weights.values())))
+
+    codes = [chr(c) for c in range(FIRST_CODE, LAST_CODE + 1)]
+    return ",".join(str(cost(a, b)) for a in codes for b in codes)
 
 
 def find_all(text: Column, pattern: str) -> Column:
@@ -72,28 +99,33 @@ def encoding(value: Column) -> Column:
             .otherwise(F.lit("base64")))
 
 
-def _lower_tail(z: Column) -> Column:
-    """-log of the normal chance of a value below z, for z < 0; 0 otherwise (within 2%)."""
-    t = -z
-    tail = (1 - F.exp(-1.4 * t)) / (1.135 * math.sqrt(2 * math.pi) * t)
-    return F.when(z < -0.1, t * t / 2 - F.log(tail)).otherwise(F.lit(0.0))
+def _codes(value: Column) -> Column:
+    return F.transform(F.filter(F.split(value, ""), lambda c: c != ""), F.ascii)
+
+
+def _evidence(value: Column, alphabet: Column) -> Column:
+    """log of how much likelier the string is as a random one than as an ordinary one.
+
+    An ordinary string exceeds e with a chance of at most exp(-e).  Text in capitals is taken as small letters.
+    """
+    costs = F.split(F.lit(_next_character_costs()), ",").cast("array<int>")
+    codes = _codes(F.when(value.rlike("[a-z]"), value).otherwise(F.lower(value)))
+    pairs = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
+                       lambda a, b: F.element_at(costs, (a - FIRST_CODE) * (LAST_CODE - FIRST_CODE + 1) + b - FIRST_CODE + 1))
+    return F.greatest(F.aggregate(pairs, F.lit(0), lambda total, cost: total + cost) / 1000 - (F.size(codes) - 1) * F.log(alphabet), F.lit(0.0))
 
 
 def randomness(value: Column) -> Column:
-    """(stratum, looks_random, evidence) of a string; evidence is the -log chance that ordinary
-    text of the same length has so few equal characters."""
+    """(stratum, looks_random, evidence) of a string; exp(-evidence) bounds the chance
+    that an ordinary string looks as random."""
     n = F.length(value).cast("double")
     pairs = n * (n - 1) / 2
     repeats = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), lambda total, c: total + F.when(c == "", F.lit(0.0)).otherwise(
         (n - F.length(F.replace(value, c, F.lit("")))) * (n - F.length(F.replace(value, c, F.lit(""))) - 1) / 2))
     kind = encoding(value)
 
-    def of_kind(k: int) -> Column:
-        return F.when(kind == "hex", F.lit(float(ENCODINGS["hex"][k]))).when(kind == "base32", F.lit(float(ENCODINGS["base32"][k]))).otherwise(F.lit(float(ENCODINGS["base64"][k])))
-
-    uniform = (repeats - pairs / of_kind(0)) / F.sqrt(pairs / of_kind(0) * (1 - 1 / of_kind(0)))
-    two, three = of_kind(1), of_kind(2)
-    as_text = (repeats - pairs * two) / F.sqrt(pairs * (two - two * two) + n * (n - 1) * (n - 2) * (three - two * two))
+    alphabet = F.when(kind == "hex", F.lit(float(ENCODINGS["hex"]))).when(kind == "base32", F.lit(float(ENCODINGS["base32"]))).otherwise(F.lit(float(ENCODINGS["base64"])))
+    uniform = (repeats - pairs / alphabet) / F.sqrt(pairs / alphabet * (1 - 1 / alphabet))
 
     characters = string.ascii_letters + string.digits + "+/_-"
     bits = F.translate(value, characters, "".join(str(ord(c) % 2) for c in characters))
@@ -102,7 +134,7 @@ def randomness(value: Column) -> Column:
     mean = 2 * ones * (n - ones) / n
     runs = (changes - mean) / F.sqrt(F.greatest(mean * (mean - 1) / (n - 1), F.lit(1e-9)))
 
-    codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.ascii(c).cast("double"))
+    codes = _codes(value).cast("array<double>")
     middle = F.aggregate(codes, F.lit(0.0), lambda a, x: a + x) / n
     spread = F.aggregate(codes, F.lit(0.0), lambda a, x: a + (x - middle) * (x - middle))
     together = F.aggregate(F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
@@ -111,7 +143,7 @@ def randomness(value: Column) -> Column:
 
     random = (uniform <= TOLERANCE) & (F.abs(runs) <= TOLERANCE) & (F.abs(serial) <= TOLERANCE)
     stratum = F.concat_ws("-", kind, F.floor(F.log2(n)).cast("string"))
-    return F.struct(stratum.alias("stratum"), random.alias("random"), _lower_tail(as_text).alias("evidence"))
+    return F.struct(stratum.alias("stratum"), random.alias("random"), _evidence(value, alphabet).alias("evidence"))
 
 
 def evidence_limits(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:

@@ -128,6 +128,20 @@ def test_random_strings_are_found_and_text_is_left_alone(spark):
     assert hidden.columns == docs.columns and hidden.where(f"text = 'see {secret_scan.REDACTED} here'").count() > 270
 
 
+def test_few_short_random_strings_are_found(spark):
+    rng = np.random.default_rng(8)
+    letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"))
+    words = "user account payment request handler default config service image upload version report customer order invoice session network storage".split()
+    # Made-up credentials of 20 to 40 characters, one in a hundred among made-up names and paths.
+    rows = [(i, "AWS_SECRET_ACCESS_KEY=" + "".join(rng.choice(letters, 20 + i % 21))) for i in range(105)]
+    for i in range(105, 10_500):
+        chosen = rng.choice(words, rng.integers(4, 6))
+        rows.append((i, [w := "_".join(chosen), w.upper(), "".join(c.title() for c in chosen), "/".join(chosen) + f"-{i}"][i % 4]))
+    spans = secret_scan.with_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where(F.size("spans") > 0)
+    found = {r["doc_id"] for r in spans.select("row.doc_id").collect()}
+    assert len([i for i in found if i < 105]) >= 95 and len([i for i in found if i >= 105]) <= 1
+
+
 def test_language_of_held_out_documents(spark, sf001):
     found = language.language_id(spark, sf001).toPandas()
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").toPandas()
