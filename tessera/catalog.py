@@ -87,6 +87,7 @@ REPORTS: dict[str, Job] = {
     "stream_currency_metrics": streams.stream_currency_metrics,
     "geo_activity": social.geo_activity,
     "user_places": social.user_places,
+    "nearby_contacts": social.nearby_contacts,
     "first_action_conversion": social.first_action_conversion,
     "marketing_payback": market.marketing_payback,
     "returning_customers": market.returning_customers,

@@ -4,18 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.spatial import index_places
 from tessera.plans import social
-from tessera.sources.io import read_table
+from tessera.session import run_dir
+from tessera.sources.io import read_table, write_table
 
 
 def geo_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly actions and active users near each town."""
-    return social.geo_activity(read_table(spark, root, "social_actions"), read_table(spark, root, "places"))
+    """Monthly actions and active users nearest to each place."""
+    places = read_table(spark, root, "places")
+    return social.geo_activity(read_table(spark, root, "social_actions"), places, _place_index(spark, places))
 
 
 def user_places(spark: SparkSession, root: str) -> DataFrame:
-    """Home town, latest town and moves of every user."""
-    return social.user_places(read_table(spark, root, "social_actions"), read_table(spark, root, "places"))
+    """Home place, latest place and moves of every user."""
+    return social.user_places(read_table(spark, root, "social_actions"), _place_index(spark, read_table(spark, root, "places")))
+
+
+def nearby_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """People near each user who share a community with them, written as a mart and read from there."""
+    return write_table(social.nearby_contacts(read_table(spark, root, "social_actions")), run_dir(spark, "nearby-contacts"))
+
+
+def _place_index(spark: SparkSession, places: DataFrame) -> DataFrame:
+    return index_places(places, run_dir(spark, "place-index"))
 
 
 def first_action_conversion(spark: SparkSession, root: str) -> DataFrame:

@@ -1,52 +1,44 @@
-"""Where the users of a social network act, and how well communities turn members into writers."""
+"""Where the users of a social network act, whom they could meet there, and how well communities turn members into writers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalar import safe_div
+from tessera.operators.relational import top_n_per_group
+from tessera.operators.spatial import cube, cube_numbers_around, distance_m, nearest_place, valid_position, with_point
+from tessera.session import ensure_checkpoint_dir
 
+#: Contacts are suggested up to this distance, and so many for each user.
+CONTACT_METRES, CONTACTS = 1000, 10
+#: A search for contacts begins at a distance within which a community has at most about so many members.
+CROWD = 200
 
-def _haversine(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """Squared half chord between two points (degrees) on a unit sphere; it grows with their distance."""
-    def half_sine(a: Column, b: Column) -> Column:
-        return F.pow(F.sin(F.radians(a - b) / 2), 2)
-    return half_sine(lat_a, lat_b) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half_sine(lon_a, lon_b)
 
+def located_actions(actions: DataFrame, index: DataFrame) -> DataFrame:
+    """Every action that has a position, once, with the nearest of the places in ``index`` and its distance_m."""
+    columns = ["action_id", "user_id", "action_ts", "action_type", "lat", "lon"]
+    return nearest_place(actions.select(*columns).where(valid_position()).dropDuplicates(["action_id"]), "action_id", index)
 
-def located_actions(actions: DataFrame, places: DataFrame) -> DataFrame:
-    """Actions that have a position, with the ``place_id`` of the nearest town (ties: the lowest id).
 
-    Positions outside the globe count as missing.  The towns are a short fixed list, which every row
-    carries as one value, so actions are neither shuffled nor multiplied by the towns.
-    """
-    towns = places.where(F.col("kind") == "town").agg(F.collect_set(F.struct("place_id", "lat", "lon"))).scalar()
-    nearest = F.array_min(F.transform("towns", lambda t: F.struct(
-        _haversine(F.col("lat"), F.col("lon"), t["lat"], t["lon"]).alias("distance"), t["place_id"].alias("place_id"))))
-    positioned = actions.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
-    return positioned.withColumn("towns", towns).withColumn("place_id", nearest["place_id"]).drop("towns").where(
-        F.col("place_id").isNotNull())
-
-
-def geo_activity(actions: DataFrame, places: DataFrame) -> DataFrame:
-    """Monthly actions near each town: messages, reactions, subscriptions, all actions and active users."""
+def geo_activity(actions: DataFrame, places: DataFrame, index: DataFrame) -> DataFrame:
+    """Monthly actions nearest to each place: messages, reactions, subscriptions, all actions and active users."""
     kinds = {"messages": "message", "reactions": "reaction", "subscriptions": "subscription"}
-    monthly = located_actions(actions, places).dropDuplicates(["action_id"]).groupBy(
-        F.trunc("action_ts", "month").alias("month"), "place_id").agg(
+    monthly = located_actions(actions, index).groupBy(F.trunc("action_ts", "month").alias("month"), "place_id").agg(
         *[F.count_if(F.col("action_type") == kind).alias(name) for name, kind in kinds.items()],
         F.count(F.lit(1)).alias("actions"), F.count_distinct("user_id").alias("users"))
-    names = places.where(F.col("kind") == "town").groupBy("place_id").agg(F.min("name").alias("place"))
-    return monthly.join(names, "place_id").select("month", "place_id", "place", *kinds, "actions", "users")
+    names = places.groupBy("place_id").agg(F.min("kind").alias("kind"), F.min("name").alias("place"))
+    return monthly.join(names, "place_id").select("month", "place_id", "kind", "place", *kinds, "actions", "users")
 
 
-def user_places(actions: DataFrame, places: DataFrame) -> DataFrame:
-    """Each user's home (the town with the most days of activity), latest town and number of moves.
+def user_places(actions: DataFrame, index: DataFrame) -> DataFrame:
+    """Each user's home (the place with the most days of activity), latest place and number of moves.
 
-    A move is an action near another town than the action before.  Moves are counted within each day
+    A move is an action near another place than the action before.  Moves are counted within each day
     first and then between days, so a very active user is not sorted in one task.
     """
-    located = located_actions(actions, places).where(F.col("user_id").isNotNull()).select(
+    located = located_actions(actions, index).where(F.col("user_id").isNotNull()).select(
         "user_id", F.to_date("action_ts").alias("day"), F.struct("action_ts", "action_id").alias("at"), "place_id")
     before = F.lag("place_id").over(Window.partitionBy("user_id", "day").orderBy("at"))
     days = located.withColumn("before", before).groupBy("user_id", "day").agg(
@@ -62,6 +54,55 @@ def user_places(actions: DataFrame, places: DataFrame) -> DataFrame:
     return users.join(homes, "user_id").select("user_id", "days", "home_place_id", "last_place_id", "moves")
 
 
+def positions_and_communities(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(user_id, lat, lon) of each user's latest located action, and (user_id, community_id) of current members."""
+    known = actions.where(F.col("user_id").isNotNull())
+    latest = F.max_by(F.struct("lat", "lon"), F.struct("action_ts", "action_id"))
+    positions = known.where(valid_position()).groupBy("user_id").agg(latest.alias("at")).select("user_id", "at.*")
+    last = F.max_by("action_type", F.struct("action_ts", "action_id"))
+    members = (known.where(F.col("action_type").isin("join", "leave") & F.col("community_id").isNotNull())
+               .groupBy("user_id", "community_id").agg(last.alias("last")).where("last = 'join'").select("user_id", "community_id"))
+    return positions, members
+
+
+def nearby_contacts(actions: DataFrame) -> DataFrame:
+    """Up to ten people near each user who share a community with them, nearest first.
+
+    The search begins at a short distance and widens only for users who have not found enough people, so
+    crowded places don't bring everyone together with everyone.  Of a community's members at the very same
+    position only those with the lowest ids can be among the ten.
+    """
+    ensure_checkpoint_dir(actions.sparkSession)
+    positions, members = positions_and_communities(actions)
+    placed = with_point(members.join(positions, "user_id")).checkpoint()
+    others = (top_n_per_group(placed, ["lat", "lon", "community_id"], [("user_id", True)], CONTACTS + 1)
+              .select("community_id", F.col("user_id").alias("contact_id"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), "x", "y", "z"))
+    radii = [CONTACT_METRES // 4**k for k in range(4)]
+    point = [F.col(c) for c in "xyz"]
+    crowds = others.select("community_id", F.inline(F.array(*[F.struct(F.lit(r).alias("radius"), cube(*point, r + 1).alias("cube")) for r in radii])))
+    largest = {r["radius"]: r["members"] for r in crowds.groupBy("radius", "community_id", "cube").count().groupBy("radius").agg(F.max("count").alias("members")).collect()}
+    first = max((r for r in radii if largest.get(r, 0) <= CROWD), default=radii[-1])
+
+    waiting, found = placed, []
+    for radius in sorted(r for r in radii if r >= first):
+        here = waiting.select("user_id", "community_id", "lat", "lon", F.explode(cube_numbers_around(*point, radius + 1)).alias("cube"))
+        near = (here.join(others.withColumn("cube", cube(*point, radius + 1)).drop("x", "y", "z"), ["community_id", "cube"]).where("user_id <> contact_id")
+                .withColumn("distance_m", distance_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))).where(F.col("distance_m") <= radius)
+                .select("user_id", "contact_id", "distance_m").distinct())
+        ranked = top_n_per_group(near, ["user_id"], [("distance_m", True), ("contact_id", True)], CONTACTS, "rank")
+        if radius < CONTACT_METRES:
+            ranked = ranked.checkpoint()
+            full = ranked.where(F.col("rank") == CONTACTS).select("user_id")
+            waiting, ranked = waiting.join(full, "user_id", "left_anti").checkpoint(), ranked.join(full, "user_id", "left_semi")
+        found.append(ranked)
+    contacts = found[0]
+    for further in found[1:]:
+        contacts = contacts.unionByName(further)
+    shared = (contacts.join(members, "user_id").join(members.withColumnRenamed("user_id", "contact_id"), ["contact_id", "community_id"])
+              .groupBy("user_id", "contact_id", "rank", "distance_m").agg(F.count(F.lit(1)).alias("shared_communities")))
+    return shared.select("user_id", "contact_id", "rank", "distance_m", "shared_communities")
+
+
 def first_action_conversion(actions: DataFrame) -> DataFrame:
     """Communities whose members write a first message more often than members do overall.
 
