@@ -34,8 +34,10 @@ NEWER = (r"\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\u
          r"\U000323b0-\U00033479\U0003d000-\U0003fc3f")
 #: How texts are cut before merging: contractions, words, numbers, signs and white space.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?{sign}+|\s+(?!\S)|\s+"
-#: Parts up to this many characters are remembered with their ids, so many at a time.
-REMEMBERED_CHARACTERS, REMEMBERED_PARTS = 64, 1 << 17
+#: White space, and the digits other than 0 to 9, up to U+024F.
+SPACE, FRACTIONS = r"[\t-\r\x20\x85\xa0]", r"\xb2\xb3\xb9\xbc-\xbe"
+#: Parts up to this many characters are remembered with their ids: the latest ones, twice this many at most.
+REMEMBERED_CHARACTERS, REMEMBERED_PARTS = 64, 1 << 19
 _BLOCK = 4096
 _NEVER = 1 << 62
 
@@ -68,6 +70,7 @@ class BytePairs:
         self._joined = [tokens[a + b] for a, b in merges]
         self._buffer = 2 * self.lookahead + max(map(len, tokens))
         self._known: dict[str, bytes] = {}
+        self._known_before: dict[str, bytes] = {}
         self._compile()
 
     @classmethod
@@ -87,14 +90,17 @@ class BytePairs:
 
     def _compile(self) -> None:
         self._newer = regex.compile(f"[{NEWER}]")
-        self._far = re.compile("[\u0558-\U0010ffff]")  # a quick test that most texts don't pass
+        # Texts of Latin letters are cut by a pattern that runs faster and means the same there.
+        self._beyond_latin = re.compile("[\u0250-\U0010ffff]")
+        self._latin_parts = re.compile(PARTS.replace(r"\s", SPACE).replace(r"\S", f"[^{SPACE[1:]}").format(
+            letter=rf"[^\W\d_{FRACTIONS}]", digit=rf"[\d{FRACTIONS}]", sign=rf"(?:[^\w{SPACE[1:]}|_)"))
         self._parts = regex.compile(PARTS.format(letter=r"\p{L}", digit=r"\p{N}", sign=r"[^\s\p{L}\p{N}]"))
         self._older_parts = regex.compile("(?V1)" + PARTS.format(letter=rf"[\p{{L}}--[{NEWER}]]", digit=rf"[\p{{N}}--[{NEWER}]]",
                                                                  sign=rf"[[^\s\p{{L}}\p{{N}}]||[{NEWER}]]"))
         self._specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if not isinstance(v, (re.Pattern, regex.Pattern))} | {"_known": {}}
+        return {k: v for k, v in self.__dict__.items() if not isinstance(v, (re.Pattern, regex.Pattern))} | {"_known": {}, "_known_before": {}}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -106,8 +112,8 @@ class BytePairs:
         ranks = [order.get(pair, _NEVER) for pair in zip(ids, ids[1:])]
         while ranks and (first := min(ranks)) != _NEVER:
             at = ranks.index(first)
-            ids[at:at + 2] = [self._joined[first]]
-            del ranks[at]
+            ids[at] = self._joined[first]
+            del ids[at + 1], ranks[at]
             if at:
                 ranks[at - 1] = order.get((ids[at - 1], ids[at]), _NEVER)
             if at < len(ranks):
@@ -153,11 +159,10 @@ class BytePairs:
         """Packed ids of one part of a text."""
         if len(part) > REMEMBERED_CHARACTERS:
             return array("I", self.stream(part[i:i + _BLOCK].encode() for i in range(0, len(part), _BLOCK))).tobytes()
-        ids = self._known.get(part)
-        if ids is None:
-            if len(self._known) >= REMEMBERED_PARTS:
-                self._known.clear()
-            ids = self._known[part] = np.array(self.merged(part.encode()), "<u4").tobytes()
+        ids = self._known_before.get(part) or array("I", self.merged(part.encode())).tobytes()
+        if len(self._known) >= REMEMBERED_PARTS:
+            self._known, self._known_before = {}, self._known
+        self._known[part] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -168,7 +173,9 @@ class BytePairs:
         return self._ordinary(text)
 
     def _ordinary(self, text: str) -> bytes:
-        parts = self._older_parts if self._far.search(text) and self._newer.search(text) else self._parts
+        parts = self._latin_parts
+        if self._beyond_latin.search(text):
+            parts = self._older_parts if self._newer.search(text) else self._parts
         known, part = self._known.get, self._part
         return b"".join([known(p) or part(p) for p in parts.findall(text)])
 
