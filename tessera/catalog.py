@@ -83,6 +83,7 @@ REPORTS: dict[str, Job] = {
     "cohort_ltv": product.cohort_ltv,
     "funnel": product.funnel,
     "daily_users_approx": product.daily_users_approx,
+    "audience_reach": product.audience_reach,
     "stream_delivery_load": streams.stream_delivery_load,
     "stream_currency_metrics": streams.stream_currency_metrics,
     "geo_activity": social.geo_activity,

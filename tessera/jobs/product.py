@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.plans import product
-from tessera.sources.io import read_table
+from tessera.session import run_dir
+from tessera.sources.io import is_written, read_table
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -35,3 +37,22 @@ def funnel(spark: SparkSession, root: str) -> DataFrame:
 def daily_users_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users per day and event type."""
     return product.daily_users_approx(_events(spark, root))
+
+
+def summarise_new_days(events: DataFrame, store: str) -> DataFrame:
+    """Bring the daily user sketches at ``store`` up to date and return them.
+
+    Only events from the last stored day on are read, since that day may have been incomplete; its sketch and
+    those of later days are replaced.
+    """
+    spark = events.sparkSession
+    if is_written(spark, store):
+        last = spark.read.parquet(store).agg(F.max("event_date")).first()[0]
+        events = events.where(F.col("ts") >= F.lit(last).cast("timestamp_ntz")) if last else events
+    product.daily_audience(events).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(store)
+    return spark.read.schema("sketch binary, event_date date").parquet(store)
+
+
+def audience_reach(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Different users in every range of days, from stored daily summaries."""
+    return product.audience_reach(summarise_new_days(_events(spark, root), store or run_dir(spark, "daily-audience")))

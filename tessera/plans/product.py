@@ -127,3 +127,23 @@ def daily_users_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (events.where(F.col("ts").isNotNull())
             .groupBy(_event_date().alias("event_date"), "event_type")
             .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
+
+
+def daily_audience(events: DataFrame, precision: int = 14) -> DataFrame:
+    """One mergeable sketch of the users of each day (``event_date, sketch``), 2**precision bytes at most.
+
+    Estimates from it, and from merged ones, are off by about 1 / sqrt(2**precision) in the standard deviation.
+    """
+    seen = events.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+    return seen.groupBy(_event_date().alias("event_date")).agg(F.hll_sketch_agg("user_id", precision).alias("sketch"))
+
+
+def audience_reach(daily: DataFrame) -> DataFrame:
+    """Estimated number of different users in every range of days, from the daily sketches alone.
+
+    Each first day gets the sketches from there on, which a running union merges; ranges of days number
+    half the square of the days, and so do the unions.
+    """
+    ranges = daily.select(F.col("event_date").alias("first_day")).join(daily, F.col("first_day") <= F.col("event_date"))
+    so_far = Window.partitionBy("first_day").orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranges.select("first_day", F.col("event_date").alias("last_day"), F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("users"))

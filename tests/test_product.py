@@ -51,3 +51,21 @@ def test_cohort_grid_stops_at_the_last_event_date(spark):
     assert ret == {(1, 0): 1, (1, 1): 0, (1, 2): 1, (1, 3): 0, (2, 0): 1, (2, 1): 0, (2, 2): 1}
     ltv = {(r["cohort_date"].day, r["age"]): r["cum_revenue"] for r in product.cohort_ltv(_log(spark, rows)).collect()}
     assert ltv[(1, 1)] == 0.0 and ltv[(1, 2)] == 5.0 and ltv[(1, 3)] == 5.0
+
+
+def test_audience_of_every_range_of_days(spark, sf001, tmp_path):
+    """Days come in two loads; the second one reads no event of the days before the last stored one."""
+    days = spark.read.parquet(f"{sf001}/events.parquet").where("ts is not null and user_id is not null").select(
+        "ts", "user_id", F.to_date("ts").alias("day")).toPandas()
+    users = {d: set(part["user_id"]) for d, part in days.groupby("day")}
+    known = sorted(users)
+    events, store = spark.read.parquet(f"{sf001}/events.parquet"), str(tmp_path / "daily")
+    half = known[len(known) // 2]
+    early = {tuple(r) for r in product.audience_reach(product_jobs.summarise_new_days(events.where(F.to_date("ts") < half), store)).collect()}
+    late_only = events.where(F.to_date("ts") >= known[len(known) // 2 - 1])
+    got = {tuple(r) for r in product.audience_reach(product_jobs.summarise_new_days(late_only, store)).collect()}
+    assert early <= got and len(got) == len(known) * (len(known) + 1) // 2
+    for first, last, estimate in got:
+        exact = len(set().union(*[users[d] for d in known if first <= d <= last]))
+        assert abs(estimate - exact) <= max(1, 0.05 * exact), (first, last, estimate, exact)
+    assert got == {tuple(r) for r in product_jobs.audience_reach(spark, sf001).collect()}
