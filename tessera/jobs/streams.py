@@ -24,10 +24,10 @@ def stream_delivery_load(spark: SparkSession, root: str) -> DataFrame:
 def stream_currency_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Stream the first version of every order, then report daily value per currency in roubles."""
     base = run_dir(spark, "currency-stream")
-    query = streams.start_first_orders(read_stream(spark, root, "delivery_events"), f"{base}/first_orders",
-                                       f"{base}/checkpoint", f"{base}/scratch")
+    query = streams.start_first_orders(read_stream(spark, root, "delivery_events"), f"{base}/store",
+                                       f"{base}/checkpoint")
     query.awaitTermination()
-    return streams.currency_metrics(spark.read.parquet(f"{base}/first_orders"), read_table(spark, root, "fx_rates"))
+    return streams.currency_metrics(streams.daily_orders(spark, f"{base}/store"), read_table(spark, root, "fx_rates"))
 
 
 def stream_promotions(spark: SparkSession, root: str) -> DataFrame:

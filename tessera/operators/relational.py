@@ -61,3 +61,19 @@ def head_tail(df: DataFrame, order: Sequence[tuple[str, bool]], n: int, end: str
     if end == "tail":
         order = [(c, not asc) for c, asc in order]
     return df.orderBy(*order_keys(order)).limit(n)
+
+
+def changed_rows(df: DataFrame, key: str, at: str, values: Sequence[str], span: str = "day") -> DataFrame:
+    """The rows of a history in which ``values`` differ from the row before of the same key.
+
+    ``at`` is unique for each key.  Rows are compared within each ``span`` of time first, and the first one of a span
+    with the last one of the span before it, so a key with very many rows is spread over tasks.
+    """
+    state = F.struct(*values)
+    spans = df.withColumns({"_span": F.date_trunc(span, at), "_state": state})
+    within = Window.partitionBy(key, "_span").orderBy(at)
+    spans = spans.withColumns({"_before": F.lag("_state").over(within), "_first": F.row_number().over(within) == 1})
+    ends = spans.groupBy(key, "_span").agg(F.max_by("_state", at).alias("_last"))
+    carried = ends.withColumn("_carried", F.lag("_last").over(Window.partitionBy(key).orderBy("_span"))).drop("_last")
+    before = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_before"))
+    return spans.join(carried, [key, "_span"]).where(before.isNull() | ~F.col("_state").eqNullSafe(before)).select(*df.columns)

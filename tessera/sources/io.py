@@ -108,82 +108,6 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
 
 
-def in_partitions_of(table: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
-    """The part of a stored table in the partitions that ``rows`` belong to.
-
-    The partition values are literals in the plan, so other partitions are not even listed.
-    """
-    values = [r[0] for r in rows.select(partition).distinct().collect()]
-    return table.where(F.col(partition).isin([v for v in values if v is not None]) | (F.col(partition).isNull() if None in values else F.lit(False)))
-
-
-def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: Iterable[str],
-                 order_by: Iterable[str], scratch: str, keep: str = "max",
-                 partition_by: str | None = None) -> DataFrame:
-    """Upsert ``updates`` into the parquet table at ``path`` and return the stored table.
-
-    Per key one row survives: with ``keep="max"`` (or ``"min"``) the row with the greatest (or
-    least) ``order_by`` values, stored or new; with ``keep="replace"`` the new row.  Applying
-    the same updates twice leaves the table unchanged, so a rerun or a replayed micro-batch is
-    idempotent.  With ``partition_by`` only the partitions that the updates touch are read
-    and rewritten (dynamic partition overwrite); a key must always have the same partition value.
-
-    The merged rows are staged in ``scratch``, a folder in shared storage for this one merge, before
-    they replace the stored ones.  If the merge is interrupted and run again with the same folder, rows
-    that were staged completely are put in place as they are: the table may be half replaced by then.
-    """
-    keys, order = list(key), list(order_by)
-    parts = [partition_by] if partition_by else []
-    columns = updates.columns
-    if not is_written(spark, scratch):
-        current = spark.read.parquet(path).select(*columns) if is_written(spark, path) else None
-        merged = updates
-        if current is not None:
-            if partition_by:
-                current = in_partitions_of(current, updates, partition_by)
-            if keep == "replace":
-                current = current.join(updates.select(*keys), keys, "left_anti").select(*columns)
-            merged = current.unionByName(updates)
-        if keep != "replace":
-            rest = [c for c in columns if c not in keys]
-            packed = F.struct(*order, *[c for c in rest if c not in order])
-            merged = merged.groupBy(*keys).agg((F.max if keep == "max" else F.min)(packed).alias("_row")).select(
-                *keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*columns)
-        if partition_by:
-            # One or a few files per partition value: AQE's rebalance splits a hot value over
-            # several tasks and merges small ones, instead of one file per value per task.
-            merged = merged.hint("rebalance", partition_by)
-        if current is None:  # nothing stored yet, so nothing is read: write the table directly
-            merged.write.mode("overwrite").partitionBy(*parts).parquet(path)
-            return spark.read.parquet(path)
-        merged.write.mode("overwrite").partitionBy(*parts).parquet(scratch)
-    writer = spark.read.parquet(scratch).select(*columns).write.mode("overwrite").partitionBy(*parts)
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return spark.read.parquet(path)
-
-
-def append_new_rows(spark: SparkSession, rows: DataFrame, path: str, key: Iterable[str], scratch: str) -> int:
-    """Append the rows of ``rows`` whose key is not yet stored at ``path``; returns how many.
-
-    Used for history tables: a rerun over the same input appends nothing.  The new rows are
-    staged in ``scratch`` (a new folder in shared storage) before the append, so a recomputed
-    task can never see its own freshly appended files.  The first load has nothing to compare with
-    and writes the table directly.
-    """
-    keys = list(key)
-    if not is_written(spark, path):
-        return write_table(rows, path).count()
-    fresh = rows.join(spark.read.parquet(path).select(*keys), on=keys, how="left_anti")
-    fresh.write.mode("overwrite").parquet(scratch)
-    staged = spark.read.parquet(scratch)
-    added = staged.count()
-    if added:
-        staged.write.mode("append").parquet(path)
-    return added
-
-
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the parquet files of table ``name`` in ``folder`` (``<name>.parquet``
     or parts named ``<name>*.parquet``), with its declared schema; files are picked up as they

@@ -8,7 +8,9 @@ whatever the batch boundaries are.  What a batch is about to write is staged in
 the stream and the batch, which a replay finds again.
 
 Tables are partitioned by ranges of their key.  Unlike a date, an object's range never changes, and since
-ids are given out in order, a batch touches few of them.
+ids are given out in order, a batch touches few of them.  Two tables lead back from what changed to the
+orders that show it: from a restaurant to its orders and from an order to its deliveries.  So a batch opens
+only the ranges of the objects that it changes, however much is stored.
 """
 
 from __future__ import annotations
@@ -18,14 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans import delivery
-from tessera.sources.io import in_partitions_of, is_written, merge_by_key
+from tessera.sources.io import is_written
+from tessera.sources.versions import append_rows, merge_by_key, parts_of, read_current
 
 MONEY_SUM = "decimal(18,2)"
 RANGE_IDS = 1_000_000
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if is_written(spark, path) else None
+def _stored(path: str, ids: DataFrame, key: str) -> DataFrame | None:
+    """Stored rows whose ``key`` is in the one column of ``ids``; only the ranges of these ids are opened."""
+    spark, wanted = ids.sparkSession, ids.toDF(key).distinct()
+    rows = read_current(spark, path, parts_of(_with_range(wanted, key), "id_range"))
+    return None if rows is None else rows.join(wanted, key, "left_semi")
 
 
 def _batch_folder(batch: DataFrame, batch_id: int, scratch: str) -> str:
@@ -67,36 +73,33 @@ def upsert_order_batch(batch: DataFrame, batch_id: int, warehouse: str, scratch:
 
     orders = _with_range(delivery.current_orders(valid).drop("versions"), "order_id")
     deliveries = _with_range(delivery.current_deliveries(valid), "delivery_id")
-    restaurants = delivery.current_restaurants(valid)
-    couriers = delivery.current_couriers(valid)
+    restaurants = _with_range(delivery.current_restaurants(valid), "restaurant_id")
+    couriers = _with_range(delivery.current_couriers(valid), "courier_id")
 
     if not is_written(spark, f"{run}/affected"):  # a replay must not look at tables that it has changed already
         changed = orders.select("order_id").unionByName(deliveries.select("order_id"))
-        stored_deliveries = _read(spark, f"{warehouse}/deliveries")
-        if stored_deliveries is not None:  # a delivery that moves to another order leaves the old one
-            before = in_partitions_of(stored_deliveries, deliveries, "id_range").join(deliveries.select("delivery_id"), "delivery_id", "left_semi")
-            changed = changed.unionByName(before.select("order_id"))
-        stored_orders = _read(spark, f"{warehouse}/orders")
-        if stored_orders is not None and not restaurants.isEmpty():
-            renamed = stored_orders.join(restaurants.select("restaurant_id"), "restaurant_id", "left_semi")
-            changed = changed.unionByName(renamed.select("order_id"))
+        moved = _stored(f"{warehouse}/deliveries", deliveries.select("delivery_id"), "delivery_id")  # perhaps away from another order
+        served = _stored(f"{warehouse}/orders_of_restaurants", restaurants.select("restaurant_id"), "restaurant_id")
+        for others in (moved, served):
+            changed = changed if others is None else changed.unionByName(others.select("order_id"))
         changed.where(F.col("order_id").isNotNull()).distinct().write.mode("overwrite").parquet(f"{run}/affected")
-    changed = _with_range(spark.read.parquet(f"{run}/affected"), "order_id")
+    changed = spark.read.parquet(f"{run}/affected")
 
     order_by = ["sent_ts", "received_ts"]
-    orders_t = merge_by_key(spark, orders, f"{warehouse}/orders", ["order_id"], order_by, f"{run}/orders",
-                            partition_by="id_range")
-    deliveries_t = merge_by_key(spark, deliveries, f"{warehouse}/deliveries", ["delivery_id"], order_by,
-                                f"{run}/deliveries", partition_by="id_range")
-    restaurants_t = merge_by_key(spark, restaurants, f"{warehouse}/restaurants", ["restaurant_id"], ["sent_ts"],
-                                 f"{run}/restaurants")
-    merge_by_key(spark, couriers, f"{warehouse}/couriers", ["courier_id"], ["sent_ts"], f"{run}/couriers")
-
-    ids = changed.select("order_id")
-    rows = delivery.order_table(in_partitions_of(orders_t, changed, "id_range").join(ids, "order_id", "left_semi"),
-                                deliveries_t.join(ids, "order_id", "left_semi"), restaurants_t)
-    merge_by_key(spark, _with_range(rows, "order_id"), f"{warehouse}/order_table", ["order_id"], [], f"{run}/order_table",
-                 keep="replace", partition_by="id_range")
+    merge_by_key(spark, orders, f"{warehouse}/orders", ["order_id"], order_by, partition_by="id_range")
+    merge_by_key(spark, deliveries, f"{warehouse}/deliveries", ["delivery_id"], order_by, partition_by="id_range")
+    merge_by_key(spark, restaurants, f"{warehouse}/restaurants", ["restaurant_id"], ["sent_ts"], partition_by="id_range")
+    merge_by_key(spark, couriers, f"{warehouse}/couriers", ["courier_id"], ["sent_ts"], partition_by="id_range")
+    for name, of, rows in (("orders_of_restaurants", "restaurant_id", orders), ("deliveries_of_orders", "order_id", deliveries)):
+        pairs = rows.select(of, "order_id" if of == "restaurant_id" else "delivery_id").where(F.col(of).isNotNull())
+        append_rows(_with_range(pairs, of), f"{warehouse}/{name}", "id_range")
+
+    orders_t = _stored(f"{warehouse}/orders", changed, "order_id")
+    brought = _stored(f"{warehouse}/deliveries_of_orders", changed, "order_id").select("delivery_id")
+    deliveries_t = _stored(f"{warehouse}/deliveries", brought, "delivery_id").join(changed, "order_id", "left_semi")
+    restaurants_t = _stored(f"{warehouse}/restaurants", orders_t.select("restaurant_id"), "restaurant_id")
+    merge_by_key(spark, _with_range(delivery.order_table(orders_t, deliveries_t, restaurants_t), "order_id"), f"{warehouse}/order_table",
+                 ["order_id"], [], keep="replace", partition_by="id_range")
     batch.unpersist()
 
 
@@ -109,15 +112,18 @@ def start_order_load(events: DataFrame, warehouse: str, checkpoint: str, scratch
 
 def read_order_table(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored order table with its declared columns."""
-    return spark.read.parquet(f"{warehouse}/order_table").select(*delivery.ORDER_COLUMNS)
+    return read_current(spark, f"{warehouse}/order_table").select(*delivery.ORDER_COLUMNS)
 
 
 # --- daily value per currency --------------------------------------------------------------
 
-def upsert_first_orders(batch: DataFrame, batch_id: int, store: str, scratch: str, max_delay_days: int = 7) -> None:
+def upsert_first_orders(batch: DataFrame, batch_id: int, store: str, max_delay_days: int = 7) -> None:
     """Keep the first version of every order: valid order messages that arrived at most
     ``max_delay_days`` after they were sent (later ones are dropped), reduced to the earliest
-    ``sent_ts`` per order (copies: the earliest arrival) and merged with ``min``."""
+    ``sent_ts`` per order (copies: the earliest arrival) and merged with ``min``.
+
+    What the batch changes in the daily sums is kept beside them, by batch: the values of its orders, less
+    those of the versions that they replace.  A replayed batch finds its changes and keeps them."""
     spark = batch.sparkSession
     valid, _ = delivery.split_valid(batch.where(F.col("object_type") == "order"))
     on_time = valid.where(F.col("received_ts") <= F.col("sent_ts") + F.make_interval(days=F.lit(max_delay_days)))
@@ -127,14 +133,29 @@ def upsert_first_orders(batch: DataFrame, batch_id: int, store: str, scratch: st
                         F.col("_v.received_ts").alias("received_ts"),
                         F.to_date(F.to_timestamp_ntz(p["date"], F.lit(delivery.TS_FORMAT))).alias("order_date"),
                         p["currency"].alias("currency"), p["cost"].alias("cost"))
-    merge_by_key(spark, _with_range(rows, "order_id"), store, ["order_id"], ["sent_ts", "received_ts"],
-                 f"{_batch_folder(batch, batch_id, scratch)}/first", keep="min", partition_by="id_range")
-
-
-def start_first_orders(events: DataFrame, store: str, checkpoint: str, scratch: str, max_delay_days: int = 7,
+    changes = f"{store}/daily_changes/batch_id={batch_id}"
+    if not is_written(spark, changes):
+        before = _stored(f"{store}/first_orders", rows.select("order_id"), "order_id")
+        before = rows.limit(0) if before is None else before.drop("id_range")
+        after = rows.unionByName(before).groupBy("order_id").agg(F.min(F.struct(*[c for c in rows.columns if c != "order_id"])).alias("v")).select("order_id", "v.*")
+        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        (signed.groupBy("order_date", "currency").agg(F.sum("sign").alias("orders"), F.sum(F.col("sign") * F.col("cost")).cast(MONEY_SUM).alias("amount"),
+                                                      F.sum(F.col("sign") * F.col("cost").isNotNull().cast("int")).alias("priced"))
+         .write.mode("overwrite").parquet(changes))
+    merge_by_key(spark, _with_range(rows, "order_id"), f"{store}/first_orders", ["order_id"], ["sent_ts", "received_ts"], keep="min", partition_by="id_range")
+
+
+def daily_orders(spark: SparkSession, store: str) -> DataFrame:
+    """Orders and their summed cost by day and currency: the sum of what each batch changed, without reading orders."""
+    changes = spark.read.schema(f"order_date date, currency string, orders bigint, amount {MONEY_SUM}, priced bigint").parquet(f"{store}/daily_changes")
+    total = changes.groupBy("order_date", "currency").agg(F.sum("orders").alias("orders"), F.sum("amount").cast(MONEY_SUM).alias("amount"), F.sum("priced").alias("priced"))
+    return total.where("orders > 0").select("order_date", "currency", "orders", F.when(F.col("priced") > 0, F.col("amount")).alias("amount"))
+
+
+def start_first_orders(events: DataFrame, store: str, checkpoint: str, max_delay_days: int = 7,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the stream that maintains the first version of every order in ``store``."""
-    return _start(events, lambda b, i: upsert_first_orders(b, i, store, scratch, max_delay_days),
+    return _start(events, lambda b, i: upsert_first_orders(b, i, store, max_delay_days),
                   checkpoint, available_now, processing_time)
 
 
@@ -147,12 +168,9 @@ def rate_intervals(fx: DataFrame) -> DataFrame:
     return rates.select("currency", F.col("rate_date").alias("valid_from"), nxt.alias("valid_to"), "rub_rate")
 
 
-def currency_metrics(first_orders: DataFrame, fx: DataFrame) -> DataFrame:
+def currency_metrics(daily: DataFrame, fx: DataFrame) -> DataFrame:
     """Daily order count and value per currency, and the value in roubles at the latest rate on
-    or before the order day (null without one).  Orders are aggregated per day and currency
-    before the as-of join, so the join sees days x currencies rows on each side."""
-    daily = first_orders.groupBy("order_date", "currency").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("cost").cast(MONEY_SUM).alias("amount"))
+    or before the order day (null without one)."""
     rates = rate_intervals(fx)
     cond = ((daily["currency"] == rates["currency"]) & (daily["order_date"] >= rates["valid_from"])
             & (rates["valid_to"].isNull() | (daily["order_date"] < rates["valid_to"])))

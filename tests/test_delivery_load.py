@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.jobs import delivery
+from tessera.operators.relational import changed_rows
 from tessera.plans import delivery as plans
 from tessera.session import shared_dir
 from tessera.sources.io import read_table
+from tessera.sources.versions import read_current
 
 
 def _snapshot(spark, path):
-    return sorted(map(str, spark.read.parquet(path).collect()))
+    stored = read_current(spark, path)
+    return sorted(map(str, (spark.read.parquet(path) if stored is None else stored).collect()))
 
 
 def test_load_is_idempotent(spark, odd):
@@ -43,7 +50,7 @@ def test_vault_rerun_adds_nothing(spark, odd):
     first = delivery.vault_load(spark, odd, vault).collect()
     assert first == delivery.vault_load(spark, odd, vault).collect()
     assert all(r["key_unique"] for r in first)
-    assert spark.read.parquet(f"{vault}/hub_user").where("user_id IS NULL").count() == 0
+    assert read_current(spark, f"{vault}/hub_user").where("user_id IS NULL").count() == 0
 
 
 def test_normalised_tables_rejoin_without_loss(spark, sf001):
@@ -88,3 +95,29 @@ def test_order_versions_upsert_is_idempotent(spark, odd):
 def _rows(df):
     cols = ["order_id", "versions", "first_status", "status", "cost", "last_sent_ts"]
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda r: (r[0] is None, r[0] or 0))
+
+
+def test_late_messages_give_the_history_of_one_load(spark, tmp_path):
+    # Made-up restaurant messages; those of the second load were sent between those of the first.
+    rows = [(1, 0, "A"), (1, 50, "A"), (1, 90, "B"), (2, 5, "C"), (1, 20, "X"), (2, 70, "D"), (1, 95, "B")]
+    events = [(i, "restaurant", dt.datetime(2022, 1, 1) + dt.timedelta(hours=h), json.dumps({"id": i, "name": n}), dt.datetime(2022, 2, 1)) for i, h, n in rows]
+    schema = "object_id bigint, object_type string, sent_ts timestamp_ntz, payload string, received_ts timestamp_ntz"
+    for name, part in (("all", events), ("early", events[:4]), ("late", events[4:])):
+        spark.createDataFrame(part, schema).write.parquet(f"{tmp_path}/{name}/delivery_events.parquet")
+    load = lambda name, store: sorted(map(tuple, delivery.restaurant_history(spark, f"{tmp_path}/{name}", f"{tmp_path}/{store}").collect()), key=lambda r: (r[0], r[2]))
+    whole = load("all", "one")
+    assert load("early", "two") != whole and load("late", "two") == whole and load("late", "two") == whole
+    assert [r[1] for r in whole] == ["A", "X", "A", "B", "C", "D"]
+    for name in ("early", "late", "all"):
+        counts = {r["table"]: r["rows"] for r in delivery.vault_load(spark, f"{tmp_path}/{name}", f"{tmp_path}/vault").collect()}
+    assert counts["sat_restaurant_name"] == 6 and counts["hub_restaurant"] == 2
+
+
+@pytest.mark.parametrize("span", ["hour", "day", "year"])
+def test_changes_across_the_borders_of_time_ranges(spark, span):
+    rng = np.random.default_rng(2)
+    rows = [(int(k), dt.datetime(2022, 1, 1) + dt.timedelta(minutes=int(m)), v) for k in (1, 2) for m, v in zip(
+        rng.choice(9000, 800, replace=False), rng.choice(["a", "b", None], 800).tolist())]
+    got = changed_rows(spark.createDataFrame(rows, "k long, at timestamp_ntz, v string"), "k", "at", ["v"], span).collect()
+    ordered = sorted(rows, key=lambda r: r[:2])
+    assert sorted(map(tuple, got), key=lambda r: r[:2]) == [r for i, r in enumerate(ordered) if i % 800 == 0 or r[2] != ordered[i - 1][2]]

@@ -60,7 +60,7 @@ def test_currency_metrics_survive_restart(spark, sf001, tmp_path):
 
     def run():
         stream = read_stream(spark, str(src), "delivery_events", max_files_per_trigger=1)
-        streams.start_first_orders(stream, f"{base}/first", f"{base}/cp", f"{base}/scratch").awaitTermination()
+        streams.start_first_orders(stream, f"{base}/first", f"{base}/cp").awaitTermination()
 
     pq.write_table(chunks[0], src / "delivery_events-0.parquet")
     run()
@@ -68,7 +68,7 @@ def test_currency_metrics_survive_restart(spark, sf001, tmp_path):
         pq.write_table(chunks[i], src / f"delivery_events-{i}.parquet")
     run()
     run()
-    got = streams.currency_metrics(spark.read.parquet(f"{base}/first"), read_table(spark, sf001, "fx_rates"))
+    got = streams.currency_metrics(streams.daily_orders(spark, f"{base}/first"), read_table(spark, sf001, "fx_rates"))
     assert_frames_match(got.toPandas(), duckdb_frame(sf001, reference_sql("stream_currency_metrics")))
 
 
