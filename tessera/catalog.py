@@ -93,4 +93,9 @@ REPORTS: dict[str, Job] = {
     "marketing_payback": market.marketing_payback,
     "returning_customers": market.returning_customers,
     "stream_promotions": streams.stream_promotions,
+    "best_tariff": billing.best_tariff,
+    "sales_restatement": delivery.sales_restatement,
+    "listing_price_check": listings.listing_price_check,
+    "social_lake": social.social_lake,
+    "stream_late_orders": streams.stream_late_orders,
 }

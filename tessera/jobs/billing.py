@@ -29,6 +29,12 @@ def monthly_bill(spark: SparkSession, root: str, out: str | None = None) -> Data
     return write_table(_bills(spark, root), out or run_dir(spark, "monthly-bill"), partition_by=["month"])
 
 
+def best_tariff(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cheapest plan for each subscriber's real usage, written as a table of recommendations."""
+    found = billing.best_tariff(*_usage(spark, root), read_table(spark, root, "users"), read_table(spark, root, "tariffs"))
+    return write_table(found, out or run_dir(spark, "best-tariff"))
+
+
 def churn_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of subscribers with a churn date."""
     return billing.churn_share(read_table(spark, root, "users"))

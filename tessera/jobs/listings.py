@@ -27,6 +27,14 @@ def clean_listings(spark: SparkSession, root: str, out: str | None = None) -> Da
     return write_table(listings.clean_listings(raw), f"{out}/listings")
 
 
+def listing_price_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Market value of every listing; those with odd prices are also written to ``<out>/for_review``."""
+    out = out or run_dir(spark, "listing-prices")
+    checked = write_table(listings.listing_price_check(_raw(spark, root)), f"{out}/checked")
+    write_table(checked.where("suspicious"), f"{out}/for_review")
+    return checked
+
+
 def listing_rule_attrition(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept and lost by each listing filter rule."""
     return listings.listing_rule_attrition(_raw(spark, root))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.session import run_dir
 from tessera.sources.io import read_stream, read_table
 from tessera.streaming import delivery as streams
-from tessera.streaming import promotions
+from tessera.streaming import late_orders, promotions
 
 
 def stream_delivery_load(spark: SparkSession, root: str) -> DataFrame:
@@ -33,8 +33,13 @@ def stream_currency_metrics(spark: SparkSession, root: str) -> DataFrame:
 def stream_promotions(spark: SparkSession, root: str) -> DataFrame:
     """Stream running promotions to the clients who follow their restaurant; returns the deliveries."""
     base = run_dir(spark, "promotion-stream")
-    subscribers = promotions.followers(read_table(spark, root, "promo_messages"))
-    query = promotions.start_promotions(read_stream(spark, root, "promo_messages"), subscribers,
-                                        f"{base}/deliveries", f"{base}/checkpoint")
+    query = promotions.start_promotions(read_stream(spark, root, "promo_messages"), f"{base}/deliveries", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(promotions.DELIVERY).parquet(f"{base}/deliveries")
+
+
+def stream_late_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Match the streams of orders and deliveries; returns the orders delivered late or never."""
+    base = run_dir(spark, "late-orders")
+    late_orders.start_matching(read_stream(spark, root, "delivery_events"), f"{base}/matched", f"{base}/checkpoint").awaitTermination()
+    return late_orders.read_late_orders(spark, f"{base}/matched")

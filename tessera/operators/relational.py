@@ -7,21 +7,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest dimension (in rows) that is ever shipped to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a lookup table only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned unchanged, so
-    the join falls back to a shuffle join (which AQE may still convert once it has measured
-    the real size).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate by column name, keeping repeats; a column missing in a frame becomes null."""

@@ -14,7 +14,7 @@ from tessera.functions.scalar import ceil_units, month_start, overage, safe_div
 from tessera.operators.keys import join_on
 from tessera.operators.profiling import histogram
 from tessera.operators.ranking import group_quantiles
-from tessera.operators.relational import broadcast_if_small, top_n_per_group
+from tessera.operators.relational import top_n_per_group
 from tessera.operators.stats import welch_tests
 
 USAGE_COLUMNS = ["user_id", "month", "calls", "minutes", "messages", "mb_used"]
@@ -79,18 +79,32 @@ def priced_usage(calls: DataFrame, messages: DataFrame, internet: DataFrame, use
     """
     usage = _usage_totals(calls, messages, internet)
     subscribers = users.select("user_id", "tariff", "city")
-    plans = broadcast_if_small(tariffs)
-    joined = (usage.join(subscribers, "user_id")
-              .join(plans, F.col("tariff") == F.col("tariff_name")))
-    over_minutes = overage("minutes", "minutes_included")
-    over_messages = overage("messages", "messages_included")
+    joined = usage.join(subscribers, "user_id").join(tariffs, F.col("tariff") == F.col("tariff_name"))
+    return with_bill(joined).withColumn("mb_used", F.col("mb").cast("double"))
+
+
+def with_bill(usage: DataFrame) -> DataFrame:
+    """Add extra_gb and revenue to monthly usage that has a plan's terms beside it."""
     over_mb = overage(F.col("mb"), F.col("mb_per_month_included").cast("decimal(18,2)"))
-    extra_gb = F.ceil(over_mb / F.lit(MB_PER_GB)).cast("bigint")
-    priced = joined.withColumn("extra_gb", extra_gb)
-    revenue = (F.col("rub_monthly_fee") + over_minutes * F.col("rub_per_minute")
-               + over_messages * F.col("rub_per_message") + F.col("extra_gb") * F.col("rub_per_gb"))
-    return (priced.withColumn("revenue", revenue.cast("bigint"))
-            .withColumn("mb_used", F.col("mb").cast("double")))
+    revenue = (F.col("rub_monthly_fee") + overage("minutes", "minutes_included") * F.col("rub_per_minute")
+               + overage("messages", "messages_included") * F.col("rub_per_message") + F.col("extra_gb") * F.col("rub_per_gb"))
+    return usage.withColumn("extra_gb", F.ceil(over_mb / F.lit(MB_PER_GB)).cast("bigint")).withColumn("revenue", revenue.cast("bigint"))
+
+
+def best_tariff(calls: DataFrame, messages: DataFrame, internet: DataFrame, users: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """For each subscriber with usage, the plan under which all their months together would have cost least.
+
+    Of equally cheap plans their own is kept, else the first by name.  Every month is billed under every plan;
+    the price list goes with each row as one value.
+    """
+    priced = with_bill(_usage_totals(calls, messages, internet).join(users.select("user_id", "tariff"), "user_id")
+                       .withColumn("terms", tariffs.agg(F.collect_list(F.struct("*"))).scalar()).select("*", F.inline("terms")))
+    costs = priced.groupBy("user_id", "tariff", "tariff_name").agg(F.sum("revenue").alias("cost"), F.count(F.lit(1)).alias("months"))
+    own = F.col("tariff_name").eqNullSafe(F.col("tariff"))
+    best = costs.groupBy("user_id", "tariff").agg(F.max("months").alias("months"), F.max(F.when(own, F.col("cost"))).alias("current_cost"),
+                                                  F.min(F.struct("cost", (~own).alias("other"), "tariff_name")).alias("best"))
+    return best.select("user_id", "months", "tariff", "current_cost", F.col("best.tariff_name").alias("best_tariff"),
+                       F.col("best.cost").alias("best_cost"), (F.col("current_cost") - F.col("best.cost")).alias("saving"))
 
 
 def monthly_bill(calls: DataFrame, messages: DataFrame, internet: DataFrame, users: DataFrame,

@@ -200,3 +200,22 @@ def listing_profile(raw: DataFrame) -> DataFrame:
     """Non-null count, null count (NaN included), rows and percent missing for every raw column."""
     counts = null_counts(raw.select(*RAW_COLUMNS))
     return counts.select("column", "non_null", "nulls", "rows", (100 * safe_div("nulls", "rows")).alias("null_pct"))
+
+
+def listing_price_check(raw: DataFrame) -> DataFrame:
+    """Every listing with the market value that comparable ones suggest, and whether its price is far outside theirs.
+
+    Comparable are listings in the same settlement with as many rooms and as many kilometres from the centre;
+    missing values are equal.  Far outside means over one and a half times the middle half's range beyond it.
+    A listing without an area is nobody's comparable and has no estimate.
+    """
+    alike = ["locality_name", "rooms", "center_km"]
+    priced = raw.select(normalize_locality("locality_name").alias("locality_name"), F.bround(F.col("cityCenters_nearest") / 1000).cast("bigint").alias("center_km"),
+                        "rooms", "total_area", "last_price", F.when(F.col("total_area") > 0, F.col("last_price") / F.col("total_area")).alias("price_per_m2"))
+    usual = group_quantiles(priced, alike, "price_per_m2", {"low": 0.25, "middle": 0.5, "high": 0.75}, count_alias="comparables")
+    price, reach = F.col("price_per_m2"), 1.5 * (F.col("high") - F.col("low"))
+    known = lambda value: F.when(price.isNotNull(), value)
+    return join_on(priced, usual, alike, "left").select(
+        "locality_name", "center_km", "rooms", "total_area", "last_price", "price_per_m2", known(F.col("comparables")).alias("comparables"),
+        known(F.col("total_area") * F.col("middle")).alias("market_value"),
+        known((price < F.col("low") - reach) | (price > F.col("high") + reach)).alias("suspicious"))

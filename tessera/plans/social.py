@@ -120,3 +120,9 @@ def first_action_conversion(actions: DataFrame) -> DataFrame:
     overall = rates.agg(F.sum("writers") / F.sum("members")).scalar()
     return (rates.withColumn("conversion", safe_div("writers", "members")).withColumn("overall", overall)
             .where(F.col("conversion") > F.col("overall")))
+
+
+def lake_listing(actions: DataFrame) -> DataFrame:
+    """Actions, users and located actions of every date and type."""
+    return actions.groupBy(F.to_date("action_ts").alias("action_date"), "action_type").agg(
+        F.count(F.lit(1)).alias("actions"), F.count_distinct("user_id").alias("users"), F.count_if(valid_position()).alias("located"))

@@ -65,20 +65,20 @@ def _publish(spark: SparkSession, path: str, before: dict, schema: StructType, p
         raise RuntimeError(f"{path} was changed by another writer")
 
 
-def _write(rows: DataFrame, path: str, partition_by: str | None) -> dict[str, list[str]]:
-    """Write rows to a new data folder; returns the folder of each partition."""
+def _write(rows: DataFrame, path: str, partition_by: str | None, within: Sequence[str] = ()) -> dict[str, list[str]]:
+    """Write rows to a new data folder, by further columns ``within`` partitions; returns the folder of each partition."""
     folder = f"data/{uuid.uuid4().hex}"
     part = F.col(partition_by).cast("string") if partition_by else F.lit("0")
     if partition_by:
-        rows = rows.hint("rebalance", partition_by)  # one or a few files for each partition, several for a large one
-    rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{path}/{folder}")
+        rows = rows.hint("rebalance", partition_by, *within)  # one or a few files for each partition, several for a large one
+    rows.withColumn(_PART, part).write.partitionBy(_PART, *within).parquet(f"{path}/{folder}")
     return {n.removeprefix(f"{_PART}="): [f"{folder}/{n}"] for n in _names(rows.sparkSession, f"{path}/{folder}") if n.startswith(_PART)}
 
 
 def _read(spark: SparkSession, path: str, state: dict, schema: StructType, parts: Iterable[int | None] | None) -> DataFrame:
     chosen = state["parts"] if parts is None else {_NULL if p is None else str(p) for p in parts}
     folders = [f"{path}/{folder}" for part in chosen for folder in state["parts"].get(part, [])]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_current(spark: SparkSession, path: str, parts: Iterable[int | None] | None = None) -> DataFrame | None:
@@ -116,6 +116,17 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, key: Sequen
     return _read(spark, path, {"parts": parts}, updates.schema, None)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: str, within: Sequence[str] = ()) -> DataFrame:
+    """Put ``rows`` in the place of all that the partitions they belong to held, and return the new version.
+
+    The columns ``within`` only name folders inside a partition and are not kept.
+    """
+    spark, state, schema = rows.sparkSession, _state(rows.sparkSession, path), rows.drop(*within).schema
+    parts = state["parts"] | _write(rows, path, partition_by, within)
+    _publish(spark, path, state, schema, parts)
+    return _read(spark, path, {"parts": parts}, schema, None)
+
+
 def append_rows(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Add rows to the table at ``path`` without reading it, and return the rows added.
 

@@ -13,23 +13,19 @@ DELIVERY = ("restaurant_id bigint, campaign_id bigint, content string, starts_ts
             "client_id bigint")
 
 
-def followers(messages: DataFrame) -> DataFrame:
-    """Each restaurant's subscribers, once however often they subscribed."""
-    return messages.where((F.col("message_type") == "subscription") & F.col("client_id").isNotNull()).select(
-        "restaurant_id", "client_id").distinct()
+def start_promotions(messages: DataFrame, out: str, checkpoint: str, repeats_within: str = "60 days") -> StreamingQuery:
+    """Write one row to ``out`` for every promotion and client who followed its restaurant when it arrived.
 
-
-def start_promotions(messages: DataFrame, subscribers: DataFrame, out: str, checkpoint: str,
-                     repeats_within: str = "60 days") -> StreamingQuery:
-    """Write one row to ``out`` for every promotion and subscriber of its restaurant.
-
-    Only announcements that arrive while their campaign runs are delivered.  A repeated announcement is
-    delivered once, a new wording again; repeats are recognised for ``repeats_within`` after the first.
-    That also bounds the state, which holds announcements and never deliveries.
+    Promotions and subscriptions are matched as two streams, so whoever subscribes while the stream runs gets the next
+    promotion.  Only announcements that arrive while their campaign runs are delivered.  A repeated
+    announcement is delivered once, a new wording again; repeats are recognised for ``repeats_within`` after
+    the first.  The state holds subscriptions, once each, and the announcements of that time, never deliveries.
     """
-    active = messages.where((F.col("message_type") == "promotion") & (F.col("received_ts") >= F.col("starts_ts"))
-                            & (F.col("received_ts") < F.col("ends_ts")))
-    fresh = active.withColumn("received_ts", F.col("received_ts").cast("timestamp")).withWatermark(
-        "received_ts", repeats_within).dropDuplicatesWithinWatermark(PROMOTION)
-    return (fresh.select(*PROMOTION).join(subscribers, "restaurant_id").writeStream.format("parquet")
+    timed = messages.withColumn("received_ts", F.col("received_ts").cast("timestamp")).withWatermark("received_ts", repeats_within)
+    active = timed.where((F.col("message_type") == "promotion") & (F.col("received_ts") >= F.col("starts_ts")) & (F.col("received_ts") < F.col("ends_ts")))
+    fresh = active.dropDuplicatesWithinWatermark(PROMOTION).select(*PROMOTION, "received_ts")
+    followers = (timed.where((F.col("message_type") == "subscription") & F.col("client_id").isNotNull())
+                 .select(F.col("restaurant_id").alias("followed"), "client_id", F.col("received_ts").alias("since")).dropDuplicates(["followed", "client_id"]))
+    delivered = fresh.join(followers, (F.col("restaurant_id") == F.col("followed")) & (F.col("since") <= F.col("received_ts")))
+    return (delivered.select(*PROMOTION, "client_id").writeStream.format("parquet")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))

@@ -10,7 +10,7 @@ import pytest
 
 from tessera.plans.sql import reference_sql
 from tessera.sources.intake import TextSource, load_text_files, read_text_table
-from tessera.sources.io import read_stream, read_table
+from tessera.sources.io import read_stream
 from tessera.streaming import promotions
 from tests.conftest import assert_frames_match, duckdb_frame
 
@@ -45,8 +45,22 @@ def test_promotions_over_several_batches(spark, sf001, tmp_path):
         part = table.slice(start, stop - start)
         pq.write_table(pa.concat_tables([part, part.slice(0, 5)]), src / f"promo_messages-{i}.parquet")
         stream = read_stream(spark, str(src), "promo_messages", max_files_per_trigger=1)
-        followers = promotions.followers(read_table(spark, sf001, "promo_messages"))
-        promotions.start_promotions(stream, followers, f"{tmp_path}/out", f"{tmp_path}/cp").awaitTermination()
+        promotions.start_promotions(stream, f"{tmp_path}/out", f"{tmp_path}/cp").awaitTermination()
     got = spark.read.parquet(f"{tmp_path}/out").select(*promotions.PROMOTION, "client_id")
     expected = duckdb_frame(sf001, reference_sql("stream_promotions"))[[*promotions.PROMOTION, "client_id"]]
     assert_frames_match(got.toPandas(), expected)
+
+
+def test_new_followers_get_the_next_promotion(spark, sf001, tmp_path):
+    # Made-up messages: client 1 follows before the first campaign, client 2 between the two.
+    at, schema = lambda h: dt.datetime(2022, 5, 1, h), pq.read_schema(f"{sf001}/promo_messages.parquet")
+    blank = dict.fromkeys(schema.names)
+    follow = lambda i, h, client: blank | {"message_id": i, "message_type": "subscription", "restaurant_id": 9, "received_ts": at(h), "client_id": client}
+    promo = lambda i, h: blank | {"message_id": i, "message_type": "promotion", "restaurant_id": 9, "received_ts": at(h), "campaign_id": i, "content": f"c{i}",
+                                  "starts_ts": at(0), "ends_ts": at(23)}
+    (tmp_path / "src").mkdir()
+    for i, batch in enumerate([[follow(1, 1, 1)], [promo(2, 2)], [follow(3, 3, 2), follow(4, 3, 1)], [promo(5, 4), promo(6, 4) | {"ends_ts": at(3)}]]):
+        pq.write_table(pa.Table.from_pylist(batch, schema=schema), tmp_path / f"src/promo_messages-{i}.parquet")
+        promotions.start_promotions(read_stream(spark, str(tmp_path / "src"), "promo_messages"), f"{tmp_path}/out", f"{tmp_path}/cp").awaitTermination()
+    got = spark.read.schema(promotions.DELIVERY).parquet(f"{tmp_path}/out").select("campaign_id", "client_id").collect()
+    assert sorted(map(tuple, got)) == [(2, 1), (5, 1), (5, 2)]

@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pytest
 
+from tessera.jobs import social as jobs
 from tessera.operators import spatial
 from tessera.plans import social
 from tessera.session import run_dir
@@ -55,3 +56,17 @@ def test_contacts_in_a_crowd(spark, monkeypatch, crowd):
         near = sorted((metres(at[u], at[v]), v, len(of[u] & of[v])) for v in at if u != v and of[u] & of[v] and metres(at[u], at[v]) <= 1000)
         expected |= {(u, rank): contact for rank, contact in enumerate(near[:10], 1)}
     assert got == expected
+
+
+def test_lake_replaces_only_the_dates_loaded(spark, tmp_path):
+    # Made-up actions with awkward types; the second load has one date again, without one of its types.
+    types = ["message", "Message", " spaced ", "", "a/b=c", "0012", "2022-01-01", None]
+    day, schema = dt.datetime(2022, 1, 1), "action_id long, action_type string, action_ts timestamp_ntz, user_id long, lat double, lon double"
+    rows = [(10 * d + i, t, day + dt.timedelta(days=d), 1, 1.0, 999.0) for d in range(3) for i, t in enumerate(types)]
+    lake = str(tmp_path / "lake")
+    assert {tuple(r) for r in jobs.store_actions(spark.createDataFrame(rows + rows[:5], schema), lake).collect()} == set(rows)
+    again = [(99, "join", day + dt.timedelta(days=1), 2, None, None)]
+    left = {tuple(r) for r in jobs.store_actions(spark.createDataFrame(again, schema), lake).collect()}
+    assert left == {r for r in rows if r[2] != again[0][2]} | set(again)
+    second = jobs.read_actions_of(spark, lake, dt.date(2022, 1, 2))
+    assert [tuple(r) for r in second.collect()] == again and len(second.inputFiles()) == 1
