@@ -1,12 +1,12 @@
 """Group documents that share most of their word shingles.
 
 Two documents link when the Jaccard similarity of their sets of five-word shingles is at least
-LEAST_SHARED percent.  The search is exact:
+LEAST_SHARED percent.  But for step 2 the search is exact:
 
 1. Documents with equal sets form a class; only the smallest doc_id of a class is compared.
 2. A hashed sample of each set shows which documents share much with any other; most do not and drop
-   out.  (A document that links keeps 75% of its shingles in another set; that under a quarter of its
-   sample is found elsewhere has a chance below one in 10**8.)
+   out.  (A document that links keeps 75% of its shingles in another set; that under a fifth of its
+   sample is found elsewhere has a chance of about one in 10**8.)
 3. The universe of shingles is cut into segments, about one per shingle of a set of the smallest size
    in its band of sizes.  If two sets link, at most a third of the larger number of shingles differ,
    so some of their segments hold equal, non-empty subsets.  Small sets could have all their shingles
@@ -34,6 +34,8 @@ from tessera.session import ensure_checkpoint_dir
 LEAST_SHARED = 75
 #: Expected shingles in a sample: this many to twice as many.
 SAMPLE = 32
+#: Bits of a shingle's hash in a sample, and of a signature.  Two that meet only make documents be compared in vain.
+SAMPLE_BITS = SIGNATURE_BITS = 48
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 1 << 20
 _COLUMNS_AT_ONCE = 2048
 #: log2 of the size from which sets are cut into segments; smaller ones are compared by single shingles.
@@ -68,10 +70,10 @@ def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, shingles, offsets in _shingle_sets(batch):
             sizes = np.diff(offsets)
             level = np.floor(np.log2(np.maximum(sizes / SAMPLE, 1))).astype(np.int64)
-            limit = np.int64(1) << (62 - level)
+            limit = np.int64(1) << (SAMPLE_BITS - level)
             wider = np.where((level > 0) & (0.75 * sizes < SAMPLE * 2.0 ** level), 2 * limit, limit)
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            short = (shingles >> np.uint64(2)).astype(np.int64)
+            short = (shingles >> np.uint64(64 - SAMPLE_BITS)).astype(np.int64)
             chosen = short < wider[owner]
             counted = np.bincount(owner[short < limit[owner]], minlength=len(sizes))
             at = np.searchsorted(owner[chosen], np.arange(len(sizes) + 1))
@@ -108,7 +110,7 @@ def segment_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             # Shingles are in ascending order, so a segment's are side by side.
             begins = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(segment.view(np.int64), prepend=-1) != 0))
             subset = np.add.reduceat(mix(values + np.uint64(3)), begins) if len(begins) else values
-            signature = mix(subset + mix(segment[begins] * np.uint64(64) + band[owner[begins]]))
+            signature = mix(subset + mix(segment[begins] * np.uint64(64) + band[owner[begins]])) >> np.uint64(64 - SIGNATURE_BITS)
             at = np.searchsorted(owner[begins], np.append(used, len(sizes)))
             spare = np.diff(at) - (sizes[used] // 3 + 1)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(used)), pa.array(np.full(len(used), up)), pa.array(spare),
@@ -175,7 +177,7 @@ def _remaining_links(lists: DataFrame, sets: DataFrame, linked: DataFrame) -> Da
                   .where("low < high").select("signature", "first"))
     near = placed.join(open_lists, "signature").select("doc_id", "component", "first").distinct().checkpoint()
     groups = connected_components(near.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    members = near.select("doc_id", "component").distinct().join(groups, "doc_id").join(sets, "doc_id")
+    members = near.select("doc_id", "component").distinct().join(groups, "doc_id").join(sets.where(probable_members(near.select("doc_id"))("doc_id")), "doc_id")
     parts = members.groupBy("group", "component").agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("volume"))
     blocks = lambda docs, volume: F.ceil(F.greatest(docs / BLOCK_DOCUMENTS, volume / BLOCK_SHINGLES)).cast("int")
     plan = (parts.groupBy("group").agg(F.max(F.struct("docs", "component", "volume")).alias("main"), F.sum("docs").alias("docs"), F.sum("volume").alias("volume"))
@@ -204,9 +206,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     classes = (profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")))
 
     sampled = profiles.where("doc_id is not null").select("doc_id", "set_a", "counted", "sample_limit", F.explode("sample").alias("shingle"))
-    elsewhere = sampled.groupBy("shingle").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).where("low < high").select("shingle")
-    candidates = (sampled.where("shingle < sample_limit").select("doc_id", "counted", "shingle").join(elsewhere, "shingle", "left_semi")
-                  .groupBy("doc_id", "counted").agg(F.count(F.lit(1)).alias("found")).where("4 * found >= counted")
+    of_set = F.shiftright("set_a", 32).cast("int")  # 32 bits tell the sets that hold a shingle apart
+    elsewhere = sampled.groupBy("shingle").agg(F.min(of_set).alias("low"), F.max(of_set).alias("high")).where("low < high").select("shingle")
+    candidates = (sampled.where("shingle < sample_limit").select("doc_id", "shingle").join(elsewhere, "shingle", "left_semi")
+                  .groupBy("doc_id").agg(F.count(F.lit(1)).alias("found")).join(profiles.select("doc_id", "counted").distinct(), "doc_id").where("5 * found >= counted")
                   .join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id").checkpoint())
     sets = (texts.where(probable_members(candidates)("doc_id")).join(candidates, "doc_id", "left_semi")
             .mapInArrow(full_sets, "doc_id long, n_shingles long, shingles array<bigint>").checkpoint())
