@@ -90,8 +90,9 @@ def known_spans(text: Column) -> Column:
 
 def other_strings(text: Column, known: Column) -> Column:
     """Long strings of encoding characters outside the known spans, numbers left out."""
-    return F.filter(_spans("random", find_all(text, CANDIDATE)), lambda s: ~s["match"].rlike(r"^[0-9_/+-]+$") & ~F.exists(
-        known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    strings = F.filter(_spans("random", find_all(text, CANDIDATE)), lambda s: ~s["match"].rlike(r"^[0-9_/+-]+$"))
+    apart = F.filter(strings, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    return F.when(F.size(known) > 0, apart).otherwise(strings)
 
 
 def encoding(value: Column) -> Column:
@@ -154,7 +155,8 @@ def evidence_limits(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFr
     put above it by chance are at most ``false_share`` of those found above it.
     """
     text = F.coalesce("text", F.lit(""))
-    tested = (docs.where(text.rlike(CANDIDATE)).select(F.explode(other_strings(text, known_spans(text))).alias("span"))
+    tested = (docs.where(text.rlike(CANDIDATE)).select(text.alias("text"), known_spans(text).alias("known"))  # a column, so found once for each text
+              .select(F.explode(other_strings(F.col("text"), F.col("known"))).alias("span"))
               .select(randomness(F.col("span.match")).alias("r"))
               .groupBy("r.stratum", F.least(F.floor(F.col("r.evidence") * 4), F.lit(4000)).alias("step")).agg(F.count(F.lit(1)).alias("count")))
     above = F.expr("sum(count) over (partition by stratum order by step desc)")
