@@ -5,7 +5,7 @@ paragraphs' vectors, so the order of paragraphs does not matter, and a paragraph
 deleted by adding or subtracting its own fingerprint.  A vector has two parts:
 
 * four 64-bit numbers, summed modulo 2**64, which tell whether two multisets of paragraphs are equal;
-* 256 small counters, summed modulo 2**16, into which the paragraph's word triples are
+* 256 counters, summed modulo 2**32, into which the paragraph's word triples are
   counted with random signs.  Counters of different triples cancel out on average, so the distance of
   two fingerprints tells how much text they share.
 """
@@ -21,7 +21,7 @@ from tessera.llm.texthash import mix, range_hashes, shingle_hashes, text_slices,
 
 EXACT_LANES = 4
 COUNTERS = 256
-WIDTH = 8 * EXACT_LANES + 2 * COUNTERS
+WIDTH = 8 * EXACT_LANES + 4 * COUNTERS
 
 
 def _fingerprints(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -42,7 +42,7 @@ def _fingerprints(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     triples, at = shingle_hashes(words, firsts, 3)
     counter = owner[at] * COUNTERS + (triples % np.uint64(COUNTERS)).astype(np.int64)
     signs = np.where(triples >> np.uint64(63), 1.0, -1.0)
-    counters = np.bincount(counter, signs, rows * COUNTERS).astype(np.int64).astype(np.uint16)
+    counters = np.bincount(counter, signs, rows * COUNTERS).astype(np.int64).astype(np.uint32)
     return np.hstack([exact.view(np.uint8), counters.reshape(rows, COUNTERS).view(np.uint8)])
 
 
@@ -52,7 +52,7 @@ def _to_hex(raw: np.ndarray) -> pa.Array:
 
 def _lanes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(b"".join(bytes.fromhex(x) if x else bytes(WIDTH) for x in column.to_pylist()), np.uint8).reshape(len(column), WIDTH)
-    return (np.ascontiguousarray(raw[:, :8 * EXACT_LANES]).view(np.uint64), np.ascontiguousarray(raw[:, 8 * EXACT_LANES:]).view(np.uint16))
+    return (np.ascontiguousarray(raw[:, :8 * EXACT_LANES]).view(np.uint64), np.ascontiguousarray(raw[:, 8 * EXACT_LANES:]).view(np.uint32))
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -87,8 +87,8 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     @F.arrow_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         (exact_a, counters_a), (exact_b, counters_b) = _lanes(a), _lanes(b)
-        apart = ((counters_a - counters_b).view(np.int16).astype(np.float64) ** 2).sum(axis=1)
-        size = sum((c.view(np.int16).astype(np.float64) ** 2).sum(axis=1) for c in (counters_a, counters_b))
+        apart = ((counters_a - counters_b).view(np.int32).astype(np.float64) ** 2).sum(axis=1)
+        size = sum((c.view(np.int32).astype(np.float64) ** 2).sum(axis=1) for c in (counters_a, counters_b))
         alike = np.clip(1 - apart / np.maximum(size, 1), 0, 1)
         return pa.array(np.where((exact_a == exact_b).all(axis=1), 1.0, np.where(size > 0, alike, 0.0)))
     return compare(first, second)

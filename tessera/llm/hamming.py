@@ -59,7 +59,7 @@ def search(ids: np.ndarray, codes: np.ndarray, queries: np.ndarray, own_ids: np.
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, seed: int = 0) -> DataFrame:
     """(query_id, rank, neighbour_id, distance) for every query; both tables have id and code.
 
-    All codes have the same length.  Rows with a null id or code are neither queries nor
+    All codes have the same length, an id has one code, and repeated rows count once.  Rows with a null id or code are neither queries nor
     neighbours; a query never finds rows of its own id; with fewer than k other codes it gets all of
     them.  Codes lie in shards by hash; each query searches every shard, and the k best of each
     are merged.
@@ -76,6 +76,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, see
                           .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>")))))
 
     def search_cell(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.drop_duplicates(["is_query", "id", "code"])  # repeated rows have the same shard and block
         asked, held = cell[cell["is_query"]], cell[~cell["is_query"]]
         if asked.empty or held.empty:
             return pd.DataFrame({"query_id": [], "neighbour_id": [], "distance": []})

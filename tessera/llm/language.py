@@ -96,8 +96,9 @@ class LanguageModel:
     def label(self, texts: pa.Array) -> pa.StructArray:
         """Struct of language (``und`` without letters), score and whether the label is accepted."""
         chances, lettered = self.probabilities(texts)
+        lettered &= bool(self.languages)
         names = np.array([*self.languages, UNDETERMINED], dtype=object)
-        best = np.where(lettered, chances.argmax(axis=1) if len(chances) else 0, len(self.languages))
+        best = np.where(lettered, chances.argmax(axis=1) if chances.size else 0, len(self.languages))
         score = np.where(lettered, chances.max(axis=1, initial=0), 0.0)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score, pa.float64()),
                                            pa.array(lettered & (score >= self.accepted_from))], ["lang_pred", "score", "accepted"])
@@ -129,11 +130,11 @@ def train(labelled: DataFrame, seed: int = 0, **sample) -> LanguageModel:
     """Learn from the columns text and lang (doc_id only draws the sample).
 
     A fifth of the passages is held back to set how sharp the probabilities are and which ones to
-    reject.  Raises ValueError without a labelled text.
+    reject.  Without a labelled text the model knows no language and labels all texts ``und``.
     """
     table = training_passages(labelled, **sample).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     if not len(table):
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel((), np.zeros((0, BUCKETS), np.float32), 1.0, 0.0)
     rng = np.random.default_rng(seed)
     languages, answers = np.unique(table["lang"].to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
     examples = []

@@ -7,6 +7,8 @@ hold a fixed budget of padded tokens.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,9 +61,10 @@ def best_boundaries(longest: np.ndarray, counts: np.ndarray, buckets: int) -> li
     return boundaries[::-1]
 
 
-def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, token_budget: int = TOKEN_BUDGET, seed: int = 0) -> DataFrame:
+def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, token_budget: int = TOKEN_BUDGET, seed: int = 0,
+         keep: Sequence[str] = ()) -> DataFrame:
     """One row per document: ``doc_id``, its ``length``, ``bucket``, ``padded_length``, ``batch``
-    and ``slot``.
+    and ``slot``, and the columns ``keep``.
 
     A batch holds token_budget // padded_length documents of its bucket, or one that is longer
     than the budget by itself; only the last batch of a bucket may be short.  Documents are dealt
@@ -69,7 +72,7 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, token_budget:
     repeated rows get a slot each; an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lengths = docs.select("doc_id", length.cast("long").alias("length")).checkpoint()
+    lengths = docs.select("doc_id", length.cast("long").alias("length"), *keep).checkpoint()
     histogram = length_histogram(lengths).toPandas()
     boundaries = best_boundaries(histogram["longest"].to_numpy(np.int64), histogram["count"].to_numpy(np.int64), buckets) or [0]
     held = np.bincount(np.searchsorted(boundaries, histogram["longest"]), histogram["count"], len(boundaries))
@@ -89,7 +92,7 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, token_budget:
     return (placed.withColumn("inside", inside).join(cells, ["bucket", "cell"])
             .withColumn("position", F.col("offset") + F.col("inside"))
             .select("doc_id", "length", "bucket", per_bucket(boundaries).alias("padded_length"),
-                    F.floor(F.col("position") / capacity).alias("batch"), F.pmod("position", capacity).alias("slot")))
+                    F.floor(F.col("position") / capacity).alias("batch"), F.pmod("position", capacity).alias("slot"), *keep))
 
 
 def length_buckets(spark: SparkSession, root: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import hamming, jaccard, language, mixing, packing, pseudonyms, secret_scan
 from tessera.llm.fingerprints import fingerprint, likeness, with_paragraphs, without_paragraphs
 from tessera.llm.words import word_count
@@ -156,8 +158,8 @@ def test_language_of_odd_rows(spark, sf001):
     assert {i for i, f in got.items() if f["lang_pred"] == "und"} == {1, 2, 7, 11}
     assert all(0 <= f["score"] <= 1 for f in got.values())
     assert language.accepted_documents(docs, model).columns == docs.columns
-    with pytest.raises(ValueError):
-        language.train(docs.limit(0))
+    unlearned = language.train(docs.limit(0))
+    assert [tuple(r["f"]) for r in docs.select(language.identified(docs, unlearned).alias("f")).distinct().collect()] == [("und", 0.0, False)]
 
 
 def test_fingerprints_add_up(spark):
@@ -272,3 +274,40 @@ def test_a_secret_that_begins_another_hides_both(spark):
     # Made-up credentials.
     docs = spark.createDataFrame([(1, "token=abc123 and token=abc123456 end")], "doc_id long, text string")
     assert secret_scan.redacted(docs).first()["text"] == "token=<secret> and token=<secret> end"
+
+
+def test_nearest_codes_of_repeated_rows(spark, odd):
+    once = spark.read.parquet(f"{odd}/embeddings.parquet").select(F.col("vec_id").alias("id"), hamming.sign_code("embedding").alias("code")).dropDuplicates(["id"])
+    found = lambda codes: {tuple(r) for r in hamming.nearest_codes(codes, codes.where("id % 50 = 0")).collect()}
+    assert found(once) == found(once.unionByName(once)) and hamming.nearest_codes(once.limit(0), once.limit(0)).count() == 0
+
+
+def test_likeness_follows_the_shared_words(spark):
+    rng = np.random.default_rng(9)
+    words = [f"w{i}" for i in rng.permutation(4000)]
+    # Made-up texts: equal up to a share of their words, and long repetitive ones with two thirds of the words.
+    pairs = [(" ".join(words[:3000]), " ".join(words[:3000 - n] + words[3000:3000 + n // 3] * 3)) for n in (0, 300, 900)]
+    pairs += [("same " * n, "same " * (2 * n // 3)) for n in (300, 65_538, 200_000)]
+    alike = [r[0] for r in spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i long, a string, b string").select(
+        "i", fingerprint("a").alias("a"), fingerprint("b").alias("b")).orderBy("i").select(likeness("a", "b")).collect()]
+    assert alike[0] == 1 and 0.8 < alike[1] < 1 and 0.5 < alike[2] < alike[1] and all(0.8 < a < 1 for a in alike[3:])
+
+
+def test_a_text_full_of_hashes_takes_little_time(spark):
+    hashes = [f"{i:040x}" for i in range(5000)]  # made-up hexadecimal runs
+    docs = spark.createDataFrame([(1, " ".join(f"{h} Qw7Zr{h[-4:]}Kp2xYt9mGh4Lz" for h in hashes))], "doc_id long, text string")
+    started = time.monotonic()
+    assert secret_scan.with_secrets(docs).select(F.size("base")).first()[0] == 5000 and time.monotonic() - started < 60
+
+
+@pytest.mark.parametrize("rows", [0, 2])
+def test_batches_of_the_pipeline_hold_their_texts(spark, sf0001, tmp_path, rows):
+    """All documents twice, or none at all."""
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    (docs.unionByName(docs) if rows else docs.limit(0)).write.parquet(f"{tmp_path}/documents.parquet")
+    batches = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    assert {"bucket", "batch", "slot", "text"} <= set(batches.columns) and bool(len(batches)) == bool(rows)
+    assert all(len(WORD.findall(text or "")) == length for text, length in zip(batches["text"], batches["length"]))
+    if rows:
+        batch = batches[(batches["bucket"] == batches["bucket"].max()) & (batches["batch"] == 0)]
+        assert batch["length"].max() <= batch["padded_length"].iloc[0] and sorted(batch["slot"]) == list(range(len(batch)))
