@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Deal the documents to padded batches."""
-    return packing.pack(docs, word_count("text"))
+    """Deal the documents to padded batches, which hold their texts."""
+    return packing.pack(docs, word_count("text"), keep=["text"])
 
 
 STAGES = [
