@@ -22,9 +22,10 @@ def clean_listings(spark: SparkSession, root: str, out: str | None = None) -> Da
 
     They are written to ``<out>/listings``, and the rows that each rule lost to ``<out>/rule_attrition``.
     """
-    raw, out = _raw(spark, root), out or run_dir(spark, "listings")
-    write_table(listings.listing_rule_attrition(raw), f"{out}/rule_attrition")
-    return write_table(listings.clean_listings(raw), f"{out}/listings")
+    out = out or run_dir(spark, "listings")
+    clean, attrition = listings.clean_with_attrition(_raw(spark, root))
+    write_table(attrition, f"{out}/rule_attrition")
+    return write_table(clean, f"{out}/listings")
 
 
 def listing_price_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -40,26 +40,6 @@ def corr_with(df: DataFrame, target: str, features: Sequence[str], label: str =
     return wide.selectExpr(f"stack({len(features)}, {pairs}) as ({label}, pairs, r)")
 
 
-def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r for every pair ``x < y`` (by name) with nulls dropped pair by pair.
-
-    Each row is stacked into one ``(x, y, x value, y value)`` row per pair, and a single
-    grouped aggregate computes every pair's statistics; the map-side partial aggregate leaves
-    one row per pair and partition to shuffle.  (One wide global aggregate with four
-    statistics per pair grows too large for generated code once there are many columns.)
-    Every pair appears, with 0 pairs and a null r when it has no complete row.
-    """
-    names = sorted(cols)
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    rows = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(a).cast("double").alias("_xv"),
-                              F.col(b).cast("double").alias("_yv")) for a, b in pairs])
-    stats = (df.select(F.inline(rows)).groupBy("x", "y")
-             .agg(complete_pairs("_xv", "_yv").alias("pairs"), pearson("_xv", "_yv").alias("r")))
-    every = df.sparkSession.createDataFrame(pairs, "x string, y string")
-    out = every.join(F.broadcast(stats), ["x", "y"], "left")
-    return out.select("x", "y", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"), "r")
-
-
 def rate_by_segment(df: DataFrame, dimensions: Sequence[str], flag: str) -> DataFrame:
     """For each dimension and each of its non-null values: rows, the flag's sum and its mean.
 

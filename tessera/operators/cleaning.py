@@ -25,11 +25,6 @@ def fill_group_median(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     return joined.withColumn(col, F.coalesce(F.col(col), F.col("_fill").cast(dict(df.dtypes)[col]))).select(*df.columns)
 
 
-def global_median(df: DataFrame, col: str):
-    """The exact median of ``col`` over the current rows, fetched as a Python number."""
-    return exact_quantile_values(df, col, {"m": 0.5})["m"]
-
-
 def fill_by_ratio(df: DataFrame, target: str, basis: str) -> DataFrame:
     """Null ``target`` becomes ``basis / k`` with ``k = mean(basis) / mean(target)`` over the rows
     that have a target.  ``k`` comes from a one-row aggregate fetched as a literal."""
@@ -81,16 +76,29 @@ def _fill_value(df: DataFrame, rule: Rule, median) -> Column:
 
 
 def rule_medians(df: DataFrame, rules: Sequence[Rule]) -> list:
-    """The fill value each rule uses (``None`` for rules without a fill), computed in order over
-    the survivors of the earlier rules.  Columns without nulls need none and are not looked at."""
-    medians, current = [], df
-    gaps = df.agg(F.lit(0), *[F.count_if(F.col(r.column).isNull()).alias(r.column) for r in rules if r.fill]).first()
-    for rule in rules:
-        median = global_median(current, rule.column) if rule.fill and gaps[rule.column] else None
-        if rule.fill and median is not None:
-            current = current.withColumn(rule.column, _fill_value(current, rule, median))
-        medians.append(median)
-        current = current.where(rule.predicate())
+    """The fill value of each rule (``None`` for rules without a fill): the exact median over the
+    survivors of the earlier rules.  Columns without nulls need none and are not looked at.
+
+    All medians are searched at once, on the assumption that filled values pass their own rule.
+    Where one doesn't, the later medians are searched again without the rows that it loses.
+    """
+    medians, types, start = [None] * len(rules), dict(df.dtypes), 0
+    gaps = df.agg(F.lit(0), *[F.count_if(F.col(c).isNull()).alias(c) for c in {r.column for r in rules if r.fill}]).first()
+    while start < len(rules):
+        current, wanted, reached, end = apply_rules(df, rules[:start], medians[:start]), {}, F.lit(True), start
+        while end < len(rules) and rules[end].column not in {rules[i].column for i in wanted}:
+            rule = rules[end]
+            passes = rule.predicate()
+            if rule.fill and gaps[rule.column]:
+                wanted[end] = F.when(reached, F.col(rule.column))
+                passes = passes | F.col(rule.column).isNull()
+            reached, end = reached & passes, end + 1
+        if wanted:
+            found = exact_quantile_values(current, wanted)
+            kept = df.sparkSession.range(1).select(*[rules[i].predicate(F.lit(found[i]).cast(types[rules[i].column])).alias(str(i)) for i in wanted]).first()
+            end = next((i + 1 for i in wanted if not kept[str(i)]), end)
+            medians[start:end] = [found.get(i) for i in range(start, end)]
+        start = end
     return medians
 
 

@@ -158,13 +158,10 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     tagged = join_on(rows, q, by, broadcast_right=glob)
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    agg = tagged.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
-        F.first("q3").alias("q3"), F.first("iqr").alias("iqr"),
-        F.min(F.when(F.col("_v") >= lo_fence, F.col("_v"))).alias("whisker_lo"),
-        F.max(F.when(F.col("_v") <= hi_fence, F.col("_v"))).alias("whisker_hi"))
-    out = join_on(tagged.select(*by, "_v"), agg, by, broadcast_right=glob)
-    outside = (F.col("_v") < F.col("whisker_lo")) | (F.col("_v") > F.col("whisker_hi"))
-    res = out.groupBy(*by, "n", "q1", "median", "q3", "iqr", "whisker_lo", "whisker_hi").agg(
-        F.count_if(outside).alias("outliers"))
+    # The whiskers are the outermost values within the fences, so what lies beyond one lies beyond the other.
+    res = tagged.groupBy(*by, "q1", "median", "q3", "iqr").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("_v") >= lo_fence, F.col("_v"))).alias("whisker_lo"),
+        F.max(F.when(F.col("_v") <= hi_fence, F.col("_v"))).alias("whisker_hi"),
+        F.count_if((F.col("_v") < lo_fence) | (F.col("_v") > hi_fence)).alias("outliers"))
+    res = res.select(*by, "n", "q1", "median", "q3", "iqr", "whisker_lo", "whisker_hi", "outliers")
     return res.drop(GLOBAL_KEY) if glob else res

@@ -9,6 +9,7 @@ entry, and every size takes the same path.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ from tessera.operators.keys import GLOBAL_KEY, join_on, with_global_key
 from tessera.session import ensure_checkpoint_dir
 
 RANGE_VALUES = 100_000
+#: Steps of a histogram that is refined; each pass sends at most so many rows per quantile to the driver.
+BINS = 2048
 
 
 def _ranged(distinct: DataFrame, by: list[str], value: str) -> DataFrame:
@@ -88,8 +91,46 @@ def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Mapping
     return found.select(*([] if glob else by), *columns)
 
 
-def exact_quantile_values(df: DataFrame, value: str, probs: Mapping[str, float]) -> dict[str, float | None]:
-    """Exact interpolated quantiles of one column over all rows, as Python numbers -- for values
-    that feed back into a plan as literals (fills, limits).  Only the answers reach the driver."""
-    row = group_quantiles(df, [], value, probs).first()
-    return row.asDict() if row else {alias: None for alias in probs}
+def exact_quantile_values(df: DataFrame, values: Mapping[str, Column], prob: float = 0.5) -> dict[str, float | None]:
+    """An exact interpolated quantile of each expression over its non-null values, as Python numbers
+    -- for values that feed back into a plan as literals (fills, limits).
+
+    All are found together by refining a histogram: each pass counts the values in ``BINS`` equal
+    steps between two known ones and goes on inside the step that holds the wanted rank, until that
+    is a single value.  A pass shuffles one row per step and partition, whatever the number of
+    distinct values; two to four passes do for most data.
+    """
+    table = df.select(*[v.cast("double").alias(f"_{i}") for i, v in enumerate(values.values())])
+    edges = table.agg(*[F.struct(F.count(c).alias("rows"), F.min(c).alias("low"), F.max(c).alias("high"), (F.min(c) == F.max(c)).alias("found")).alias(c)
+                        for c in table.columns]).first()
+    # (column, rank) -> the values between which it lies, and its rank among those
+    places = {(c, rank): (edges[c], rank) for c in table.columns if edges[c]["rows"]
+              for rank in (math.floor(prob * (edges[c]["rows"] - 1)), math.ceil(prob * (edges[c]["rows"] - 1)))}
+    while wide := sorted({(c, step["low"], step["high"]) for (c, _), (step, _) in places.items() if not step["found"]}):
+        cells = F.array(*[F.struct(F.lit(i).alias("search"), F.when(F.col(c).between(low, high), _bin(F.col(c), low, high)).alias("bin"), F.col(c).alias("value"))
+                          for i, (c, low, high) in enumerate(wide)])
+        steps = (table.select(F.inline(cells)).where("bin is not null").groupBy("search", "bin")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"), (F.min("value") == F.max("value")).alias("found"))
+                 .collect())
+        steps.sort(key=lambda step: (step["search"], step["bin"]))
+        for (c, rank), (step, left) in places.items():
+            if not step["found"]:
+                search = wide.index((c, step["low"], step["high"]))
+                for inner in (s for s in steps if s["search"] == search):
+                    if left < inner["rows"]:
+                        places[c, rank] = (inner, left)
+                        break
+                    left -= inner["rows"]
+    out = {}
+    for alias, c in zip(values, table.columns):
+        position = prob * (edges[c]["rows"] - 1)
+        low, high = (places[c, rank][0]["low"] if edges[c]["rows"] else None for rank in (math.floor(position), math.ceil(position)))
+        out[alias] = low if low is None or low == high else low + (high - low) * (position - math.floor(position))
+    return out
+
+
+def _bin(value: Column, low: float, high: float) -> Column:
+    """The step of a value between two others, which have steps of their own, so that each pass narrows the search."""
+    scale = BINS / ((high / 2 - low / 2) or 1.0)
+    inner = F.floor(F.least(F.lit(float(BINS)), (value / 2 - F.lit(low / 2)) * F.lit(scale)))
+    return F.when(value == low, -1).when(value == high, BINS + 1).otherwise(inner)

@@ -16,6 +16,7 @@ from tessera.operators.profiling import histogram
 from tessera.operators.ranking import group_quantiles
 from tessera.operators.relational import top_n_per_group
 from tessera.operators.stats import welch_tests
+from tessera.session import ensure_checkpoint_dir
 
 USAGE_COLUMNS = ["user_id", "month", "calls", "minutes", "messages", "mb_used"]
 BILL_COLUMNS = ["user_id", "month", "tariff", "city", "calls", "minutes", "messages", "mb_used",
@@ -132,8 +133,13 @@ def _medians(df: DataFrame, by: list[str], measures: list[str]) -> DataFrame:
 
 def plan_usage_stats(bills: DataFrame) -> DataFrame:
     """Mean, sample standard deviation and exact median of minutes, messages, megabytes and
-    revenue per plan and month."""
+    revenue per plan and month.
+
+    The bills are kept in the shared folder for the time of the run, as means and medians both read them.
+    """
     measures = ["minutes", "messages", "mb_used", "revenue"]
+    ensure_checkpoint_dir(bills.sparkSession)
+    bills = bills.select("tariff", "month", *measures).checkpoint()
     aggs = [F.count(F.lit(1)).alias("user_months")]
     for m in measures:
         aggs += [F.avg(m).alias(f"{m}_mean"), F.stddev_samp(m).alias(f"{m}_std")]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalar import (encode_ordinal, normalize_locality, position_class,
                                       round_half_even, safe_div, weekday_monday0)
-from tessera.operators.aggregates import corr_matrix, corr_with, pearson
+from tessera.operators.aggregates import corr_with, pearson
 from tessera.operators.cleaning import Rule, apply_rules, fill_by_ratio, repair_scale, rule_attrition, rule_medians
+from tessera.operators.correlation import corr_matrix
 from tessera.operators.keys import join_on
 from tessera.operators.profiling import box_stats, null_counts, pair_density
 from tessera.operators.ranking import group_quantiles
@@ -66,6 +67,13 @@ def listing_rule_attrition(raw: DataFrame) -> DataFrame:
     return rule_attrition(prepared, RULES, rule_medians(prepared, RULES))
 
 
+def clean_with_attrition(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`clean_listings` and :func:`listing_rule_attrition` with the medians searched once."""
+    prepared = prepare_listings(raw)
+    medians = rule_medians(prepared, RULES)
+    return apply_rules(prepared, RULES, medians), rule_attrition(prepared, RULES, medians)
+
+
 def with_features(clean: DataFrame) -> DataFrame:
     """The cleaned rows plus price per m², calendar parts, floor class and code, and distance
     from the centre in whole kilometres (half to even; unknown distance becomes 0)."""

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import ranking
 
@@ -53,7 +54,25 @@ def test_global_quantiles(spark, monkeypatch, range_values):
 def test_one_value_dominates(spark, monkeypatch):
     monkeypatch.setattr(ranking, "RANGE_VALUES", 10)
     df = spark.range(200_000).selectExpr("if(id % 100 = 0, id, 7.0D) AS v")
-    got = ranking.exact_quantile_values(df, "v", {"median": 0.5, "p995": 0.995})
     values = [float(i) if i % 100 == 0 else 7.0 for i in range(200_000)]
+    got = ranking.group_quantiles(df, [], "v", {"median": 0.5, "p995": 0.995}).first().asDict()
     assert got == pytest.approx({"median": 7.0, "p995": float(np.percentile(values, 99.5))})
-    assert ranking.exact_quantile_values(df.limit(0), "v", {"median": 0.5}) == {"median": None}
+
+
+@pytest.mark.parametrize("bins", [64, ranking.BINS])
+@pytest.mark.parametrize("prob", [0.0, 0.5, 0.37, 1.0])
+def test_quantiles_by_refining_a_histogram(spark, monkeypatch, bins, prob):
+    monkeypatch.setattr(ranking, "BINS", bins)
+    rng = random.Random(3)
+    rows = [(rng.choice([0.1, 0.2, None, 5.0]), rng.lognormvariate(0, 5), rng.randint(-3, 3), None, 1.3) for _ in range(501)]
+    rows += [(1e300, -1e300, 4, None, 1.3), (-1e-300, 1e300, 4, None, 1.3)]
+    df = spark.createDataFrame(rows, "ties double, wide double, whole int, empty double, same double")
+    got = ranking.exact_quantile_values(df, {c: F.col(c) for c in df.columns}, prob)
+    for name, values in zip(df.columns, zip(*rows)):
+        known = [v for v in values if v is not None]
+        assert got[name] == (pytest.approx(float(np.percentile(known, 100 * prob)), rel=1e-12) if known else None), name
+
+
+def test_infinite_values_are_ranked(spark):
+    df = spark.createDataFrame([(float("-inf"),), (1.0,), (2.0,), (float("inf"),), (float("inf"),)], "v double")
+    assert ranking.exact_quantile_values(df, {"v": F.col("v")}) == {"v": 2.0}
