@@ -27,10 +27,8 @@ TRAINING_PASSAGES = 8000
 PASSAGE_CHARACTERS = 300
 BATCHES, BATCH = 800, 32
 LEARNING_RATE = 2.0
-#: Share of rightly labelled validation passages that score below the limit of acceptance.
+#: Share of rightly labelled validation texts that score below the limit of acceptance.
 REJECTED_SHARE = 0.001
-#: The limit is never higher, so that a text in two known languages is not rejected.
-REJECTED_BELOW_AT_MOST = 0.4
 
 _letters: list[np.ndarray] = []
 
@@ -130,7 +128,8 @@ def train(labelled: DataFrame, seed: int = 0, **sample) -> LanguageModel:
     """Learn from the columns text and lang (doc_id only draws the sample).
 
     A fifth of the passages is held back to set how sharp the probabilities are and which ones to
-    reject.  Without a labelled text the model knows no language and labels all texts ``und``.
+    reject.  The limit is set on these passages and on texts joined from two of them, since a text in
+    two known languages is not to be rejected.  Without a labelled text the model knows no language and labels all texts ``und``.
     """
     table = training_passages(labelled, **sample).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     if not len(table):
@@ -171,10 +170,13 @@ def train(labelled: DataFrame, seed: int = 0, **sample) -> LanguageModel:
 
     sharpness = min((0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0), key=loss)
     sharp = LanguageModel(model.languages, model.scores, sharpness, 0.0)
-    chances, _ = sharp.probabilities(texts)
-    right = chances.argmax(axis=1) == truth
+    other = rng.permutation(len(held))
+    joined = pa.array([f"{one} {two}" for one, two in zip(texts.to_pylist(), texts.take(pa.array(other)).to_pylist())], texts.type)
+    chances = np.concatenate([sharp.probabilities(texts)[0], sharp.probabilities(joined)[0]])
+    found = chances.argmax(axis=1)
+    right = (found == np.tile(truth, 2)) | (found == np.concatenate([truth, truth[other]]))
     limit = float(np.quantile(chances.max(axis=1)[right], REJECTED_SHARE)) if right.any() else 0.0
-    return LanguageModel(sharp.languages, sharp.scores, sharpness, min(limit, REJECTED_BELOW_AT_MOST))
+    return LanguageModel(sharp.languages, sharp.scores, sharpness, limit)
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> Column:

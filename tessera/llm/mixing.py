@@ -19,8 +19,7 @@ from tessera.session import ensure_checkpoint_dir
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 CELL_DOCUMENTS = 4096
-#: With up to so many sources (a name and a few numbers each) their table is sent to the texts; with more,
-#: both are shuffled.
+#: Numbers of so many sources at most (a name and a few numbers each) are sent to the documents.
 BROADCAST_SOURCES = 50_000
 
 
@@ -53,6 +52,19 @@ def sized(docs: DataFrame, seed: int = 0) -> DataFrame:
                        word_count("text").alias("size"), F.struct(*docs.columns).alias("row"))
 
 
+def _with_source(rows: DataFrame, sources: DataFrame, count: int) -> DataFrame:
+    """Join the numbers of each row's source to it.
+
+    Dealt by source, the rows of a large one would meet in one task, so the numbers of the largest sources
+    are sent to the rows.  Only rows of sources beyond the BROADCAST_SOURCES largest are dealt by source.
+    """
+    if count <= BROADCAST_SOURCES:
+        return rows.join(F.broadcast(sources), "key")
+    largest = sources.orderBy(F.col("docs").desc(), "key").limit(BROADCAST_SOURCES)
+    small = rows.join(F.broadcast(largest.select("key")), "key", "left_anti")
+    return rows.join(F.broadcast(largest), "key").unionByName(small.join(sources, "key"))
+
+
 def mix(documents: DataFrame, counted: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """How many words of each document the mix takes: adds ``source_size``, ``target`` and
     ``taken`` (words, repeats counted) to the sized documents.
@@ -69,17 +81,16 @@ def mix(documents: DataFrame, counted: DataFrame, weights: Sequence[float] = WEI
     budget, cell = F.round("target").cast("long"), F.floor(F.col("place") * F.ceil(F.col("docs") / CELL_DOCUMENTS))
     targets = (targets.drop("source").withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0))
                .withColumn("rest", budget - F.col("epochs") * F.col("source_size"))).checkpoint()
-    # Dealt by source, the rows of a large one would meet in one task.
-    sent = F.broadcast if targets.count() <= BROADCAST_SOURCES else lambda table: table
+    sources = targets.count()
 
-    cells = (counted.select("key", "place", "size").join(sent(targets), "key")
+    cells = (_with_source(counted.select("key", "place", "size"), targets, sources)
              .groupBy("key", cell.alias("cell")).agg(F.sum("size").alias("words")))
     until = F.sum("words").over(Window.partitionBy("key").orderBy("cell"))
     cut = (cells.withColumn("until", until).join(targets.select("key", "rest"), "key").where(F.col("until") >= F.col("rest"))
            .groupBy("key").agg(F.min(F.struct("cell", (F.col("until") - F.col("words")).alias("before"))).alias("cut")))
 
     plan = targets.join(cut, "key", "left").checkpoint()
-    placed = documents.drop("source").join(sent(plan), "key").withColumn("cell", cell)
+    placed = _with_source(documents.drop("source"), plan, sources).withColumn("cell", cell)
     whole = F.col("epochs") * F.col("size")
     outside = (placed.where(~F.col("cell").eqNullSafe(F.col("cut.cell")))
                .withColumn("taken", whole + F.when(F.col("cell") < F.col("cut.cell"), F.col("size")).otherwise(0)))

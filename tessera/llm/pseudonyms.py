@@ -8,9 +8,11 @@ account numbers, network addresses and dates stay valid.  Nobody without the key
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import re
 import string
+import unicodedata
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -29,7 +31,7 @@ IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in (
     "PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SE24 SI19 SK24 SM27 TN24 TR26 UA29 VA22 VG24 XK20").split()}
 
 PERSONAL = re.compile(r"""
-    (?P<email>(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
+    (?P<email>(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)
   | (?P<iban>\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b)
   | (?P<address>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9]))
   | (?P<date>(?<![\w/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\5[0-9]{4})(?!(?![Tt][0-9]{2})[\w/-]|\.[0-9]))
@@ -59,9 +61,19 @@ def permute(value: int, size: int, key: bytes) -> int:
             return value
 
 
+@functools.cache
+def _alphabet(c: str) -> str:
+    """The characters that may stand for one: digits, small letters or capitals, or for a letter beyond
+    ASCII those of its kind among the 64 code points around it; none for other characters."""
+    if c.isascii():
+        return next((k for k in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if c in k), "")
+    first, kind = ord(c) // 64 * 64, unicodedata.category(c)
+    return "".join(o for o in map(chr, range(first, first + 64)) if unicodedata.category(o) == kind) if c.isalpha() else ""
+
+
 def permute_characters(text: str, key: bytes) -> str:
     """Permute among the texts with digits, capitals and small letters at the same places."""
-    kinds = [next((k for k in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if c in k), "") for c in text]
+    kinds = [_alphabet(c) for c in text]
     value = size = 0
     size = 1
     for c, kind in zip(text, kinds):
@@ -88,9 +100,10 @@ def _fill(shape: str, digits: str) -> str:
 
 
 def _card(text: str, key: bytes) -> str:
+    """Numbers without a valid check digit are no card numbers and stay."""
     digits = re.sub("[^0-9]", "", text)
     if luhn_digit(digits[:-1]) != digits[-1]:
-        return permute_characters(text, key)
+        return text
     payload = permute_characters(digits[:-1], key)
     return _fill(text, payload + luhn_digit(payload))
 

@@ -197,6 +197,12 @@ def test_mix_meets_each_budget(spark, odd, monkeypatch, rows_per_cell):
     assert (per_source["taken"] - per_source["target"]).abs().max() <= 0.5
 
 
+def test_mix_is_the_same_when_few_sources_are_broadcast(spark, odd, monkeypatch):
+    once = sorted(map(tuple, mixing.source_mix(spark, odd).collect()), key=repr)
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 2)
+    assert sorted(map(tuple, mixing.source_mix(spark, odd).collect()), key=repr) == once
+
+
 def test_mixed_documents_hold_the_taken_words(spark):
     docs = odd_documents(spark)
     mixed = mixing.mixed_documents(docs)
@@ -254,6 +260,17 @@ def test_pseudonyms_keep_format_and_identity(spark):
     assert [r["p"]["replaced"] for r in rows] == [0, 0, 6] and rows[0]["p"]["text"] is None
 
 
+def test_letters_of_other_scripts_are_replaced_and_unvalidated_numbers_stay():
+    # Made-up personal data.
+    new, replaced = pseudonyms.pseudonymise("иван.Петров@mail.ru müller@post.example", b"made up for the test")
+    first, second = new.split()
+    assert replaced == 2 and first[4] == "." and first.endswith("@mail.ru") and "иван" not in first and "етров" not in first and second.endswith("@post.example") and "müller" not in second
+    assert first[:4].islower() and first[5].isupper() and first[6:11].islower() and first[:11].replace(".", "").isalpha()
+    for text in ("order 4111 1111 1111 1112", "at 1700000000123 ms"):
+        assert pseudonyms.luhn_digit(re.sub("[^0-9]", "", text)[:-1]) != re.sub("[^0-9]", "", text)[-1]
+        assert pseudonyms.pseudonymise(text, b"made up for the test") == (text, 0)
+
+
 @pytest.mark.parametrize("before, value, after", [
     ("", "BE68 5390 0754 7034", " BIC"), ("", "BE68539007547034", " 2024 EUR"), ("to ", "AT61 1904 3002 3457 3201", " ABCD 12"), ("born ", "10/25/1990", "."),
     ("at ", "1990-05-17", "T08:00:00Z"), ("AB12 ", "4111 1111 1111 1111", "")])
