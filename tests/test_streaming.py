@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tessera.jobs import delivery as delivery_jobs
+from tessera.jobs import streams as stream_jobs
 from tessera.plans import delivery as delivery_plans
 from tessera.plans.sql import reference_sql
 from tessera.sources.io import read_stream, read_table
@@ -119,3 +120,15 @@ def test_objects_that_move_between_batches(spark, sf001, tmp_path, monkeypatch,
         run()
     expected = delivery_plans.delivery_ingest(spark.read.parquet(str(src)))
     _same_rows(streams.read_order_table(spark, f"{base}/wh"), expected)
+
+
+@pytest.mark.parametrize("name", ["stream_delivery_load"])
+def test_tables_stored_as_folders(spark, sf0001, tmp_path, name):
+    """A table of several files, whose names say nothing about it, gives what one file gives."""
+    for table in ("delivery_events", "fx_rates"):
+        (tmp_path / f"{table}.parquet").mkdir()
+        rows = pq.read_table(f"{sf0001}/{table}.parquet")
+        for i, part in enumerate((rows.slice(0, len(rows) // 2), rows.slice(len(rows) // 2))):
+            pq.write_table(part, tmp_path / f"{table}.parquet" / f"part-{i}.parquet")
+    job = getattr(stream_jobs, name)
+    _same_rows(job(spark, str(tmp_path)), job(spark, sf0001))
