@@ -122,7 +122,7 @@ def test_objects_that_move_between_batches(spark, sf001, tmp_path, monkeypatch,
     _same_rows(streams.read_order_table(spark, f"{base}/wh"), expected)
 
 
-@pytest.mark.parametrize("name", ["stream_delivery_load", "stream_currency_metrics"])
+@pytest.mark.parametrize("name", ["stream_delivery_load", "stream_currency_metrics", "stream_late_orders"])
 def test_tables_stored_as_folders(spark, sf0001, tmp_path, name):
     """A table of several files, whose names say nothing about it, gives what one file gives."""
     for table in ("delivery_events", "fx_rates"):
