@@ -22,6 +22,8 @@ from tessera.llm.texthash import mix, range_hashes, shingle_hashes, text_slices,
 EXACT_LANES = 4
 COUNTERS = 256
 WIDTH = 8 * EXACT_LANES + 4 * COUNTERS
+#: So many fingerprints are compared at a time, since their numbers take several times the room of the text.
+SLICE_ROWS = 512
 
 
 def _fingerprints(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -84,11 +86,15 @@ def without_paragraphs(of_document: Column | str, of_deleted: Column | str) -> C
 
 def likeness(first: Column | str, second: Column | str) -> Column:
     """Estimated share of word triples that two texts have in common, 0 to 1; 1 if equal."""
-    @F.arrow_udf("double")
-    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        (exact_a, counters_a), (exact_b, counters_b) = _lanes(a), _lanes(b)
+    return F.arrow_udf(shares_in_common, "double")(first, second)
+
+
+def shares_in_common(a: pa.Array, b: pa.Array) -> pa.Array:
+    parts = [np.zeros(0)]
+    for at in range(0, len(a), SLICE_ROWS):
+        (exact_a, counters_a), (exact_b, counters_b) = _lanes(a.slice(at, SLICE_ROWS)), _lanes(b.slice(at, SLICE_ROWS))
         apart = ((counters_a - counters_b).view(np.int32).astype(np.float64) ** 2).sum(axis=1)
         size = sum((c.view(np.int32).astype(np.float64) ** 2).sum(axis=1) for c in (counters_a, counters_b))
         alike = np.clip(1 - apart / np.maximum(size, 1), 0, 1)
-        return pa.array(np.where((exact_a == exact_b).all(axis=1), 1.0, np.where(size > 0, alike, 0.0)))
-    return compare(first, second)
+        parts.append(np.where((exact_a == exact_b).all(axis=1), 1.0, np.where(size > 0, alike, 0.0)))
+    return pa.array(np.concatenate(parts))

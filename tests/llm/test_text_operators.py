@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 import time
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tessera.llm import hamming, jaccard, language, mixing, packing, pseudonyms, secret_scan
+from tessera.llm import fingerprints, hamming, jaccard, language, mixing, packing, pseudonyms, secret_scan
 from tessera.llm.fingerprints import fingerprint, likeness, with_paragraphs, without_paragraphs
 from tessera.llm.words import word_count
 
@@ -328,3 +330,13 @@ def test_batches_of_the_pipeline_hold_their_texts(spark, sf0001, tmp_path, rows)
     if rows:
         batch = batches[(batches["bucket"] == batches["bucket"].max()) & (batches["batch"] == 0)]
         assert batch["length"].max() <= batch["padded_length"].iloc[0] and sorted(batch["slot"]) == list(range(len(batch)))
+
+
+def test_comparing_many_fingerprints_takes_little_memory():
+    rows = 4000
+    prints = pa.array([np.random.default_rng(i).bytes(fingerprints.WIDTH).hex() for i in range(rows)])
+    tracemalloc.start()
+    assert fingerprints.shares_in_common(prints, prints).to_pylist() == [1.0] * rows
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * rows * fingerprints.WIDTH
