@@ -92,12 +92,14 @@ def nearest_place(points: DataFrame, key: str, index: DataFrame) -> DataFrame:
     first = min((e for e in levels if levels[e]["cubes"] <= FIRST_CUBES), default=CUBES_M[0])
     last = max((e for e in levels if e <= first and levels[e]["held"] <= LAST_PLACES), default=CUBES_M[-1])
     start = index.where(F.col("edge") == first).agg(F.collect_list(F.struct("cube", "px", "py", "pz"))).scalar()
-    found = with_point(points.where(valid_position())).withColumn("start", start)
-    found = found.select(*columns, "x", "y", "z", F.lit(4.0 * RADIUS_M).alias("bound"), F.inline("start"))
-    for edge in [e for e in CUBES_M if last <= e <= first]:
-        if edge != first:
-            inner = index.where(F.col("edge") == edge).select("parent", "cube", *place_at)
-            found = found.join(inner, (found["around"] == inner["parent"]) & (_gap(edge) <= F.col("bound")))
+    # The largest cubes are compared within each row, so a point is multiplied only by those that remain.
+    known = F.array_min(F.transform("start", lambda p: F.sqrt(sum(F.pow(p[f"p{c}"] - F.col(c), 2) for c in "xyz"))))
+    found = with_point(points.where(valid_position())).withColumn("start", start).withColumn("bound", known + 1)
+    found = (found.select(*columns, "x", "y", "z", "bound", F.inline("start")).where(_gap(first) <= F.col("bound"))
+             .select(*columns, "x", "y", "z", F.col("cube").alias("around"), "bound"))
+    for edge in [e for e in CUBES_M if last <= e < first]:
+        inner = index.where(F.col("edge") == edge).select("parent", "cube", *place_at)
+        found = found.join(inner, (found["around"] == inner["parent"]) & (_gap(edge) <= F.col("bound")))
         bound = F.least("bound", F.min(_apart()).over(of_point) + 1)
         found = found.select(*columns, "x", "y", "z", F.col("cube").alias("around"), _gap(edge).alias("gap"), bound.alias("bound")).where("gap <= bound")
     lat, lon = F.degrees(F.asin(F.col("pz") / RADIUS_M)), F.degrees(F.atan2("py", "px"))

@@ -40,6 +40,15 @@ def test_no_places_or_points(spark):
     assert spatial.nearest_place(spark.createDataFrame([(1, 1.0, 1.0)], "id long, lat double, lon double"), "id", index).count() == 0
 
 
+def test_large_cubes_are_compared_without_sorting_points(spark):
+    # Made-up places, few enough for the search to end with the largest cubes.
+    places = spark.createDataFrame([(i, 10.0 * i, 20.0 * i) for i in range(8)], "place_id long, lat double, lon double")
+    found = spatial.nearest_place(places.withColumnRenamed("place_id", "id"), "id",
+                                  spatial.index_places(places, run_dir(spark, "places")))
+    assert all(r["id"] == r["place_id"] for r in found.collect())
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("crowd", [200, 3])
 def test_contacts_in_a_crowd(spark, monkeypatch, crowd):
     """Made-up users, a third of them at one position; small crowds make the search begin at a short distance."""
