@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tessera.functions.scalar import safe_div
 from tessera.operators.relational import top_n_per_group
 from tessera.operators.spatial import cube, cube_numbers_around, distance_m, nearest_place, valid_position, with_point
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import ensure_checkpoint_dir, run_dir
+from tessera.sources.io import write_table
 
 #: Contacts are suggested up to this distance, and so many for each user.
 CONTACT_METRES, CONTACTS = 1000, 10
@@ -36,10 +37,12 @@ def user_places(actions: DataFrame, index: DataFrame) -> DataFrame:
     """Each user's home (the place with the most days of activity), latest place and number of moves.
 
     A move is an action near another place than the action before.  Moves are counted within each day
-    first and then between days, so a very active user is not sorted in one task.
+    first and then between days, so a very active user is not sorted in one task.  The places are
+    stored, as homes and moves both need them.
     """
-    located = located_actions(actions, index).where(F.col("user_id").isNotNull()).select(
-        "user_id", F.to_date("action_ts").alias("day"), F.struct("action_ts", "action_id").alias("at"), "place_id")
+    located = write_table(located_actions(actions, index).where(F.col("user_id").isNotNull()).select(
+        "user_id", F.to_date("action_ts").alias("day"), F.struct("action_ts", "action_id").alias("at"), "place_id"),
+        run_dir(actions.sparkSession, "located-actions"))
     before = F.lag("place_id").over(Window.partitionBy("user_id", "day").orderBy("at"))
     days = located.withColumn("before", before).groupBy("user_id", "day").agg(
         F.count_if(F.col("before") != F.col("place_id")).alias("moves"),

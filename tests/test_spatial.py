@@ -49,6 +49,10 @@ def test_large_cubes_are_compared_without_sorting_points(spark):
     assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_places_of_actions_are_searched_once(spark, sf0001):
+    assert all("located-actions" in path for path in jobs.user_places(spark, sf0001).inputFiles())
+
+
 @pytest.mark.parametrize("crowd", [200, 3])
 def test_contacts_in_a_crowd(spark, monkeypatch, crowd):
     """Made-up users, a third of them at one position; small crowds make the search begin at a short distance."""
