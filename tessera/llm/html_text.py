@@ -4,7 +4,9 @@ Markup settles most of a page: what lies in an article is text, and menus, foote
 comments are not.  What it leaves open, as on pages without an article, is decided by a
 suffix array of the page's host: the words outside articles of its pages are joined, the
 suffixes sorted, and a long run of words that begins suffixes on several pages belongs to the site,
-not to the page, unless the pages are copies of one text or one quotes the other.  Articles are never cut, since passages that articles share are text too.
+not to the page, unless the pages are copies of one text or one quotes the other.  Articles have suffix
+arrays too, which find notices inside them.  As passages that articles share are text, only those are cut
+that stand in most articles of a site and outside articles on several of its pages.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.components import probable_members
 from tessera.llm.texthash import text_slices, word_hashes
 from tessera.llm.url_rules import url_host
 from tessera.session import ensure_checkpoint_dir
@@ -178,6 +181,17 @@ def remove_runs(texts: pa.Array, repeated: pa.Array) -> pa.Array:
     return pa.array(cleaned, pa.string())
 
 
+def _site_sizes(pages: DataFrame) -> DataFrame:
+    """(host, pages, shards) with the number of different pages and of the shards for them."""
+    return pages.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.ceil(F.count(F.lit(1)) / SHARD_PAGES).alias("shards"))
+
+
+def _shard_runs(texts: pd.Series, pages: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    words, owners = _hashed(texts.tolist())
+    order = pages.rank(method="dense").to_numpy(np.int64) - 1
+    return repeated_runs(words, order[owners])
+
+
 def site_runs(pages: DataFrame) -> DataFrame:
     """(host, run, held, marked) of the runs on several pages of a host, from (host, page, has_content, beside).
 
@@ -187,12 +201,10 @@ def site_runs(pages: DataFrame) -> DataFrame:
     shards' numbers add up.
     """
     def shard_runs(shard: pd.DataFrame) -> pd.DataFrame:
-        words, owners = _hashed(shard["beside"].tolist())
-        order = shard["page"].rank(method="dense").to_numpy(np.int64) - 1
-        runs, held = repeated_runs(words, order[owners])
+        runs, held = _shard_runs(shard["beside"], shard["page"])
         return pd.DataFrame({"host": shard["host"].iloc[0], "run": runs, "held": held, "marked": bool(shard["has_content"].iloc[0])})
 
-    sizes = pages.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.ceil(F.count(F.lit(1)) / SHARD_PAGES).alias("shards"))
+    sizes = _site_sizes(pages)
     return (pages.join(sizes, "host").withColumn("shard", F.pmod("page", "shards")).select("host", "pages", "shard", "page", "has_content", "beside")
             .groupBy("host", "has_content", "shard").applyInPandas(shard_runs, "host string, run long, held long, marked boolean")
             .groupBy("host", "run").agg(F.sum("held").alias("held"), F.max("marked").alias("marked")).where("held > 1")
@@ -212,6 +224,25 @@ def boilerplate(open_runs: DataFrame, runs: DataFrame) -> DataFrame:
     return shared.join(site, ["host", "run"]).groupBy("page").agg(F.collect_list("run").alias("runs"))
 
 
+def article_notices(articles: DataFrame, sizes: DataFrame, runs: DataFrame) -> DataFrame:
+    """(host, runs) to remove from articles, from the articles (host, page, text), the sizes of the sites and the runs of ``site_runs``.
+
+    A run is a notice of the site if three articles or more, and most of a shard, hold it, and markup puts it
+    outside the article on several pages.  Where such runs are most of the text, the articles are copies and stay.
+    """
+    def shared_runs(shard: pd.DataFrame) -> pd.DataFrame:
+        found, held = _shard_runs(shard["text"], shard["page"])
+        most = (held > 2) & (2 * held > shard["page"].nunique())
+        if 2 * held[most].sum() > held.sum():
+            most[:] = False
+        return pd.DataFrame({"host": shard["host"].iloc[0], "run": found[most]})
+
+    large = F.broadcast(sizes.where("shards > 1").select("host", "shards"))  # few, and the articles are shuffled only once
+    shared = (articles.join(large, "host", "left").select("host", F.pmod("page", F.coalesce("shards", F.lit(1))).alias("shard"), "page", "text")
+              .groupBy("host", "shard").applyInPandas(shared_runs, "host string, run long"))
+    return shared.join(runs.where("marked"), ["host", "run"], "left_semi").groupBy("host").agg(F.collect_set("run").alias("runs"))
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every page.
 
@@ -222,8 +253,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     # Called nondeterministic so that the optimizer does not parse again to filter.
     parsed = F.arrow_udf(parse_pages, "has_content boolean, text string, beside string").asNondeterministic()
     runs_of, without_runs = F.arrow_udf(text_runs, "array<bigint>"), F.arrow_udf(remove_runs, "string")
-    named = pages.select("page_id", "url", url_host("url").alias("host"), F.xxhash64("page_id", "url", "html").alias("page"), parsed("html").alias("found"))
-    with_article = named.where("found.has_content").select("page_id", "url", "found.text")
+    sites = pages.select("page_id", "url", "html", url_host("url").alias("host"))
+    find = lambda rows: rows.select("page_id", "url", "host", F.xxhash64("page_id", "url", "html").alias("page"), parsed("html").alias("found"))
+    named = find(sites)
     # The small part outside articles is kept, as the sites' runs are counted before they are removed.
     ensure_checkpoint_dir(pages.sparkSession)
     outside = named.select("page_id", "url", "host", "page", "found.has_content", "found.beside",
@@ -234,7 +266,13 @@ def main_text(pages: DataFrame) -> DataFrame:
                  .select("page", "host", F.size("runs").alias("total"), F.explode("runs").alias("run")))
     repeated = boilerplate(open_runs, runs)
     cleaned = open_pages.join(repeated, "page", "left").select("page_id", "url", F.when(F.col("runs").isNull(), F.col("text")).otherwise(without_runs("text", "runs")).alias("text"))
-    return with_article.unionByName(cleaned)
+    articles = named.where("found.has_content").select("host", "page", "found.text")
+    notices = article_notices(articles, _site_sizes(outside.where("has_content")), runs).checkpoint()
+    noticed = probable_members(notices.select("host"))  # so that the join shuffles only the articles of these sites
+    article_of = lambda rows: find(rows).where("found.has_content").select("page_id", "url", "host", "found.text")
+    cut = (article_of(sites.where(noticed("host"))).join(notices, "host", "left")
+           .select("page_id", "url", F.when(F.col("runs").isNull(), F.col("text")).otherwise(without_runs("text", "runs")).alias("text")))
+    return article_of(sites.where(~noticed("host"))).drop("host").unionByName(cut).unionByName(cleaned)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

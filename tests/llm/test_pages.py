@@ -84,6 +84,19 @@ def test_copies_and_quotations_on_a_site_stay(spark):
     assert got == own | {11: own[1], 12: own[2]}
 
 
+def test_notices_inside_articles_are_removed_and_shared_passages_stay(spark):
+    text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    notice, passage, copied = text("notice", 12), text("passage", 12), text("copied", 40)
+    page = lambda article, footer: f"<article>{article}</article><footer>{footer}</footer>"
+    # Made-up pages: articles with a notice that other pages have in their footer, and copies of an article that footers quote.
+    rows = [(i, f"http://site.example/{i}", page(f"<p>{text(f'own{i}x', 40)}</p><p>{notice}</p><p>{passage}</p>", "")) for i in range(5)]
+    rows += [(i, f"http://site.example/{i}", page(text(f"own{i}x", 40), notice)) for i in (5, 6)]
+    rows += [(i, f"http://copies.example/{i}", page(copied, text("copied", 12))) for i in (10, 11, 12, 13)]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == ({i: f"{text(f'own{i}x', 40)}\n{passage}" for i in range(5)} | {i: text(f"own{i}x", 40) for i in (5, 6)}
+                   | {i: copied for i in (10, 11, 12, 13)})
+
+
 @pytest.mark.parametrize("piece", ["a<b ", "<!a ", "<script a ", "</x>", '<a b="', "<div>"])
 def test_long_pages_without_whole_tags_take_little_time(piece):
     started = time.monotonic()
