@@ -36,9 +36,11 @@ def matched_messages(events: DataFrame, max_delay_days: int = 7) -> DataFrame:
 def start_matching(events: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
     """Keep the matched orders of a streaming log in the table at ``store``; each batch replaces the rows that it changed."""
     def upsert(batch: DataFrame, _: int) -> None:
+        batch = batch.persist()  # each further reading would update the state again
         rows = batch.withColumn("id_range", F.floor(F.col("order_id") / RANGE_IDS))
         others = rows.where("order_id is null").withColumn("order_id", F.lit(-1).cast("long"))  # a key of its own
         merge_by_key(batch.sparkSession, rows.where("order_id is not null").unionByName(others), store, ["order_id"], [], keep="replace", partition_by="id_range")
+        batch.unpersist()
     return (matched_messages(events).writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

@@ -17,6 +17,7 @@ from tessera.plans import delivery as delivery_plans
 from tessera.plans.sql import reference_sql
 from tessera.sources.io import read_stream, read_table
 from tessera.streaming import delivery as streams
+from tessera.streaming import late_orders
 from tests.conftest import assert_frames_match, duckdb_frame
 
 
@@ -132,3 +133,15 @@ def test_tables_stored_as_folders(spark, sf0001, tmp_path, name):
             pq.write_table(part, tmp_path / f"{table}.parquet" / f"part-{i}.parquet")
     job = getattr(stream_jobs, name)
     _same_rows(job(spark, str(tmp_path)), job(spark, sf0001))
+
+
+def test_matching_updates_its_state_once_a_batch(spark, sf0001, tmp_path, monkeypatch):
+    merge, kept = late_orders.merge_by_key, []
+
+    def watched(session, rows, *args, **options):
+        kept.append("InMemoryRelation" in rows._jdf.queryExecution().withCachedData().toString())
+        return merge(session, rows, *args, **options)
+
+    monkeypatch.setattr(late_orders, "merge_by_key", watched)
+    late_orders.start_matching(read_stream(spark, sf0001, "delivery_events"), f"{tmp_path}/matched", f"{tmp_path}/checkpoint").awaitTermination()
+    assert kept and all(kept)
