@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tessera.jobs import delivery as delivery_jobs
 from tessera.jobs import streams as stream_jobs
@@ -135,6 +136,15 @@ def test_tables_stored_as_folders(spark, sf0001, tmp_path, name):
     _same_rows(job(spark, str(tmp_path)), job(spark, sf0001))
 
 
+@pytest.mark.parametrize("column", ["object_type", "part"])
+def test_order_load_of_a_partitioned_log(spark, sf0001, tmp_path, column):
+    """Partition folders may hold a column of the log or one that the log does not declare."""
+    log = read_table(spark, sf0001, "delivery_events")
+    log = log.withColumn(column, F.col("object_id") % 2 if column == "part" else F.col(column))
+    log.write.partitionBy(column).parquet(f"{tmp_path}/delivery_events.parquet")
+    _same_rows(stream_jobs.stream_delivery_load(spark, str(tmp_path)), delivery_jobs.delivery_ingest(spark, sf0001))
+
+
 def test_matching_updates_its_state_once_a_batch(spark, sf0001, tmp_path, monkeypatch):
     merge, kept = late_orders.merge_by_key, []
 
