user_places: search places once for all points of a cube

Symptom: finding the place of each action shuffled many times the size of the actions.
Evidence: every action took its own list of nearby cubes through a join and a sort at each grid level. Over 1.02 million actions, user_places wrote 601 MB of shuffle and used 5096 CPU seconds a GB of input.
Fix: the search is for cubes that hold actions. Once few places could be nearest to anything in a cube, its actions choose among these; only the others go on to smaller cubes. Nothing is sent to all executors that grows with the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1528 -> 850 s, shuffle 3.39 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.52 GB, longest task 89 -> 10 s, peak JVM execution memory of a task 713 -> 197 MB; at 6 GB of input CPU 7740 -> 4054 s, shuffle 23.46 -> 8.55 GB, spill 12.61 -> 0.00 GB, read 2.58 -> 2.98 GB, longest task 241 -> 193 s, peak JVM execution memory of a task 1679 -> 604 MB; with hot keys, at 1 GB of input CPU 1245 -> 1068 s, shuffle 3.34 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.51 GB, longest task 66 -> 13 s, peak JVM execution memory of a task 713 -> 197 MB.

@@ -6,15 +6,20 @@ poles and no date line to take care of.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources.io import write_table
 
 RADIUS_M = 6_371_000
 #: Edge lengths of the nested cubes in metres.  About a hundred of the largest ones cover the earth.
 CUBES_M = tuple(48 * 4**k for k in range(8, -1, -1))
-#: A search begins with the smallest cubes of which there are at most so many, and ends with cubes of so few places.
+#: A search begins with the smallest cubes of places of which there are at most so many, and ends when so few places could be the nearest.
 FIRST_CUBES, LAST_PLACES = 128, 16
 
 
@@ -49,16 +54,21 @@ def cube_numbers_around(x: Column, y: Column, z: Column, edge: int) -> Column:
     return F.array(*[cube(x, y, z, edge, (i, j, k)) for i in steps for j in steps for k in steps])
 
 
-def _gap(edge: int) -> Column:
-    """Distance from the point x, y, z to the cube of the point px, py, pz; 0 inside."""
-    def outside(c: str) -> Column:
-        low = F.floor(F.col(f"p{c}") / edge) * edge
-        return F.pow(F.greatest(low - F.col(c), F.col(c) - low - edge, F.lit(0.0)), 2)
-    return F.sqrt(outside("x") + outside("y") + outside("z"))
+def _length(parts: Iterable[Column]) -> Column:
+    return F.sqrt(sum(part * part for part in parts))
+
 
+def _apart(place: Column) -> Column:
+    """Distance from the point x, y, z to the point px, py, pz of ``place``."""
+    return _length(place[f"p{c}"] - F.col(c) for c in "xyz")
 
-def _apart() -> Column:
-    return F.sqrt(sum(F.pow(F.col(f"p{c}") - F.col(c), 2) for c in "xyz"))
+
+def _gap(place: Column, edge: int) -> Column:
+    """Distance from the point x, y, z to the cube that holds ``place``; 0 inside."""
+    def outside(c: str) -> Column:
+        low = F.floor(place[f"p{c}"] / edge) * edge
+        return F.greatest(low - F.col(c), F.col(c) - low - edge, F.lit(0.0))
+    return _length(outside(c) for c in "xyz")
 
 
 def index_places(places: DataFrame, path: str) -> DataFrame:
@@ -81,28 +91,58 @@ def nearest_place(points: DataFrame, key: str, index: DataFrame) -> DataFrame:
     """``points`` with the place_id of the place nearest to each one's lat and lon, and its distance_m.
 
     Distances are compared in whole metres; of equally near places the lowest place_id is taken.  Points
-    without a valid position are left out, as are such places.  ``key`` is unique in ``points``.
+    without a valid position are left out, as are such places.  Points that repeat a ``key`` count once.
 
-    From large cubes to small ones, a point keeps those that could hold a place as near as the nearest
-    position known so far.  They are few, however many places there are; more places only mean more levels,
-    one for each time that their number grows sixteenfold.
+    The search is for cubes that hold points, not for each point.  Once few places could be the nearest to
+    anything in a cube, all its points choose among these.  The other points go on with smaller cubes, which
+    look only at what was near the larger one.
     """
-    columns, place_at, of_point = points.columns, [F.col(f"p{c}") for c in "xyz"], Window.partitionBy(key)
+    ensure_checkpoint_dir(points.sparkSession)
+    columns, point, place_at = points.columns, [F.col(c) for c in "xyz"], [F.col(f"p{c}") for c in "xyz"]
     levels = {r["edge"]: r for r in index.where("edge > 0").groupBy("edge").agg(F.count(F.lit(1)).alias("cubes"), F.max("held").alias("held")).collect()}
     first = min((e for e in levels if levels[e]["cubes"] <= FIRST_CUBES), default=CUBES_M[0])
-    last = max((e for e in levels if e <= first and levels[e]["held"] <= LAST_PLACES), default=CUBES_M[-1])
-    start = index.where(F.col("edge") == first).agg(F.collect_list(F.struct("cube", "px", "py", "pz"))).scalar()
-    # The largest cubes are compared within each row, so a point is multiplied only by those that remain.
-    known = F.array_min(F.transform("start", lambda p: F.sqrt(sum(F.pow(p[f"p{c}"] - F.col(c), 2) for c in "xyz"))))
-    found = with_point(points.where(valid_position())).withColumn("start", start).withColumn("bound", known + 1)
-    found = (found.select(*columns, "x", "y", "z", "bound", F.inline("start")).where(_gap(first) <= F.col("bound"))
-             .select(*columns, "x", "y", "z", F.col("cube").alias("around"), "bound"))
-    for edge in [e for e in CUBES_M if last <= e < first]:
-        inner = index.where(F.col("edge") == edge).select("parent", "cube", *place_at)
-        found = found.join(inner, (found["around"] == inner["parent"]) & (_gap(edge) <= F.col("bound")))
-        bound = F.least("bound", F.min(_apart()).over(of_point) + 1)
-        found = found.select(*columns, "x", "y", "z", F.col("cube").alias("around"), _gap(edge).alias("gap"), bound.alias("bound")).where("gap <= bound")
+    last = max((e for e in levels if levels[e]["held"] <= LAST_PLACES), default=min(levels, default=first))
+    entries = F.collect_list(F.struct("cube", "held", *place_at)).alias("near")
+    nearest = F.array_min(F.transform("choices", lambda p: F.struct(
+        distance_m(F.col("lat"), F.col("lon"), p["lat"], p["lon"]).alias("distance_m"), p["place_id"].alias("place_id"))))
+
+    located = points.where(valid_position())
+    waiting, near, found = located.dropDuplicates([key]), None, []
+    for edge in [e for e in CUBES_M if last <= e <= max(first, last)]:
+        place_edge = min(edge, first)
+        cells = _cells(located if near is None else waiting, edge)
+        if near is None:
+            cells = cells.withColumn("near", index.where(F.col("edge") == first).agg(entries).scalar())
+        else:
+            cells = cells.join(near, cube(*point, 4 * edge) == near["outer"])
+        # What is nearest to some point of a cube is at most a diagonal farther from its middle than any other place.
+        cells = cells.withColumn("bound", F.array_min(F.transform("near", _apart)) + math.sqrt(3) * edge + 1)
+        cells = cells.select("cell", *point, "bound", F.filter("near", lambda p: _gap(p, place_edge) <= F.col("bound")).alias("near")).checkpoint()
+        few = F.lit(edge == last) | (F.aggregate("near", F.lit(0).cast("long"), lambda held, p: held + p["held"]) <= LAST_PLACES)
+
+        settled = cells.where(few).select("cell", *point, "bound", F.explode("near.cube").alias("around"))
+        choices = settled.join(_places(index, place_edge), "around").where(_apart(F.col("at")) <= F.col("bound")).groupBy("cell").agg(F.collect_list("place").alias("choices"))
+        chosen = (with_point(waiting).withColumn("cell", cube(*point, edge)).join(choices, "cell", "inner" if edge == last else "left")
+                  .select(*columns, nearest.alias("nearest")))
+        if edge > last:
+            chosen = chosen.checkpoint()
+            waiting = chosen.where("nearest is null").select(*columns)
+            inner = index.where(F.col("edge") == edge // 4).select("parent", "cube", "held", *place_at, F.struct(*place_at).alias("at"))
+            near = (cells.where(~few).select(F.col("cell").alias("outer"), *point, "bound", F.explode("near.cube").alias("parent"))
+                    .join(inner, "parent").where(_gap(F.col("at"), edge // 4) <= F.col("bound")).groupBy("outer").agg(entries))
+        found.append(chosen.where("nearest is not null").select(*columns, "nearest.place_id", "nearest.distance_m"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _cells(points: DataFrame, edge: int) -> DataFrame:
+    """Number and middle (x, y, z) of every cube that holds one of ``points``."""
+    middle = [((F.floor(F.col(c) / edge) + 0.5) * edge).alias(c) for c in "xyz"]
+    return with_point(points).select(*middle).distinct().withColumn("cell", cube(*[F.col(c) for c in "xyz"], edge))
+
+
+def _places(index: DataFrame, edge: int) -> DataFrame:
+    """The places of an index: the cube ``around`` each, its point ``at`` and the ``place`` itself."""
+    place_at = [F.col(f"p{c}") for c in "xyz"]
     lat, lon = F.degrees(F.asin(F.col("pz") / RADIUS_M)), F.degrees(F.atan2("py", "px"))
-    inside = index.where("edge = 0").select(cube(*place_at, last).alias("around"), F.col("cube").alias("place_id"), lat.alias("plat"), lon.alias("plon"))
-    nearest = F.min(F.struct(distance_m(F.col("lat"), F.col("lon"), F.col("plat"), F.col("plon")).alias("distance_m"), "place_id"))
-    return found.join(inside, "around").groupBy(*columns).agg(nearest.alias("nearest")).select(*columns, "nearest.place_id", "nearest.distance_m")
+    return index.where("edge = 0").select(cube(*place_at, edge).alias("around"), F.struct(*place_at).alias("at"),
+                                          F.struct(F.col("cube").alias("place_id"), lat.alias("lat"), lon.alias("lon")).alias("place"))

@@ -49,6 +49,18 @@ def test_large_cubes_are_compared_without_sorting_points(spark):
     assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_points_of_an_area_are_searched_together(spark):
+    """Made-up places, many of them in one town; points repeat, and some lack a position or other values."""
+    rng = np.random.default_rng(2)
+    places = [(i, 50 + float(x), 30 + float(y)) for i, (x, y) in enumerate([*rng.normal(0, 0.01, (1500, 2)), *rng.normal(0, 3, (500, 2))])]
+    points = [(i, None if i % 7 == 0 else "a", 50 + float(x), 30 + float(y)) for i, (x, y) in enumerate([*rng.normal(0, 0.01, (100, 2)), *rng.normal(0, 2, (100, 2))])]
+    index = spatial.index_places(spark.createDataFrame(places, "place_id long, lat double, lon double"), run_dir(spark, "places"))
+    found = spatial.nearest_place(spark.createDataFrame([*points, *points, (-1, "a", None, 30.0)], "id long, kind string, lat double, lon double"), "id", index)
+    best = sorted((*point, *reversed(min((metres(point[2:], place), number) for number, *place in places))) for point in points)
+    assert sorted(tuple(r) for r in found.collect()) == best
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_places_of_actions_are_searched_once(spark, sf0001):
     assert all("located-actions" in path for path in jobs.user_places(spark, sf0001).inputFiles())
 
