nearby_contacts: look for people in three cubes instead of 27

Symptom: the search for contacts shuffled several times the size of the actions.
Evidence: every membership was sent to the 27 cubes around its user, 4.7 million rows and 62 of the 120 MB shuffled over 1.02 million actions. The choice of the first distance and the count of shared communities repeated earlier work.
Fix: cubes are four times as wide as the search distance, so three on average, and eight at most, hold everyone near a user. A search still begins with at most 200 members of a community in a cube. Distances are tried from the longest one down until one fits, and stored members are used again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 514 -> 378 s, shuffle 1.92 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.25 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 281 -> 138 MB; at 6 GB of input CPU 3101 -> 1520 s, shuffle 19.41 -> 8.05 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.52 GB, longest task 69 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 570 -> 480 s, shuffle 1.99 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 407 -> 189 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +43,16 @@ def with_point(df: DataFrame, prefix: str = "") -> DataFrame:
     return df.withColumns({f"{prefix}x": RADIUS_M * F.cos(lat) * F.cos(lon), f"{prefix}y": RADIUS_M * F.cos(lat) * F.sin(lon), f"{prefix}z": RADIUS_M * F.sin(lat)})
 
 
-def cube(x: Column, y: Column, z: Column, edge: int, shift: tuple[int, int, int] = (0, 0, 0)) -> Column:
-    """Number of the cube that holds a point, or of one so many cubes beside it."""
-    parts = [F.floor(c / edge).cast("long") + (1 << 20) + s for c, s in zip((x, y, z), shift)]
+def cube(x: Column, y: Column, z: Column, edge: int) -> Column:
+    """Number of the cube that holds a point."""
+    parts = [F.floor(c / edge).cast("long") + (1 << 20) for c in (x, y, z)]
     return F.shiftleft(parts[0], 42) + F.shiftleft(parts[1], 21) + parts[2]
 
 
 def cube_numbers_around(x: Column, y: Column, z: Column, edge: int) -> Column:
-    """Numbers of the cube that holds a point and of those that touch it; every point within ``edge`` lies in one."""
-    steps = (-1, 0, 1)
-    return F.array(*[cube(x, y, z, edge, (i, j, k)) for i in steps for j in steps for k in steps])
+    """Numbers of the cubes that hold everything within a quarter of an ``edge`` of a point: one to eight, three on average."""
+    low, high = ([c + side * edge / 4 for c in (x, y, z)] for side in (-1, 1))
+    return F.array_distinct(F.array(*[cube(*corner, edge) for corner in product(*zip(low, high))]))
 
 
 def _length(parts: Iterable[Column]) -> Column:

@@ -13,7 +13,7 @@ from tessera.sources.io import write_table
 
 #: Contacts are suggested up to this distance, and so many for each user.
 CONTACT_METRES, CONTACTS = 1000, 10
-#: A search for contacts begins at a distance within which a community has at most about so many members.
+#: A search for contacts begins at a distance for which a community has at most so many members in one cube.
 CROWD = 200
 
 
@@ -79,17 +79,19 @@ def nearby_contacts(actions: DataFrame) -> DataFrame:
     positions, members = positions_and_communities(actions)
     placed = with_point(members.join(positions, "user_id")).checkpoint()
     others = (top_n_per_group(placed, ["lat", "lon", "community_id"], [("user_id", True)], CONTACTS + 1)
-              .select("community_id", F.col("user_id").alias("contact_id"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), "x", "y", "z"))
-    radii = [CONTACT_METRES // 4**k for k in range(4)]
+              .select("community_id", F.col("user_id").alias("contact_id"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), "x", "y", "z").checkpoint())
+    edges = {radius: 4 * (radius + 1) for radius in (CONTACT_METRES // 4**k for k in range(4))}  # of the cubes in which a search looks
     point = [F.col(c) for c in "xyz"]
-    crowds = others.select("community_id", F.inline(F.array(*[F.struct(F.lit(r).alias("radius"), cube(*point, r + 1).alias("cube")) for r in radii])))
-    largest = {r["radius"]: r["members"] for r in crowds.groupBy("radius", "community_id", "cube").count().groupBy("radius").agg(F.max("count").alias("members")).collect()}
-    first = max((r for r in radii if largest.get(r, 0) <= CROWD), default=radii[-1])
+
+    def crowd(radius: int) -> int:
+        """Most members that a community has in one cube."""
+        return others.groupBy("community_id", cube(*point, edges[radius])).count().agg(F.max("count")).first()[0] or 0
+    first = next((radius for radius in edges if crowd(radius) <= CROWD), min(edges))
 
     waiting, found = placed, []
-    for radius in sorted(r for r in radii if r >= first):
-        here = waiting.select("user_id", "community_id", "lat", "lon", F.explode(cube_numbers_around(*point, radius + 1)).alias("cube"))
-        near = (here.join(others.withColumn("cube", cube(*point, radius + 1)).drop("x", "y", "z"), ["community_id", "cube"]).where("user_id <> contact_id")
+    for radius in sorted(r for r in edges if r >= first):
+        here = waiting.select("user_id", "community_id", "lat", "lon", F.explode(cube_numbers_around(*point, edges[radius])).alias("cube"))
+        near = (here.join(others.withColumn("cube", cube(*point, edges[radius])).drop("x", "y", "z"), ["community_id", "cube"]).where("user_id <> contact_id")
                 .withColumn("distance_m", distance_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))).where(F.col("distance_m") <= radius)
                 .select("user_id", "contact_id", "distance_m").distinct())
         ranked = top_n_per_group(near, ["user_id"], [("distance_m", True), ("contact_id", True)], CONTACTS, "rank")
@@ -101,6 +103,7 @@ def nearby_contacts(actions: DataFrame) -> DataFrame:
     contacts = found[0]
     for further in found[1:]:
         contacts = contacts.unionByName(further)
+    members = placed.select("user_id", "community_id")  # everyone here has a position
     shared = (contacts.join(members, "user_id").join(members.withColumnRenamed("user_id", "contact_id"), ["contact_id", "community_id"])
               .groupBy("user_id", "contact_id", "rank", "distance_m").agg(F.count(F.lit(1)).alias("shared_communities")))
     return shared.select("user_id", "contact_id", "rank", "distance_m", "shared_communities")

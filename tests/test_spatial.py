@@ -65,6 +65,19 @@ def test_places_of_actions_are_searched_once(spark, sf0001):
     assert all("located-actions" in path for path in jobs.user_places(spark, sf0001).inputFiles())
 
 
+def test_few_cubes_hold_all_that_is_near(spark):
+    """Made-up points all over the earth, each with another one up to a quarter of an edge away."""
+    rng, edge = np.random.default_rng(3), 4000
+    at = rng.normal(size=(500, 3))
+    at *= spatial.RADIUS_M / np.linalg.norm(at, axis=1, keepdims=True)
+    by = rng.normal(size=(500, 3))
+    by *= rng.uniform(0, edge / 4, (500, 1)) / np.linalg.norm(by, axis=1, keepdims=True)
+    pairs = spark.createDataFrame(np.hstack([at, at + by]).tolist(), "x double, y double, z double, px double, py double, pz double")
+    found = pairs.select(spatial.cube_numbers_around(*[pairs[c] for c in "xyz"], edge), spatial.cube(*[pairs[f"p{c}"] for c in "xyz"], edge)).collect()
+    assert all(number in around and len(around) == len(set(around)) <= 8 for around, number in found)
+    assert sum(len(around) for around, _ in found) < 4 * len(found)
+
+
 @pytest.mark.parametrize("crowd", [200, 3])
 def test_contacts_in_a_crowd(spark, monkeypatch, crowd):
     """Made-up users, a third of them at one position; small crowds make the search begin at a short distance."""
@@ -74,7 +87,8 @@ def test_contacts_in_a_crowd(spark, monkeypatch, crowd):
     of = {u: {int(c) for c in rng.integers(0, 6, 2)} for u in at}
     rows = [(u, "message", day, None, *at[u]) for u in at] + [(u, "join", day, c, None, None) for u in at for c in of[u]]
     rows += [(0, "join", day, 7, None, None), (0, "leave", day + dt.timedelta(1), 7, None, None), (1, "join", day, 7, None, None)]
-    actions = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "action_id long, user_id long, action_type string, action_ts timestamp_ntz, community_id long, lat double, lon double")
+    rows += [(None, "join", day, 0, 50.0, 30.0), (0, "join", day, None, None, None), (1, "message", day + dt.timedelta(1), None, 999.0, 30.0)]  # these change nothing
+    actions = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)] + [(i, *r) for i, r in enumerate(rows[:300])], "action_id long, user_id long, action_type string, action_ts timestamp_ntz, community_id long, lat double, lon double")
     got = {(r["user_id"], r["rank"]): (r["distance_m"], r["contact_id"], r["shared_communities"]) for r in social.nearby_contacts(actions).collect()}
     expected = {}
     for u in at:
