stream_delivery_load: compute each table of a batch once

Symptom: a batch parsed and grouped the same messages, and joined the same stored orders, several times.
Evidence: current orders and deliveries were computed again to find the affected orders, to find the partitions to merge, for the merge and for the tables that lead back to orders; the joined order table was computed again in its merge. A log of 184,000 messages meant 1.61 million rows read and 167 MB of shuffle.
Fix: rows from which several tables are written are kept, on disk where memory is short, until the batch ends.
Effect: at 1 GB of input CPU 614 -> 694 s, shuffle 1.66 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 9.81 -> 5.03 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 1712 -> 1643 s, shuffle 10.28 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 59.34 -> 30.14 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 547 -> 620 s, shuffle 1.66 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 9.81 -> 5.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -63,18 +63,22 @@ def upsert_order_batch(batch: DataFrame, batch_id: int, warehouse: str, scratch:
     current object versions are merged into the stored object tables; then the order-table
     rows of every affected order -- its own message, a delivery pointing at it now or before,
     or a new version of its restaurant -- are recomputed from the stored tables and replace
-    the stored rows.
+    the stored rows.  Several tables are written from the same rows, which are kept until the batch ends.
     """
-    spark = batch.sparkSession
-    batch = batch.persist()
+    spark, kept = batch.sparkSession, []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept.append(rows.persist())
+        return rows
+    batch = keep(batch)
     run = _batch_folder(batch, batch_id, scratch)
     valid, bad = delivery.split_valid(batch)
     bad.write.mode("overwrite").parquet(f"{warehouse}/quarantine/batch_id={batch_id}")
 
-    orders = _with_range(delivery.current_orders(valid).drop("versions"), "order_id")
-    deliveries = _with_range(delivery.current_deliveries(valid), "delivery_id")
-    restaurants = _with_range(delivery.current_restaurants(valid), "restaurant_id")
-    couriers = _with_range(delivery.current_couriers(valid), "courier_id")
+    orders = keep(_with_range(delivery.current_orders(valid).drop("versions"), "order_id"))
+    deliveries = keep(_with_range(delivery.current_deliveries(valid), "delivery_id"))
+    restaurants = keep(_with_range(delivery.current_restaurants(valid), "restaurant_id"))
+    couriers = keep(_with_range(delivery.current_couriers(valid), "courier_id"))
 
     if not is_written(spark, f"{run}/affected"):  # a replay must not look at tables that it has changed already
         changed = orders.select("order_id").unionByName(deliveries.select("order_id"))
@@ -94,13 +98,14 @@ def upsert_order_batch(batch: DataFrame, batch_id: int, warehouse: str, scratch:
         pairs = rows.select(of, "order_id" if of == "restaurant_id" else "delivery_id").where(F.col(of).isNotNull())
         append_rows(_with_range(pairs, of), f"{warehouse}/{name}", "id_range")
 
-    orders_t = _stored(f"{warehouse}/orders", changed, "order_id")
-    brought = _stored(f"{warehouse}/deliveries_of_orders", changed, "order_id").select("delivery_id")
+    orders_t = keep(_stored(f"{warehouse}/orders", changed, "order_id").drop("items"))
+    brought = keep(_stored(f"{warehouse}/deliveries_of_orders", changed, "order_id").select("delivery_id"))
     deliveries_t = _stored(f"{warehouse}/deliveries", brought, "delivery_id").join(changed, "order_id", "left_semi")
     restaurants_t = _stored(f"{warehouse}/restaurants", orders_t.select("restaurant_id"), "restaurant_id")
-    merge_by_key(spark, _with_range(delivery.order_table(orders_t, deliveries_t, restaurants_t), "order_id"), f"{warehouse}/order_table",
-                 ["order_id"], [], keep="replace", partition_by="id_range")
-    batch.unpersist()
+    rows = keep(_with_range(delivery.order_table(orders_t, deliveries_t, restaurants_t), "order_id"))
+    merge_by_key(spark, rows, f"{warehouse}/order_table", ["order_id"], [], keep="replace", partition_by="id_range")
+    for rows in reversed(kept):
+        rows.unpersist()
 
 
 def start_order_load(events: DataFrame, warehouse: str, checkpoint: str, scratch: str,

@@ -124,6 +124,25 @@ def test_objects_that_move_between_batches(spark, sf001, tmp_path, monkeypatch,
     _same_rows(streams.read_order_table(spark, f"{base}/wh"), expected)
 
 
+def test_order_load_computes_each_table_once(spark, sf001, tmp_path, monkeypatch):
+    """Made-up messages, among them copies, damaged ones, and some that name no restaurant or order."""
+    lost = _order(3, 5, "2022-03-01 12:00:00")
+    lost["payload"] = json.dumps(json.loads(lost["payload"]) | {"restaurant": None})
+    log = [_order(1, 0, "2022-03-01 10:00:00"), _order(2, 1, "2022-03-01 11:00:00"), lost, _delivery(7, 2, 1, 3), _delivery(8, 3, None, 3),
+           _message("restaurant", 1, 0, {"id": 1, "name": "Made up", "menu": [], "update_ts": "2022-03-01 00:00:00"}), _message("courier", 3, 0, {"id": 3, "name": "Made up"}),
+           _message("order", 4, 0, {}), _message("unknown", 5, 0, {}), _message("order", 6, 0, {}) | {"payload": "{"}, _message("order", 6, 1, {}) | {"payload": None}]
+    pq.write_table(pa.Table.from_pylist(log + log, schema=pq.read_schema(f"{sf001}/delivery_events.parquet")), tmp_path / "delivery_events.parquet")
+    merge, kept = streams.merge_by_key, []
+
+    def watched(session, rows, *args, **options):
+        kept.append(rows.storageLevel.useDisk)
+        return merge(session, rows, *args, **options)
+
+    monkeypatch.setattr(streams, "merge_by_key", watched)
+    _same_rows(stream_jobs.stream_delivery_load(spark, str(tmp_path)), delivery_jobs.delivery_ingest(spark, str(tmp_path)))
+    assert len(kept) == 5 and all(kept)
+
+
 @pytest.mark.parametrize("name", ["stream_delivery_load", "stream_currency_metrics", "stream_late_orders"])
 def test_tables_stored_as_folders(spark, sf0001, tmp_path, name):
     """A table of several files, whose names say nothing about it, gives what one file gives."""
